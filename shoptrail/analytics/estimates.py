@@ -23,7 +23,6 @@ from shoptrail.storage.table import Table
 
 # 2^14 registers: a standard error of 0.8% in at most 16 KB.
 SKETCH_BITS = 14
-REACH_SUMMARIES = "category_level_1 string, event_date date, total_events bigint, users binary"
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 # Quantiles are off by at most one part in this many of the group's rows.
@@ -56,14 +55,20 @@ def daily_kpi_approx(events: DataFrame) -> DataFrame:
     )
 
 
+def reach_summaries_table(path: str) -> Table:
+    """One sketch of ``users`` per top-level category and day."""
+    schema = "category_level_1 string, event_date date, total_events bigint, users binary"
+    return Table(path, schema, "event_date", tiny_partitions=True)
+
+
 def store_reach_summaries(events: DataFrame, path: str) -> Table:
-    """Store one sketch of users per top-level category and day, replacing the days in ``events``."""
+    """Summarise the days in ``events``, and leave the summaries of other days as they are."""
     summaries = (
         events.dropna(subset=["user_id", "event_date"])
         .groupBy(top_category(), "event_date")
         .agg(*totals("total_events"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users"))
     )
-    table = Table(path, REACH_SUMMARIES, "event_date", tiny_partitions=True)
+    table = reach_summaries_table(path)
     table.overwrite_partitions(summaries)
     return table
 
@@ -85,7 +90,7 @@ def price_quantiles_approx(events: DataFrame) -> DataFrame:
         events.where(is_event(VIEW, CART, PURCHASE) & F.col("price").isNotNull())
         .groupBy(top_category(), "event_type")
         .agg(F.count("*").alias("priced_rows"), cents.alias("cents"))
-        .withColumns({name: money(F.col("cents")[n]) for n, name in enumerate(QUANTILES)})
+        .withColumns({name: money(F.col("cents")[n], 10) for n, name in enumerate(QUANTILES)})
         .drop("cents")
     )
 

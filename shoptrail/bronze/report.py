@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from shoptrail.bronze.records import ACCEPTED
-from shoptrail.storage.table import Table
+from shoptrail.storage.table import overwrite_folder
 
 log = logging.getLogger(__name__)
 
@@ -17,8 +17,7 @@ def report_location(output_path: str, report_path: str | None) -> str:
 
 def store_report(report: DataFrame, path: str) -> DataFrame:
     """Overwrite the report, log what was rejected, and return the stored rows."""
-    stored = Table(path, report.schema.toNullable().toDDL()).overwrite(report)
-    rows = stored.read(report.sparkSession)
+    rows = overwrite_folder(report, path).read(report.sparkSession)
     log_findings(rows, path)
     return rows
 

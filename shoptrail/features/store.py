@@ -58,6 +58,15 @@ def build_propensity_features(
     return table_at("propensity_features", path).overwrite(labelled)
 
 
+def build_spend_features(
+    spark: SparkSession, silver: str, path: str, study: Study = Study()
+) -> Table:
+    """Overwrite the spend table: features, labelled with what the user then spent."""
+    events = read_silver(spark, silver)
+    labelled = labels.with_spend_label(study.describe_users(events), events, study.labels)
+    return table_at("spend_features", path).overwrite(labelled)
+
+
 def build_scoring_features(events: DataFrame, path: str, days: int = SCORING_DAYS) -> Table:
     """Overwrite the scoring table: features over the last ``days`` days that silver holds."""
     # Known in advance, the last day lets the scan skip all earlier partitions.

@@ -32,6 +32,7 @@ _LAYOUTS = {
     "fact_session": partial(Table, schema=schemas.FACT_SESSION),
     "churn_features": partial(Table, schema=schemas.LABELLED_FEATURES),
     "propensity_features": partial(Table, schema=schemas.LABELLED_FEATURES),
+    "spend_features": partial(Table, schema=schemas.SPEND_FEATURES),
     "scoring_features": partial(Table, schema=schemas.SCORING_FEATURES),
     "feature_snapshots": partial(
         Table, schema=schemas.FEATURE_SNAPSHOTS, partition_by="cutoff_date"

@@ -4,35 +4,34 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.features import labels
-from shoptrail.features.store import Study
-from shoptrail.functions.dates import Period
+from shoptrail.features import store
 from shoptrail.models import prediction, recommendations, segments
-from shoptrail.sources.dataset import silver_events
+from shoptrail.sources.dataset import as_named_table, silver_events
 from shoptrail.storage.scratch import materialize, scratch_path
+from shoptrail.storage.table import Table
 
 
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's probability of staying away next month, beside what really happened."""
-    users = _feature_table(spark, data_dir, labels.with_churn_label)
+    users = _feature_table(spark, data_dir, store.build_churn_features)
     return _scores(users, prediction.CHURN)
 
 
 def propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's probability of buying next month, beside what really happened."""
-    users = _feature_table(spark, data_dir, labels.with_purchase_label)
+    users = _feature_table(spark, data_dir, store.build_propensity_features)
     return _scores(users, prediction.PURCHASE)
 
 
 def next_month_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's predicted spend next month, beside what they really spent."""
-    users = _feature_table(spark, data_dir, labels.with_spend_label)
+    users = _feature_table(spark, data_dir, store.build_spend_features)
     return _scores(users, prediction.SPEND).withColumnRenamed("label", "actual_spend")
 
 
 def churn_score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, how much each of the fifteen features raises or lowers their churn score."""
-    users = _feature_table(spark, data_dir, labels.with_churn_label).dropna(subset="user_id")
+    users = _feature_table(spark, data_dir, store.build_churn_features).dropna(subset="user_id")
     folder = scratch_path(spark, "model")
     prediction.train(users.where(~prediction.is_held_out()), prediction.CHURN, folder)
     return prediction.explain(users, prediction.load_model(folder))
@@ -40,7 +39,7 @@ def churn_score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's place in one of six behavioural segments."""
-    users = materialize(Study().describe_users(silver_events(spark, data_dir)), "features")
+    users = materialize(store.Study().describe_users(silver_events(spark, data_dir)), "features")
     return segments.segment_users(users, scratch_path(spark, "segments")).read(spark)
 
 
@@ -51,12 +50,10 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feature_table(
-    spark: SparkSession,
-    data_dir: str,
-    with_label: Callable[[DataFrame, DataFrame, Period], DataFrame],
+    spark: SparkSession, data_dir: str, build: Callable[[SparkSession, str, str], Table]
 ) -> DataFrame:
-    events, study = silver_events(spark, data_dir), Study()
-    return materialize(with_label(study.describe_users(events), events, study.labels), "features")
+    silver = as_named_table(silver_events(spark, data_dir))
+    return build(spark, silver, scratch_path(spark, "features")).read(spark)
 
 
 def _scores(users: DataFrame, target: prediction.Target) -> DataFrame:

@@ -24,6 +24,7 @@ from shoptrail.storage.scratch import materialize
 from shoptrail.storage.table import Table
 
 RECOMMENDATIONS = "user_id bigint, place int, product_id bigint, score double"
+PER_USER = 10
 
 WHOLE_SHOP, NO_CATEGORY = "shop", "none"
 # Everyone's interest in the whole shop weighs as much as this many products of their own.
@@ -128,7 +129,7 @@ def count_hits(later: DataFrame, offers: dict[str, DataFrame]) -> dict[str, int]
 
 
 def recommend_products(
-    events: DataFrame, folder: str, study: Study = Study(), count: int = 10
+    events: DataFrame, folder: str, study: Study = Study(), count: int = PER_USER
 ) -> Table:
     """Learn from the feature period and store each of its users' recommendations.
 

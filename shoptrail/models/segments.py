@@ -11,6 +11,8 @@ from shoptrail.concurrency import run_together
 from shoptrail.storage.scratch import cached
 from shoptrail.storage.table import Table
 
+SEGMENTS = 6
+
 # The axes on which users are compared. Counts have long tails, so their logarithms are used.
 AXES = {
     "total_events": "log1p(total_events)",
@@ -29,7 +31,9 @@ def centres_table(folder: str) -> Table:
     return Table(f"{folder}/centres", f"segment int, users bigint, {axes}", max_files=1)
 
 
-def segment_users(features: DataFrame, folder: str, segments: int = 6, starts: int = 3) -> Table:
+def segment_users(
+    features: DataFrame, folder: str, segments: int = SEGMENTS, starts: int = 3
+) -> Table:
     """Store the segments' centres, and each user's ``segment`` and ``distance`` to its centre.
 
     K-means only finds a local optimum, so the best of ``starts`` runs is kept.

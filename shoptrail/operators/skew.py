@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.session import shuffle_partitions
 
-# A sketch of this size is off by at most 0.022% of the rows.
+# With sketches of this size, an estimate is off by less than 0.05% of the rows.
 TRACKED_VALUES = 10_000
 SMALLEST_SHARE = 0.001
-# Tasks' sketches are merged in this many groups first, so that no task has to merge them all.
+# Tasks' sketches are merged in this many groups, so that no task has to merge them all.
 MERGE_GROUPS = 256
 
 SALT = "_salt"
@@ -25,25 +25,27 @@ def heavy_hitters(rows: DataFrame, values: dict[str, Column], share: float) -> D
     """
     if share < SMALLEST_SHARE:
         raise ValueError(f"shares below {SMALLEST_SHARE} drown in the error of the sketch")
-    by_group = (
+    sketches = [
+        F.expr(f"approx_top_k({name}, {TRACKED_VALUES}, {TRACKED_VALUES}) AS {name}")
+        for name in values
+    ]
+    # Each group's row count travels as one more entry, so that one pass gives the total too.
+    entries = "array_prepend(top, named_struct('item', 0L, 'count', _rows))"
+    all_rows = F.max(F.when(F.col("is_total"), F.col("estimate"))).over(Window.partitionBy("name"))
+    return (
         rows.select(*[value.alias(name) for name, value in values.items()])
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
-        .agg(F.count("*").alias("_rows"), *_sketches("approx_top_k_accumulate", values))
-    )
-    merged = by_group.agg(F.sum("_rows").alias("_rows"), *_sketches("approx_top_k_combine", values))
-    most_frequent = f"inline(approx_top_k_estimate(sketch, {TRACKED_VALUES})) AS (value, estimate)"
-    return (
-        merged.unpivot("_rows", list(values), "name", "sketch")
-        .selectExpr("name", "_rows", most_frequent)
-        .where(F.col("estimate") >= F.col("_rows") * share)
-        .drop("_rows")
+        .agg(F.count("*").alias("_rows"), *sketches)
+        .unpivot("_rows", list(values), "name", "top")
+        .selectExpr("name", f"posexplode({entries}) AS (index, entry)")
+        .groupBy("name", F.col("entry.item").alias("value"), F.expr("index = 0 AS is_total"))
+        .agg(F.sum("entry.count").alias("estimate"))
+        .withColumn("is_heavy", F.col("estimate") >= all_rows * share)
+        .where("is_heavy AND NOT is_total")
+        .select("name", "value", "estimate")
     )
 
 
-def _sketches(function: str, names: dict[str, Column]) -> list[Column]:
-    return [F.expr(f"{function}({name}, {TRACKED_VALUES}) AS {name}") for name in names]
-
-
 @dataclass(frozen=True)
 class Salting:
     """A way to spread the rows of a table's hot keys over ``fanout`` partitions of a join.

@@ -71,5 +71,6 @@ USER_FEATURES = (
     " category_diversity double"
 )
 LABELLED_FEATURES = f"{USER_FEATURES}, label int"
+SPEND_FEATURES = f"{USER_FEATURES}, label decimal(22,2)"
 SCORING_FEATURES = f"ref_date date, {USER_FEATURES}"
 FEATURE_SNAPSHOTS = f"cutoff_date date, {USER_FEATURES}, churn_label int, purchase_label int"

@@ -8,10 +8,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# These cannot be changed once the session has started.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression dominates the time to build plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply only where the cluster's own configuration is silent.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Unlike INT96, these timestamps get min/max statistics, so filters on load time skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Stream state has an entry per user or cart and must be able to outgrow the heap.
@@ -19,17 +25,19 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column expression dominates the time to build plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     app_name: str = "shoptrail", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the library's defaults, which ``settings`` override."""
-    merged = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    """Start a session with the library's defaults, all of which ``settings`` can override."""
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -103,6 +103,11 @@ class Table:
         return rows
 
 
+def overwrite_folder(rows: DataFrame, path: str) -> Table:
+    """Overwrite ``path`` with a result that has no declared layout."""
+    return Table(path, rows.schema.toNullable().toDDL()).overwrite(rows)
+
+
 def partition_values(rows: DataFrame, column: str) -> set[PartitionValue]:
     """The values that ``rows`` has in a partition column: one per day or bucket at most."""
     return {row[0] for row in rows.select(column).distinct().collect()}

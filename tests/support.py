@@ -1,11 +1,16 @@
 """Helpers for building small tables and comparing results."""
 
+import io
+import itertools
 import math
 import os
+import zipfile
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -128,3 +133,28 @@ def data_files(folder: str | Path) -> set[Path]:
     """The Parquet files that a reader of ``folder`` sees."""
     files = Path(folder).rglob("*.parquet")
     return {f for f in files if not any(p.startswith("_") for p in f.relative_to(folder).parts)}
+
+
+def zipped(members: dict[str, str | bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
+    """A zip archive with these members."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", compression) as archive:
+        for name, data in members.items():
+            archive.writestr(name, data)
+    return content.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for the death of a job."""
+
+
+def stopping(owner: object, function: str, calls_before: int = 0) -> AbstractContextManager:
+    """Make a function raise :class:`Stopped` after it has worked ``calls_before`` times."""
+    original, calls = getattr(owner, function), itertools.count()
+
+    def stop_or_work(*args, **kwargs):
+        if next(calls) >= calls_before:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    return mock.patch.object(owner, function, stop_or_work)
