@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.bronze import records
-from shoptrail.bronze.report import report_location, store_report
+from shoptrail.bronze import records, report
+from shoptrail.bronze.report import Report, report_location
 from shoptrail.lake import table_at
 from shoptrail.sources.archives import archive_members, archive_text
 from shoptrail.storage.table import Table
@@ -23,16 +23,16 @@ def take_inventory(archives: DataFrame) -> DataFrame:
         F.row_number().over(damage_first) == 1
     )
     status = (
-        F.when(F.col("member_name").isNull(), records.UNREADABLE)
-        .when(F.col("header").isNull(), records.NOT_CSV)
-        .when(records.is_standard_header("header"), records.ACCEPTED)
-        .otherwise(records.BAD_HEADER)
+        F.when(F.col("member_name").isNull(), report.UNREADABLE)
+        .when(F.col("header").isNull(), report.NOT_CSV)
+        .when(records.is_standard_header("header"), report.ACCEPTED)
+        .otherwise(report.BAD_HEADER)
     )
     return (
         archive_members(archives)
         .withColumns({"status": status, "is_listed": is_listed})
         .where("is_listed")
-        .withColumn("data_lines", F.when(F.col("status") == records.ACCEPTED, F.col("data_lines")))
+        .withColumn("data_lines", F.when(F.col("status") == report.ACCEPTED, F.col("data_lines")))
         .select("archive_key", "member_name", "member_bytes", "status", "data_lines")
     )
 
@@ -54,7 +54,7 @@ def ingest_archives(
     Damage may only show at an archive's last byte, so all archives are verified first and
     unpacked afterwards. Inflating twice is cheaper than keeping extracts in between.
     """
-    inventory = store_report(take_inventory(archives), report_location(bronze_path, report_path))
-    damaged = inventory.where(F.col("status") == records.UNREADABLE).select("archive_key")
-    events = unpack_events(archives.join(damaged, "archive_key", "left_anti"))
-    return table_at("bronze", bronze_path).overwrite(records.stamp_load_time(events, loaded_at))
+    inventory = Report.store(take_inventory(archives), report_location(bronze_path, report_path))
+    intact = archives.join(inventory.files(report.UNREADABLE), "archive_key", "left_anti")
+    events = records.stamp_load_time(unpack_events(intact), loaded_at)
+    return table_at("bronze", bronze_path).overwrite(events)

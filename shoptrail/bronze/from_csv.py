@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.bronze import records
-from shoptrail.bronze.report import report_location, store_report
+from shoptrail.bronze.records import parse_records, stamp_load_time
+from shoptrail.bronze.report import ACCEPTED, BAD_HEADER, REMAPPED, Report, report_location
 from shoptrail.functions.csv_text import header_names
 from shoptrail.lake import table_at
 from shoptrail.schemas import EVENT_COLUMNS, RAW_EVENTS
-from shoptrail.sources.staging import file_name, read_staged_lines
+from shoptrail.sources.staging import data_lines, file_name, header_lines, scan_staged_text
 from shoptrail.storage.table import Table
 
 HEADER_REPORT = (
@@ -18,40 +18,36 @@ HEADER_REPORT = (
     " missing_columns array<string>, unknown_columns array<string>"
 )
 
-# The status of a file that is loaded although its header is not the standard one.
-REMAPPED = "remapped"
 
-
-def check_headers(lines: DataFrame, otherwise: str = records.BAD_HEADER) -> DataFrame:
+def check_headers(staged: DataFrame, otherwise: str = BAD_HEADER) -> DataFrame:
     """One row per file, with the columns that its header lacks or adds.
 
     The status is ``accepted`` for the standard header, and ``otherwise`` for any other.
     """
     expected = F.lit(list(EVENT_COLUMNS))
-    headers = lines.where("is_header").withColumn("header", header_names(F.col("line")))
+    headers = header_lines(staged).withColumn("header", header_names(F.col("line")))
     return headers.select(
         "file_path",
         file_name(),
-        F.when(F.col("header") == expected, records.ACCEPTED).otherwise(otherwise).alias("status"),
+        F.when(F.col("header") == expected, ACCEPTED).otherwise(otherwise).alias("status"),
         "header",
         F.array_except(expected, "header").alias("missing_columns"),
         F.array_except("header", expected).alias("unknown_columns"),
     )
 
 
-def accepted_events(lines: DataFrame, report: DataFrame) -> DataFrame:
+def accepted_events(staged: DataFrame, report: Report) -> DataFrame:
     """The raw events of the files that :func:`check_headers` has accepted."""
-    rejected = report.where(F.col("status") != records.ACCEPTED).select("file_path")
-    data = lines.where(~F.col("is_header")).join(rejected, "file_path", "left_anti")
-    return records.parse_records(data)
+    return parse_records(data_lines(staged).join(report.files(BAD_HEADER), "file_path", "anti"))
 
 
-def events_by_header(lines: DataFrame, report: DataFrame) -> DataFrame:
+def events_by_header(staged: DataFrame, report: Report) -> DataFrame:
     """The raw events of all files, each column taken from the first field of that name."""
-    positions = F.array(*[F.array_position("header", name) - 1 for name in EVENT_COLUMNS])
-    layouts = report.select("file_path", "file_name", positions.cast("array<int>").alias("at"))
-    data = lines.where(~F.col("is_header")).join(layouts, "file_path")
-    return records.parse_records(data, keep=("file_name",), positions=F.col("at"))
+    found_at = F.array(*[F.array_position("header", name) - 1 for name in EVENT_COLUMNS])
+    layouts = report.files(REMAPPED).select("file_path", found_at.cast("array<int>").alias("at"))
+    lines = data_lines(staged).join(layouts, "file_path", "left").select("*", file_name())
+    positions = F.coalesce("at", F.lit(list(range(len(EVENT_COLUMNS)))))
+    return parse_records(lines, keep=("file_name",), positions=positions)
 
 
 def ingest_csv(
@@ -62,9 +58,9 @@ def ingest_csv(
     loaded_at: datetime | None = None,
 ) -> Table:
     """Overwrite bronze with the staged files that have the standard header; report on all."""
-    lines = read_staged_lines(spark, staging_folder)
-    report = store_report(check_headers(lines), report_location(bronze_path, report_path))
-    events = records.stamp_load_time(accepted_events(lines, report), loaded_at)
+    staged = scan_staged_text(spark.read, staging_folder)
+    report = Report.store(check_headers(staged), report_location(bronze_path, report_path))
+    events = stamp_load_time(accepted_events(staged, report), loaded_at)
     return table_at("bronze", bronze_path).overwrite(events)
 
 
@@ -72,9 +68,8 @@ def ingest_csv_by_header(
     spark: SparkSession, staging_folder: str, output_path: str, report_path: str | None = None
 ) -> Table:
     """Overwrite ``output_path`` with all staged files, however their columns are arranged."""
-    lines = read_staged_lines(spark, staging_folder)
-    report = store_report(
-        check_headers(lines, otherwise=REMAPPED), report_location(output_path, report_path)
-    )
+    staged = scan_staged_text(spark.read, staging_folder)
+    verdicts = check_headers(staged, otherwise=REMAPPED)
+    report = Report.store(verdicts, report_location(output_path, report_path))
     output = Table(output_path, f"file_name string, {RAW_EVENTS}")
-    return output.overwrite(events_by_header(lines, report))
+    return output.overwrite(events_by_header(staged, report))

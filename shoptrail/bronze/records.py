@@ -8,12 +8,6 @@ from pyspark.sql import functions as F
 from shoptrail.functions.csv_text import field_value, header_names, split_fields
 from shoptrail.schemas import EVENT_COLUMNS
 
-# The verdicts of the ingest reports.
-ACCEPTED = "accepted"
-BAD_HEADER = "bad_header"
-NOT_CSV = "not_csv"
-UNREADABLE = "unreadable"
-
 
 def is_standard_header(line: str) -> Column:
     """Whether a header line names exactly the event columns, in their usual order."""

@@ -1,29 +1,51 @@
 """The report that each ingest leaves about the files it was given."""
 
 import logging
+from collections import Counter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoptrail.bronze.records import ACCEPTED
 from shoptrail.storage.table import overwrite_folder
 
 log = logging.getLogger(__name__)
 
+# The verdicts on a file. A remapped one is loaded although its header is not the standard one.
+ACCEPTED = "accepted"
+REMAPPED = "remapped"
+BAD_HEADER = "bad_header"
+NOT_CSV = "not_csv"
+UNREADABLE = "unreadable"
 
-def report_location(output_path: str, report_path: str | None) -> str:
-    """Where the report goes: ``report_path``, or else a folder beside the output."""
-    return report_path or f"{output_path.rstrip('/')}_report"
+# Up to this many files, a list of them is sent to every task.
+BROADCAST_FILES = 200_000
+
+
+class Report:
+    """One row per input file, with its ``status``. All but accepted files are warned about."""
 
+    def __init__(self, rows: DataFrame, location: str) -> None:
+        self._rows = rows
+        self._counts = Counter(dict(rows.groupBy("status").count().collect()))
+        for status, files in self._counts.items():
+            if status != ACCEPTED:
+                log.warning("%d input files have the status %s; see %s", files, status, location)
 
-def store_report(report: DataFrame, path: str) -> DataFrame:
-    """Overwrite the report, log what was rejected, and return the stored rows."""
-    rows = overwrite_folder(report, path).read(report.sparkSession)
-    log_findings(rows, path)
-    return rows
+    @classmethod
+    def store(cls, rows: DataFrame, location: str) -> "Report":
+        """Overwrite the report at ``location`` with ``rows``."""
+        return cls(overwrite_folder(rows, location).read(rows.sparkSession), location)
 
+    def files(self, status: str) -> DataFrame:
+        """The rows with this status, to be joined with the content of the files.
 
-def log_findings(report: DataFrame, path: str) -> None:
-    """Warn about each ``status`` other than accepted, with its number of files."""
-    findings = report.where(report.status != ACCEPTED).groupBy("status").count()
-    for status, files in findings.collect():
-        log.warning("%d input files have the status %s; see %s", files, status, path)
+        Spark would judge them by the size of the whole report, and shuffle all that content to
+        meet a handful of rows. So they are broadcast whenever their count allows it.
+        """
+        rows = self._rows.where(F.col("status") == status)
+        return F.broadcast(rows) if self._counts[status] <= BROADCAST_FILES else rows
+
+
+def report_location(output_path: str, report_path: str | None) -> str:
+    """Where the report goes: ``report_path``, or else a folder beside the output."""
+    return report_path or f"{output_path.rstrip('/')}_report"

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.features import labels, store
+from shoptrail.features import drift, labels, store
 from shoptrail.features.snapshots import backfill_snapshots
 from shoptrail.sources.dataset import as_named_table, silver_events
 from shoptrail.storage.scratch import scratch_path
@@ -31,6 +31,12 @@ def scoring_features_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.build_scoring_features(events, path).read(spark)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature has moved from October to the latest 31 days: when to retrain."""
+    october = store.Study().describe_users(silver_events(spark, data_dir))
+    return drift.feature_drift(october, scoring_features_latest(spark, data_dir))
+
+
 def feature_snapshots_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features with churn and purchase labels, as they stood on five weekly cut-off days."""
     events, path = silver_events(spark, data_dir), scratch_path(spark, "snapshots")

@@ -1,5 +1,6 @@
 """What the feature queries return, as DuckDB SQL. Tests compare the two."""
 
+from shoptrail.features.behaviour import FEATURE_NAMES
 from shoptrail.functions.sql import (
     AVERAGE_PRICE,
     CARTS,
@@ -30,7 +31,7 @@ def _features(first_day: str, last_day: str) -> str:
 
 
 def _user_has_row(condition: str) -> str:
-    return f"EXISTS (SELECT 1 FROM silver_events e WHERE e.user_id = f.user_id AND {condition})::INT"
+    return f"EXISTS (FROM silver_events e WHERE e.user_id = f.user_id AND {condition})::INT"
 
 
 _OCTOBER_FEATURES = _features("DATE '2019-10-01'", "DATE '2019-10-31'")
@@ -46,6 +47,37 @@ SCORING_FEATURES = f"""
     SELECT {LATEST_DAY} AS ref_date, * FROM ({_features(LATEST_DAY + " - 30", LATEST_DAY)})
 """
 
+FEATURE_DRIFT = f"""
+    WITH users AS (
+        SELECT *, false AS is_current FROM ({_OCTOBER_FEATURES})
+        UNION ALL BY NAME
+        SELECT *, true AS is_current FROM ({SCORING_FEATURES})
+    ), cells AS (
+        SELECT is_current, unnest({list(FEATURE_NAMES)}) AS feature,
+               unnest([{", ".join(FEATURE_NAMES)}]::DOUBLE[]) AS x
+        FROM users
+        WHERE user_id IS NOT NULL
+    ), bins AS (
+        SELECT feature, count(*) FILTER (NOT is_current) + 0.5 AS old_users,
+               count(*) FILTER (is_current) + 0.5 AS new_users,
+               old_users / sum(old_users) OVER (PARTITION BY feature) AS p,
+               new_users / sum(new_users) OVER (PARTITION BY feature) AS q
+        FROM cells
+        GROUP BY feature, x IS NULL, if(x > 0, round(2 * log2(x)), NULL)
+    ), means AS (
+        SELECT feature, avg(x) FILTER (NOT is_current) AS training_mean,
+               avg(x) FILTER (is_current) AS current_mean, count(DISTINCT is_current) AS sides
+        FROM cells
+        GROUP BY feature
+    )
+    SELECT feature, training_mean, current_mean,
+           if(sides = 2, sum((q - p) * ln(q / p)), NULL) AS stability_index,
+           CASE WHEN stability_index < 0.1 THEN 'stable' WHEN stability_index < 0.25 THEN 'shifting'
+                WHEN stability_index >= 0.25 THEN 'drifted' END AS verdict
+    FROM means JOIN bins USING (feature)
+    GROUP BY feature, training_mean, current_mean, sides
+"""
+
 
 def _snapshot(cutoff: str) -> str:
     after = f"event_date BETWEEN {cutoff} AND {cutoff} + 13"

@@ -33,13 +33,18 @@ def parse(text: Column, target: T.DataType) -> Column:
     return text.try_cast(target)
 
 
+def trim_white_space(text: Column) -> Column:
+    """``text`` without surrounding ASCII white space; Spark's ``trim`` removes only blanks."""
+    return F.btrim(text, F.lit(_WHITE_SPACE))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A\s*+{pattern}\s*+\z")
 
 
 def _parse_timestamp(text: Column) -> Column:
     # A time without a zone gets an explicit one, or the cast would use the session's.
-    in_utc = F.concat(F.btrim(text, F.lit(_WHITE_SPACE)), F.lit("Z"))
+    in_utc = F.concat(trim_white_space(text), F.lit("Z"))
     zoned = F.when(_matches(text, _DATE_TIME + _ZONE), text).when(
         _matches(text, _DATE_TIME), in_utc
     )

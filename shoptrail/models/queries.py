@@ -2,9 +2,11 @@
 
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.features import store
+from shoptrail.features.queries import scoring_features_latest
 from shoptrail.models import prediction, recommendations, segments
 from shoptrail.sources.dataset import as_named_table, silver_events
 from shoptrail.storage.scratch import materialize, scratch_path
@@ -30,11 +32,22 @@ def next_month_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every user, how much each of the fifteen features raises or lowers their churn score."""
-    users = _feature_table(spark, data_dir, store.build_churn_features).dropna(subset="user_id")
-    folder = scratch_path(spark, "model")
-    prediction.train(users.where(~prediction.is_held_out()), prediction.CHURN, folder)
-    return prediction.explain(users, prediction.load_model(folder))
+    """How much each of the fifteen features raises or lowers every user's churn score."""
+    users = _feature_table(spark, data_dir, store.build_churn_features)
+    return prediction.explain(users, _stored_model(users, prediction.CHURN))
+
+
+def latest_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The churn and purchase probabilities of the users of the latest 31 days, for campaigns."""
+    users = scoring_features_latest(spark, data_dir).dropna(subset="user_id")
+    training = {
+        prediction.CHURN: store.build_churn_features,
+        prediction.PURCHASE: store.build_propensity_features,
+    }
+    for target, build in training.items():
+        model = _stored_model(_feature_table(spark, data_dir, build), target)
+        users = prediction.score(users, model)
+    return users.select("ref_date", "user_id", *[target.score for target in training])
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +66,14 @@ def _feature_table(
     spark: SparkSession, data_dir: str, build: Callable[[SparkSession, str, str], Table]
 ) -> DataFrame:
     silver = as_named_table(silver_events(spark, data_dir))
-    return build(spark, silver, scratch_path(spark, "features")).read(spark)
+    users = build(spark, silver, scratch_path(spark, "features")).read(spark)
+    return users.dropna(subset="user_id")
+
+
+def _stored_model(users: DataFrame, target: prediction.Target) -> PipelineModel:
+    folder = scratch_path(users.sparkSession, "model")
+    prediction.train(users.where(~prediction.is_held_out()), target, folder)
+    return prediction.load_model(folder)
 
 
 def _scores(users: DataFrame, target: prediction.Target) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Finding the keys that hold an outsized share of the rows, and joining in spite of them."""
+"""Finding the keys that hold an outsized share of the rows, and spreading them over tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,3 +99,20 @@ def lookup_join(
     """
     salting = Salting.detect(rows, keys)
     return salting.scatter(rows).join(salting.replicate(lookup), salting.join_keys, how).drop(SALT)
+
+
+def separate_groups(rows: DataFrame, column: str, partitions: Mapping[object, int]) -> DataFrame:
+    """Give each value of ``column`` its own ``partitions``, over which its rows are spread.
+
+    Unlike with a hash, no two groups share a task, so large ones cannot pile up in one. Rows
+    with a value that is not listed go to the first partition.
+    """
+    if not partitions:
+        return rows
+    *firsts, total = accumulate(partitions.values(), initial=0)
+    listed = {"_group": list(partitions), "_first": firsts, "_count": list(partitions.values())}
+    # One row per entry of the caller's mapping.
+    places = F.broadcast(rows.sparkSession.createDataFrame(pa.table(listed)))
+    place = F.col("_first") + F.pmod(F.hash(*rows.columns, F.spark_partition_id()), "_count")
+    placed = rows.join(places, F.col(column).eqNullSafe(F.col("_group")), "left")
+    return placed.repartitionById(total, place.cast("int")).select(*rows.columns)

@@ -21,6 +21,7 @@ from shoptrail.gold.star import STAR_TABLES, FileLimits, build_star
 from shoptrail.lake import Lake
 from shoptrail.silver.conversion import build_silver
 from shoptrail.storage.files import Files
+from shoptrail.storage.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -47,13 +48,17 @@ def run_workflow(
     landed = run.job(["bronze"], None, partial(ingest_archives, archives, lake.path("bronze")))
     typed = run.job(["silver"], landed, partial(build_silver, spark, bronze, lake.path("silver")))
 
-    from_silver = {STAR_TABLES: partial(build_star, spark, silver, lake, file_limits)}
-    for name, build in (
-        ("churn_features", build_churn_features),
-        ("propensity_features", build_propensity_features),
-    ):
-        from_silver[(name,)] = partial(build, spark, silver, lake.path(name), study)
-    run_together(spark, [partial(run.job, tables, typed, job) for tables, job in from_silver.items()])
+    def star() -> None:
+        run.job(STAR_TABLES, typed, partial(build_star, spark, silver, lake, file_limits))
+
+    def features(name: str, build: Callable[..., object]) -> None:
+        run.job([name], typed, partial(build, spark, silver, lake.path(name), study))
+
+    churn = partial(features, "churn_features", build_churn_features)
+    propensity = partial(features, "propensity_features", build_propensity_features)
+    # The two feature jobs differ only in the label. Both find their features in this cache.
+    with cached(study.describe_users(spark.table(silver))):
+        run_together(spark, [star, churn, propensity])
 
 
 @dataclass(frozen=True)
@@ -62,8 +67,10 @@ class _Run:
     lake: Lake
     run_id: str
 
-    def job(self, outputs: Sequence[str], input_seal: str | None, work: Callable[[], object]) -> str:
-        """Do a job unless it has finished, publish its outputs, and return the id of their seal."""
+    def job(
+        self, outputs: Sequence[str], input_seal: str | None, work: Callable[[], object]
+    ) -> str:
+        """Do a job unless it has finished, publish its outputs, and return their seal's id."""
         origin = {"run_id": self.run_id, "input_seal": input_seal}
         seals = [self._read_seal(name) for name in outputs]
         if all(seal and seal["origin"] == origin for seal in seals):

@@ -4,7 +4,8 @@ No result depends on these settings: the library works in any session, whatever
 or ANSI mode. They only make the jobs cheaper.
 """
 
-from collections.abc import Mapping
+import contextlib
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -20,11 +21,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike INT96, these timestamps get min/max statistics, so filters on load time skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Stream state has an entry per user or cart and must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -34,12 +30,28 @@ def build_session(
     """Start a session with the library's defaults, all of which ``settings`` can override."""
     chosen = {**STARTUP_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
-    for key, value in DEFAULT_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _set_where_silent(spark, DEFAULT_SETTINGS)
     return spark
 
 
+@contextlib.contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those ``settings`` on which the session is silent."""
+    applied = _set_where_silent(spark, settings)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
+def _set_where_silent(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    silent = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in silent:
+        spark.conf.set(key, settings[key])
+    return silent
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle has in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

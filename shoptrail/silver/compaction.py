@@ -1,7 +1,8 @@
 """Rewriting the many small files that loads leave in silver as a few large ones per day."""
 
 import dataclasses
-import json
+import math
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -9,17 +10,23 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import utc_day
 from shoptrail.lake import table_at
+from shoptrail.operators.skew import separate_groups
 from shoptrail.storage.journal import Journal
-from shoptrail.storage.table import PartitionValue, Table, is_one_of
+from shoptrail.storage.table import PartitionValue, Table
 
 MAX_ROWS_PER_FILE = 1_000_000
+# Days are compacted in steps of about this many files. That bounds each shuffle and the space
+# for the safety copy, and a restart does not repeat the steps that have finished.
+FILES_PER_STEP = 20_000
+
+RowCounts = dict[PartitionValue, int]
 
 
 def file_statistics(stored: DataFrame) -> DataFrame:
     """Per day of a stored silver table: its rows, the days they were loaded on, and its files."""
     per_file = stored.groupBy(
         "event_date",
-        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_name").alias("file"),
         utc_day("ingestion_date").alias("load_day"),
     ).count()
     return per_file.groupBy("event_date").agg(
@@ -32,65 +39,61 @@ def file_statistics(stored: DataFrame) -> DataFrame:
 def compact(spark: SparkSession, silver_path: str, max_rows: int = MAX_ROWS_PER_FILE) -> Table:
     """Bring each day to files of at most ``max_rows`` rows, and under twice as many as it needs.
 
-    Days that are in that state already are left alone. The rows are copied aside and verified
-    before any file is replaced, and verified again afterwards.
+    Days that are in that state already are left alone. The rows are copied aside and counted
+    before any file is replaced, and counted again afterwards.
     """
     silver = table_at("silver", silver_path)
     Journal.open(spark, silver)
-    stored = silver.read(spark)
-    files_needed = _days_to_rewrite(stored, max_rows)
-    if not files_needed:
-        return silver
-
-    rows = stored.where(is_one_of("event_date", files_needed))
-    expected = _fingerprint(rows)
-
-    def verify(copy: DataFrame) -> None:
-        if _fingerprint(copy) != expected:
-            raise RuntimeError(f"compaction of {silver_path} would not keep the same rows")
-
-    layout = _SizedFiles(**dataclasses.asdict(silver), files=files_needed, max_rows=max_rows)
-    Journal.open(spark, layout).replace(f"compaction-{uuid4().hex}", rows, check=verify)
-    verify(silver.read_partitions(spark, files_needed))
+    untidy = _untidy_days(silver.read(spark), max_rows)
+    for row_counts in _in_steps(untidy, FILES_PER_STEP * max_rows):
+        layout = _SizedFiles(**dataclasses.asdict(silver), row_counts=row_counts, max_rows=max_rows)
+        rows = silver.read_partitions(spark, row_counts)
+        Journal.open(spark, layout).replace(f"compaction-{uuid4().hex}", rows, check=layout.verify)
+        layout.verify(silver.read_partitions(spark, row_counts))
     return silver
 
 
-def _days_to_rewrite(stored: DataFrame, max_rows: int) -> dict[PartitionValue, int]:
-    """The days with too many or too large files, each with the number of files it needs."""
-    per_file = stored.groupBy("event_date", "_metadata.file_path").count()
+def _untidy_days(stored: DataFrame, max_rows: int) -> RowCounts:
+    """The days with too many or too large files. No column is read to find them."""
+    per_file = stored.groupBy("event_date", "_metadata.file_name").count()
     per_day = per_file.groupBy("event_date").agg(
-        F.ceil(F.sum("count") / max_rows).alias("needed"),
-        F.count("*").alias("files"),
-        F.max("count").alias("largest"),
+        F.sum("count").alias("rows"), F.count("*").alias("files"), F.max("count").alias("largest")
     )
-    untidy = per_day.where((F.col("files") >= 2 * F.col("needed")) | (F.col("largest") > max_rows))
-    return {day.event_date: day.needed for day in untidy.collect()}
+    too_many = F.col("files") >= 2 * F.ceil(F.col("rows") / max_rows)
+    untidy = per_day.where(too_many | (F.col("largest") > max_rows))
+    return dict(untidy.select("event_date", "rows").collect())
 
 
-def _fingerprint(rows: DataFrame) -> tuple:
-    """A row count and a sum of row hashes, which do not depend on the order of the rows."""
-    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
-    return tuple(rows.agg(F.count("*"), checksum).first())
+def _in_steps(row_counts: RowCounts, rows_per_step: int) -> Iterator[RowCounts]:
+    step, step_rows = {}, 0
+    for day, rows in row_counts.items():
+        if step and step_rows + rows > rows_per_step:
+            yield step
+            step, step_rows = {}, 0
+        step[day] = rows
+        step_rows += rows
+    if step:
+        yield step
 
 
 @dataclasses.dataclass(frozen=True, kw_only=True)
 class _SizedFiles(Table):
-    """Silver, written by as many tasks per day as that day needs files.
+    """Some days of silver, each written by as many tasks as it needs files.
 
     Each task ends with one file that is not full, so a day gets fewer than twice that many.
     """
 
-    files: dict[PartitionValue, int]
+    row_counts: RowCounts
     max_rows: int
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return super()._writer(rows).option("maxRecordsPerFile", self.max_rows)
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        split_days = {str(day): files for day, files in self.files.items() if files > 1}
-        lookup = F.from_json(F.lit(json.dumps(split_days)), "map<string,int>")
-        day = F.coalesce(F.col("event_date").cast("string"), F.lit(str(None)))
-        tasks = F.coalesce(F.try_element_at(lookup, day), F.lit(1))
-        task = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), tasks)
-        width = max(sum(split_days.values()), rows.sparkSession.sparkContext.defaultParallelism)
-        return rows.withColumn("_task", task).repartition(width, "event_date", "_task").drop("_task")
+    def verify(self, rows: DataFrame) -> None:
+        """Raise unless ``rows`` has as many rows on each day as the table had."""
+        if dict(rows.groupBy("event_date").count().collect()) != self.row_counts:
+            raise RuntimeError(f"compaction of {self.path} would not keep the same rows")
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        files = {day: math.ceil(count / self.max_rows) for day, count in self.row_counts.items()}
+        return separate_groups(rows, "event_date", files)
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super().writer(rows).option("maxRecordsPerFile", self.max_rows)

@@ -5,7 +5,6 @@ from datetime import UTC, date, datetime, time
 from functools import reduce
 from itertools import groupby
 from operator import or_
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +12,11 @@ from pyspark.sql import functions as F
 from shoptrail import schemas
 from shoptrail.functions.dates import Period
 from shoptrail.lake import table_at
+from shoptrail.operators.bloom import possible_matches
 from shoptrail.schemas import EVENT_COLUMNS
 from shoptrail.silver.conversion import to_silver
 from shoptrail.storage.journal import Journal
-from shoptrail.storage.scratch import materialize
+from shoptrail.storage.scratch import materialized
 from shoptrail.storage.table import Table, is_one_of, partition_values
 
 
@@ -36,14 +36,13 @@ def write_deduplicated(events: DataFrame, path: str) -> Table:
 def unseen_events(arrivals: DataFrame, stored: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The arrivals that ``stored`` lacks, once each, with the least of their other values.
 
-    Rows are the same event if they agree in all ``identity`` columns, nulls included. A hash
-    first narrows ``stored`` to the few rows that can matter; the values themselves then decide.
+    Rows are the same event if they agree in all ``identity`` columns, nulls included. A filter
+    first narrows ``stored`` to the rows that can matter; the values themselves then decide. They
+    meet in an aggregate rather than a join, so copies of one event fold up before the shuffle.
     """
-    digest = F.xxhash64(*identity).alias("_digest")
-    arrived = arrivals.select(digest).distinct()
-    suspects = stored.select("*", digest).join(arrived, "_digest", "left_semi")
+    suspects = possible_matches(stored.select(*arrivals.columns), arrivals, identity)
     both = arrivals.withColumn("_stored", F.lit(False)).unionByName(
-        suspects.select(*arrivals.columns).withColumn("_stored", F.lit(True))
+        suspects.withColumn("_stored", F.lit(True))
     )
     others = [F.min(name).alias(name) for name in arrivals.columns if name not in identity]
     events = both.groupBy(*identity).agg(F.bool_or("_stored").alias("_stored"), *others)
@@ -57,9 +56,9 @@ def merge_delivery(delivery: DataFrame, silver_path: str) -> Table:
     """
     spark, silver = delivery.sparkSession, table_at("silver", silver_path)
     Journal.open(spark, silver)
-    arrivals = materialize(to_silver(delivery), "delivery")
-    stored = _events_timed_on(spark, silver, partition_values(arrivals, "event_date"))
-    silver.append(unseen_events(arrivals, stored, EVENT_COLUMNS))
+    with materialized(to_silver(delivery), "delivery") as arrivals:
+        stored = _events_timed_on(spark, silver, partition_values(arrivals, "event_date"))
+        silver.append(unseen_events(arrivals, stored, EVENT_COLUMNS))
     return silver
 
 
@@ -88,9 +87,14 @@ def _is_timed_on(days: Collection[date | None]) -> Column:
 
 
 def backfill_days(bronze: DataFrame, silver_path: str, period: Period) -> Table:
-    """Replace silver's days in ``period`` by what bronze holds for them, even if that is nothing."""
-    silver = table_at("silver", silver_path)
-    Journal.open(bronze.sparkSession, silver).replace(
-        f"backfill-{uuid4().hex}", to_silver(bronze).where(period.contains()), period.days
-    )
+    """Replace silver's days in ``period`` by what bronze holds for them, be it nothing.
+
+    The new rows come from bronze alone, so after a stop it is enough to run this again.
+    """
+    spark, silver = bronze.sparkSession, table_at("silver", silver_path)
+    Journal.open(spark, silver)
+    # A range would have each raw time parsed once per bound.
+    rebuilt = to_silver(bronze).where(is_one_of("event_date", period.days))
+    silver.overwrite_partitions(rebuilt)
+    silver.empty_partitions(spark, set(period.days) - partition_values(rebuilt, "event_date"))
     return silver

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.dates import Period
 from shoptrail.lake import table_at
-from shoptrail.silver import conversion, loads, quality
+from shoptrail.silver import cleaning, conversion, health, loads, quality
 from shoptrail.silver.mapping import apply_mapping
 from shoptrail.sources.dataset import as_named_table, bronze_events, silver_events
 from shoptrail.storage.scratch import scratch_path
@@ -40,6 +40,17 @@ def silver_category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.write_with_category_levels(events, path).read(spark)
 
 
+def silver_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver written with one spelling for each event type, category and brand."""
+    events, path = silver_events(spark, data_dir), scratch_path(spark, "silver_standardized")
+    return cleaning.write_standardized(events, path).read(spark)
+
+
+def feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's volume and flawed rows, with alerts for the days on which the feed was off."""
+    return health.feed_health(silver_events(spark, data_dir))
+
+
 def bronze_typing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load day and typed column, the raw values that are missing or would be lost."""
     return quality.audit_typing(bronze_events(spark, data_dir))

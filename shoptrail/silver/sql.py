@@ -1,11 +1,15 @@
 """What the silver queries return, as DuckDB SQL. Tests compare the two."""
 
-from shoptrail.functions.sql import CATEGORY_LEVELS
+from shoptrail.functions.sql import CALENDAR, CATEGORY_LEVELS, VIEWS
 from shoptrail.schemas import EVENT_COLUMNS
 
 
+def _trimmed(column: str) -> str:
+    return rf"regexp_replace({column}, '^[ \t-\r]+|[ \t-\r]+$', '', 'g')"
+
+
 def _typed(column: str, pattern: str, sql_type: str) -> str:
-    text = rf"regexp_replace({column}, '^[ \t-\r]+|[ \t-\r]+$', '', 'g')"
+    text = _trimmed(column)
     return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS {sql_type}), NULL)"
 
 
@@ -54,6 +58,47 @@ QUARANTINE = f"""
 
 EVENTS_WITH_CATEGORY_LEVELS = f"SELECT *, {CATEGORY_LEVELS} FROM silver_events"
 
+_STANDARD_TEXT = {
+    "event_type": f"nfc_normalize(lower({_trimmed('event_type')}))",
+    "category_code": f"nfc_normalize(lower({_trimmed('category_code')}))",
+    "brand": f"nfc_normalize(lower({_trimmed('brand')}))",
+    "user_session": _trimmed("user_session"),
+}
+_WITHOUT_PLACEHOLDERS = ", ".join(
+    f"nullif(nullif({text}, ''), 'null') AS {name}" for name, text in _STANDARD_TEXT.items()
+)
+
+STANDARDIZED_EVENTS = f"SELECT * REPLACE ({_WITHOUT_PLACEHOLDERS}) FROM silver_events"
+
+FEED_HEALTH = f"""
+    WITH judged AS (
+        SELECT *, user_id IS NULL AS no_user, product_id IS NULL AS no_product,
+               user_session IS NULL AS no_session, coalesce(price <= 0, true) AS no_price,
+               coalesce(event_type NOT IN ('view', 'cart', 'purchase', 'remove_from_cart'), true)
+                   AS no_type
+        FROM silver_events
+    ), days AS (
+        SELECT event_date, count(no_user) AS total_events, {VIEWS} AS views,
+               count(*) FILTER (no_user) AS without_user,
+               count(*) FILTER (no_product) AS without_product,
+               count(*) FILTER (no_session) AS without_session,
+               count(*) FILTER (no_price) AS without_positive_price,
+               count(*) FILTER (no_type) AS of_unknown_type,
+               count(*) FILTER (no_user OR no_product OR no_session OR no_price OR no_type)
+                   AS flawed_events
+        FROM ({CALENDAR}) LEFT JOIN judged USING (event_date)
+        GROUP BY event_date
+    )
+    SELECT *,
+           median(nullif(total_events, 0))
+               OVER (ORDER BY event_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_events,
+           concat_ws(',', if(total_events = 0, 'no_events', if(views = 0, 'no_views', NULL)),
+                     if(total_events < usual_events / 2, 'volume_drop', NULL),
+                     if(total_events > usual_events * 2, 'volume_spike', NULL),
+                     if(flawed_events * 10 > total_events, 'many_flaws', NULL)) AS alerts
+    FROM days
+"""
+
 ARRIVAL_LAGS = """
     SELECT event_date, (ingestion_date::DATE - event_date)::INT AS lag_days,
            count(*) AS arrived_rows,

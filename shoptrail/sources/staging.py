@@ -9,27 +9,37 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 
-def read_staged_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.csv`` files anywhere under ``folder``: ``file_path``, ``line`` and ``is_header``."""
-    return mark_headers(scan_staged_text(spark.read, folder))
-
-
 def scan_staged_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The raw scan, batch or streaming, that :func:`mark_headers` takes."""
+    """The ``*.csv`` files anywhere under ``folder``, batch or streaming.
+
+    Pass the scan on untouched: the functions below need the lines of each split in order.
+    """
     text = reader.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
     return text.select("_metadata.file_path", "_metadata.file_block_start", "value")
 
 
-def mark_headers(scanned: DataFrame) -> DataFrame:
-    """Tell the first line of each file from the others, which may repeat its text.
+def header_lines(scanned: DataFrame) -> DataFrame:
+    """The first ``line`` of each ``file_path``."""
+    return _mark_headers(scanned.where("file_block_start = 0")).where("is_header")
 
-    ``scanned`` must come straight from the scan, where the lines of a split are still in order.
-    """
+
+def data_lines(scanned: DataFrame) -> DataFrame:
+    """Every other ``line`` with its ``file_path``, even one that repeats the header."""
+    return _mark_headers(scanned).where("NOT is_header")
+
+
+def file_name(path: str = "file_path") -> Column:
+    """The last part of a file's path, which the scan gives as a URI."""
+    encoded = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")
+
+
+def _mark_headers(scanned: DataFrame) -> DataFrame:
     value = F.col("value")
     opens_split = _differs_from_previous(F.xxhash64("file_path", "file_block_start"))
     return scanned.select(
@@ -41,12 +51,6 @@ def mark_headers(scanned: DataFrame) -> DataFrame:
     )
 
 
-def file_name(path: str = "file_path") -> Column:
-    """The last part of a file's path, which the scan gives as a URI."""
-    encoded = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
-
-
 def _differs_from_previous(number: Column) -> Column:
     """Like comparing with ``lag``, but in the order of the scan, so without a shuffle or sort."""
 

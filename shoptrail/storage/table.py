@@ -56,18 +56,18 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> "Table":
         """Replace the whole table."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save()
+        self.writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save()
         return self
 
     def append(self, rows: DataFrame) -> None:
         """Add files, leaving all existing ones as they are."""
-        self._writer(rows).mode("append").save()
+        self.writer(rows).mode("append").save()
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` has rows, and leave the others alone."""
         if not self.partition_by:
             raise ValueError(f"{self.path} is not partitioned")
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
+        self.writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
     def empty_partitions(self, spark: SparkSession, values: Iterable[PartitionValue | str]) -> None:
         """Overwrite those of the partitions that exist with no rows."""
@@ -77,18 +77,17 @@ class Table:
             if files.exists(folder):
                 self._no_rows(spark).drop(self.partition_by).write.mode("overwrite").parquet(folder)
 
-    def _no_rows(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame([], self.schema).where(F.lit(False))
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = self._arrange(rows.select(*self.struct.names).to(self.struct)).write
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer of ``rows`` into the table's folder, with its columns, types and layout."""
+        writer = self.arrange(rows.select(*self.struct.names).to(self.struct)).write
         writer = writer.format("parquet").option("path", self.path)
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Share ``rows`` out among the tasks that will write them."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
         if self.tiny_partitions:
             # The cost is in opening files, so all cores take part however little data there is.
-            cores = rows.sparkSession.sparkContext.defaultParallelism
             return rows.repartition(cores, self.partition_by)
         if self.partition_by:
             # Gives a quiet day one file, and splits a busy day over as many tasks as it needs.
@@ -97,10 +96,13 @@ class Table:
             order = [F.desc_nulls_last(name) for name in self.sort_by_falling]
             width = [self.max_files] if self.max_files else []
             return rows.repartitionByRange(*width, *order).sortWithinPartitions(*order)
-        if self.max_files:
+        if self.max_files and self.max_files < cores:
             # The shuffle keeps the limit from narrowing the stage that computes the rows.
-            return rows.hint("rebalance").coalesce(self.max_files)
-        return rows
+            rows = rows.hint("rebalance")
+        return rows.coalesce(self.max_files) if self.max_files else rows
+
+    def _no_rows(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame([], self.schema).where(F.lit(False))
 
 
 def overwrite_folder(rows: DataFrame, path: str) -> Table:

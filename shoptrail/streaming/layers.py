@@ -12,11 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail import schemas
 from shoptrail.bronze import from_csv
 from shoptrail.bronze.records import stamp_load_time
-from shoptrail.bronze.report import log_findings, report_location
+from shoptrail.bronze.report import Report, report_location
 from shoptrail.lake import table_at
 from shoptrail.silver.conversion import to_silver
 from shoptrail.silver.loads import unseen_events
-from shoptrail.sources.staging import mark_headers, scan_staged_text
+from shoptrail.sources.staging import scan_staged_text
 from shoptrail.storage.journal import append_once
 from shoptrail.storage.scratch import cached
 from shoptrail.storage.table import Table, partition_values
@@ -30,12 +30,11 @@ def stream_csv_to_bronze(
     bronze = table_at("bronze", bronze_path)
     reports = Table(report_location(bronze_path, report_path), from_csv.HEADER_REPORT)
 
-    def load(change_id: str, scanned: DataFrame) -> None:
-        lines = mark_headers(scanned)
-        with cached(from_csv.check_headers(lines)) as report:
-            log_findings(report, reports.path)
-            append_once(reports, change_id, report)
-            append_once(bronze, change_id, stamp_load_time(from_csv.accepted_events(lines, report)))
+    def load(change_id: str, staged: DataFrame) -> None:
+        with cached(from_csv.check_headers(staged)) as verdicts:
+            append_once(reports, change_id, verdicts)
+            events = from_csv.accepted_events(staged, Report(verdicts, reports.path))
+            append_once(bronze, change_id, stamp_load_time(events))
 
     return stream.for_each_batch(scan_staged_text(stream.reader(spark), stream.source), load)
 

@@ -12,11 +12,20 @@ from shoptrail.functions.measures import CART, PURCHASE, REMOVE_FROM_CART, is_ev
 from shoptrail.gold import facts
 from shoptrail.incremental.users import day_figures, mergeable_user_totals
 from shoptrail.operators.calendar import day_bounds
+from shoptrail.session import default_settings
 from shoptrail.storage.buckets import BUCKET, bucket_of
 from shoptrail.storage.journal import Journal, replace_by_key, upsert_once
 from shoptrail.storage.table import Table, is_one_of, partition_values
 from shoptrail.streaming.run import Stream
 
+# These streams' state grows with the users, so it must be able to outgrow the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def live_user_table(path: str) -> Table:
     """The user fact in hash buckets."""
@@ -54,7 +63,8 @@ def stream_fact_user(spark: SparkSession, stream: Stream, path: str) -> Streamin
     users = mergeable_user_totals(stream.read(spark, "silver")).withColumns(day_figures())
     rows = facts.fact_user_from(users, as_of=F.col("last_event_date"))
     rows = rows.withColumn(BUCKET, bucket_of(spark, table, "user_id"))
-    return stream.for_each_update(rows, upsert)
+    with default_settings(spark, STATE_ON_DISK):
+        return stream.for_each_update(rows, upsert)
 
 
 def _last_event_date(users: DataFrame) -> date | None:
@@ -81,4 +91,5 @@ def stream_open_carts(spark: SparkSession, stream: Stream, path: str) -> Streami
         .select(*pair, "cart.*", "closed_at", bucket_of(spark, table, *pair).alias(BUCKET))
     )
     is_open = F.expr("carted_at > closed_at OR (carted_at IS NOT NULL AND closed_at IS NULL)")
-    return stream.for_each_update(latest, partial(upsert_once, table, keys=pair, keep=is_open))
+    with default_settings(spark, STATE_ON_DISK):
+        return stream.for_each_update(latest, partial(upsert_once, table, keys=pair, keep=is_open))

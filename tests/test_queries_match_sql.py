@@ -18,6 +18,8 @@ SQL_OF = {
     silver.bronze_to_silver: silver_sql.TYPED_BRONZE,
     silver.typed_column_mapping: silver_sql.ACTIVITY_LOG,
     silver.silver_category_levels: silver_sql.EVENTS_WITH_CATEGORY_LEVELS,
+    silver.silver_standardized: silver_sql.STANDARDIZED_EVENTS,
+    silver.feed_health_daily: silver_sql.FEED_HEALTH,
     silver.bronze_typing_audit: silver_sql.TYPING_AUDIT,
     silver.bronze_quarantine: silver_sql.QUARANTINE,
     silver.late_arrival_report: silver_sql.ARRIVAL_LAGS,
@@ -43,6 +45,7 @@ SQL_OF = {
     features.churn_features: features_sql.CHURN_FEATURES,
     features.propensity_features: features_sql.PROPENSITY_FEATURES,
     features.scoring_features_latest: features_sql.SCORING_FEATURES,
+    features.feature_drift: features_sql.FEATURE_DRIFT,
     features.feature_snapshots_backfill: features_sql.FEATURE_SNAPSHOTS,
     features.active_users_window: features_sql.ACTIVE_USERS,
     features.purchasers_window: features_sql.PURCHASERS,
