@@ -1,6 +1,6 @@
 """How categories, brands and products perform. Each event counts under its own category."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.categories import LEVEL_COLUMNS, category_levels, top_category
@@ -21,29 +21,48 @@ from shoptrail.storage.scratch import materialize
 def category_drilldown(events: DataFrame) -> DataFrame:
     """Traffic, distinct users and revenue at every ``depth`` of the hierarchy; 0 is the total.
 
-    Events are reduced to one row per path and user before the rollup copies them to five depths.
+    A user counts for a node only with the first of their paths that runs through it. That makes
+    distinct users add up like the rest, so only totals per path are copied to the five depths.
     """
     additive = ("total_events", *FUNNEL_COUNTS, "revenue_cents")
-    depth = len(LEVEL_COLUMNS) - F.bit_count(F.grouping_id())
-    return (
+    paths = (
         events.groupBy("category_code", "user_id")
         .agg(*totals(*additive))
         .select(*category_levels(), "user_id", *additive)
-        .rollup(*LEVEL_COLUMNS)
-        .agg(depth.alias("depth"), F.count_distinct("user_id").alias("users"), *sums(*additive))
-        .select(
-            "depth",
-            *LEVEL_COLUMNS,
-            "total_events",
-            F.col("users").alias("unique_users"),
-            *FUNNEL_COUNTS,
-            money_or_zero("revenue_cents").alias("revenue"),
+        .withColumn("new_from", _first_new_depth())
+        .groupBy(*LEVEL_COLUMNS, "new_from")
+        .agg(F.count("user_id").alias("users"), *sums(*additive))
+    )
+    node = [
+        F.when(F.col("depth") >= depth, F.col(level)).alias(level)
+        for depth, level in enumerate(LEVEL_COLUMNS, start=1)
+    ]
+    return (
+        paths.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(LEVEL_COLUMNS)))))
+        .groupBy("depth", *node)
+        .agg(
+            *sums("total_events"),
+            F.expr("sum(if(new_from <= depth, users, 0)) AS unique_users"),
+            *sums(*FUNNEL_COUNTS),
+            money_or_zero(F.sum("revenue_cents")).alias("revenue"),
         )
     )
 
 
+def _first_new_depth() -> Column:
+    """The depth at which a path parts from the user's previous one: 0 for their first path.
+
+    The window holds one row per category path at most, however many events the user has.
+    """
+    in_order = Window.partitionBy("user_id").orderBy(*LEVEL_COLUMNS)
+    parting = F.when(F.row_number().over(in_order) == 1, 0)
+    for depth, level in enumerate(LEVEL_COLUMNS, start=1):
+        parting = parting.when(~F.col(level).eqNullSafe(F.lag(level).over(in_order)), depth)
+    return parting
+
+
 def brand_performance(events: DataFrame) -> DataFrame:
-    """Per top-level category and brand: funnel counts, buyers, revenue and share of the category."""
+    """Per top-level category and brand: funnel counts, buyers, revenue and revenue share."""
     buyers = F.count_distinct(F.when(is_event(PURCHASE), F.col("user_id"))).alias("buyers")
     brands = materialize(
         events.groupBy(top_category(), "brand")

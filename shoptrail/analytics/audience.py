@@ -150,7 +150,7 @@ def _quantile_grades(rows: DataFrame, merits: list[Column]) -> list[Column]:
 
 
 def churn_by_category(events: DataFrame, study: Study = Study()) -> DataFrame:
-    """Churn and purchase rates in the label period, by the category each user browsed most before."""
+    """Churn and purchase rates in the label period, by each user's favourite category before."""
     category = F.col("category_level_1")
     preference = F.struct(-F.col("count"), category.isNull(), category)
     favourites = (
@@ -160,9 +160,7 @@ def churn_by_category(events: DataFrame, study: Study = Study()) -> DataFrame:
         .groupBy("user_id")
         .agg(F.min(preference)["category_level_1"].alias("category_level_1"))
     )
-    returned = (
-        events.where(study.labels.contains()).groupBy("user_id").agg(*totals("purchases"))
-    )
+    returned = events.where(study.labels.contains()).groupBy("user_id").agg(*totals("purchases"))
     return (
         favourites.join(returned, "user_id", "left")
         .groupBy("category_level_1")

@@ -91,7 +91,7 @@ def session_funnel_ordered(events: DataFrame) -> DataFrame:
 
 
 def product_funnel(events: DataFrame) -> DataFrame:
-    """Per product, the sessions that viewed it, also carted it, and also bought it, in any order."""
+    """Per product, the sessions that viewed, also carted, and also bought it, in any order."""
     steps = (VIEW, CART, PURCHASE)
     return (
         events.where(is_event(*steps))

@@ -15,18 +15,25 @@ from shoptrail.functions.measures import sums, totals
 ACCOUNT, SESSION = "account", "session"
 _KEYS = {ACCOUNT: "user_id", SESSION: "user_session"}
 
+# The day's six stretches of four hours, as bit masks. A night's sleep covers at least one.
+_STRETCHES = [0b1111 << hour for hour in range(0, 24, 4)]
+# A daily rhythm shows only over at least this many active hours.
+_HOURS_FOR_RHYTHM = 100
+
 
 @dataclass(frozen=True)
 class HumanLimits:
     """What a person does at most, on their busiest day or in their busiest hour.
 
     An action is a moment with at least one event, so that an order of many products, or an
-    event that was delivered many times, is one action.
+    event that was delivered many times, is one action. ``resting_percent`` is the part of all
+    active hours that fall in the quietest four of the day; without any rest it would be 17.
     """
 
     active_hours_per_day: int = 16
     actions_per_day: int = 1_000
     actions_per_hour: int = 360
+    resting_percent: int = 8
 
 
 def detect_robots(events: DataFrame, limits: HumanLimits = HumanLimits()) -> DataFrame:
@@ -36,6 +43,7 @@ def detect_robots(events: DataFrame, limits: HumanLimits = HumanLimits()) -> Dat
         "never_sleeps": F.col("peak_active_hours") > limits.active_hours_per_day,
         "daily_volume": F.col("peak_daily_actions") > limits.actions_per_day,
         "hourly_pace": F.col("peak_hourly_actions") > limits.actions_per_hour,
+        "no_daily_rhythm": F.col("resting_percent") > limits.resting_percent,
     }
     reasons = F.concat_ws(",", *[F.when(test, name) for name, test in passed.items()])
     figures = [name for name in accounts.columns if name not in ("subject", "user_id")]
@@ -50,23 +58,29 @@ def detect_robots(events: DataFrame, limits: HumanLimits = HumanLimits()) -> Dat
 
 def _activity(events: DataFrame, subject: str) -> DataFrame:
     key = _KEYS[subject]
+    active_hours = F.sum(F.bit_count("hours"))
+    quietest = F.least(*[F.sum(F.bit_count(F.col("hours").bitwiseAND(s))) for s in _STRETCHES])
+    resting_percent = F.when(active_hours >= _HOURS_FOR_RHYTHM, 100 * quietest / active_hours)
     return (
         events.where(F.col(key).isNotNull())
         .groupBy(key, utc_day("event_time").alias("day"), utc_hour("event_time").alias("hour"))
         .agg(*totals("total_events", "purchases"), F.count_distinct("event_time").alias("actions"))
+        # One row per hour is left of a key at most, so both further steps share this shuffle.
+        .repartition(key)
         .groupBy(key, "day")
         .agg(
             *sums("total_events", "purchases", "actions"),
-            F.count("hour").alias("hours"),
+            F.expr("coalesce(bit_or(shiftleft(1, hour)), 0) AS hours"),
             F.max("actions").alias("busiest_hour"),
         )
         .groupBy(key)
         .agg(
             *sums("total_events", "purchases"),
             F.count("day").alias("active_days"),
-            F.max("hours").alias("peak_active_hours"),
+            F.max(F.bit_count("hours")).alias("peak_active_hours"),
             F.max("actions").alias("peak_daily_actions"),
             F.max("busiest_hour").alias("peak_hourly_actions"),
+            resting_percent.alias("resting_percent"),
         )
         .withColumn("subject", F.lit(subject))
     )

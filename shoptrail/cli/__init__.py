@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 
 from shoptrail.cli.commands import COMMANDS
-from shoptrail.cli.options import key_value
+from shoptrail.cli.options import find_overlap, key_value
 from shoptrail.session import build_session
 from shoptrail.storage.scratch import release_scratch
 
@@ -31,7 +31,10 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
         job.set_defaults(run=command.run)
         for option in command.options:
             job.add_argument(option.flag, **option.settings)
-    return parser.parse_args(arguments)
+    options = parser.parse_args(arguments)
+    if overlap := find_overlap(options):
+        parser.error("writing --{} would destroy --{}, which lies in it".format(*overlap))
+    return options
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

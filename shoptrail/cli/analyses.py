@@ -17,7 +17,7 @@ from shoptrail.analytics import (
     visits,
 )
 from shoptrail.features.store import Study
-from shoptrail.silver import quality
+from shoptrail.silver import health, quality
 
 ANALYSES: dict[str, Callable[..., DataFrame]] = {
     analysis.__name__.replace("_", "-"): analysis
@@ -49,6 +49,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
         estimates.price_quantiles_approx,
         estimates.heavy_keys_approx,
         quality.arrival_lags,
+        health.feed_health,
     )
 }
 

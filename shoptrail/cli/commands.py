@@ -12,8 +12,8 @@ from shoptrail.analytics import estimates, robots
 from shoptrail.bronze import from_archives, from_csv
 from shoptrail.cli import options as opt
 from shoptrail.cli.analyses import ANALYSES, run_analysis
-from shoptrail.cli.options import lake_of, option, required, study_of
-from shoptrail.features import snapshots, store
+from shoptrail.cli.options import lake_of, location, option, required, study_of
+from shoptrail.features import drift, snapshots, store
 from shoptrail.functions.dates import Period
 from shoptrail.gold import reports, star
 from shoptrail.incremental import daily_facts, surrogate_keys, users
@@ -21,7 +21,7 @@ from shoptrail.incremental.deliveries import Delivery
 from shoptrail.lake import TABLE_NAMES, Lake
 from shoptrail.models import prediction, recommendations, segments
 from shoptrail.plans import workflow
-from shoptrail.silver import compaction, conversion, loads, mapping, quality
+from shoptrail.silver import cleaning, compaction, conversion, loads, mapping, quality
 from shoptrail.sources.archives import read_archive_folder
 from shoptrail.sources.events import read_bronze, read_silver
 from shoptrail.storage.table import overwrite_folder
@@ -57,12 +57,19 @@ def command(*options: opt.Option) -> Callable[[Job], Job]:
     required("--run-id", "name of the run; give it again to resume, or a new one to rebuild"),
     *opt.STUDY,
     opt.FILE_LIMITS,
+    option(
+        "--also",
+        "further gold tables; default: what the reports need",
+        nargs="*",
+        choices=list(star.BUILDERS),
+        default=reports.TOP_CATEGORIES_TABLES,
+    ),
 )
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run everything from zip archives to the star schema and both feature tables."""
     archives = read_archive_folder(spark, args.archives)
     workflow.run_workflow(
-        archives, lake_of(args), args.run_id, study_of(args), dict(args.max_files)
+        archives, lake_of(args), args.run_id, study_of(args), dict(args.max_files), args.also
     )
 
 
@@ -118,7 +125,11 @@ def map_columns(spark: SparkSession, args: Namespace) -> None:
 @command(
     opt.BRONZE_SOURCE,
     opt.SILVER_FOLDER,
-    option("--quarantine", "folder for rows with unreadable values; default: keep them, as nulls"),
+    option(
+        "--quarantine",
+        "folder for rows with unreadable values; default: keep them, as nulls",
+        type=opt.WrittenFolder,
+    ),
 )
 def build_silver(spark: SparkSession, args: Namespace) -> None:
     """Overwrite silver with the typed bronze events, partitioned by day."""
@@ -155,6 +166,12 @@ def dedup_silver(spark: SparkSession, args: Namespace) -> None:
     loads.write_deduplicated(read_silver(spark, args.silver), args.output)
 
 
+@command(opt.SILVER_SOURCE, opt.OUTPUT)
+def standardize_silver(spark: SparkSession, args: Namespace) -> None:
+    """Write a copy of silver with one spelling for each event type, category and brand."""
+    cleaning.write_standardized(read_silver(spark, args.silver), args.output)
+
+
 @command(opt.SILVER_SOURCE, opt.OUTPUT)
 def enrich_silver(spark: SparkSession, args: Namespace) -> None:
     """Write a copy of silver with the four category levels."""
@@ -191,13 +208,18 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     lake_of(args).publish(spark, args.tables)
 
 
-_REPORTS = {"daily-revenue": reports.daily_revenue, "top-categories": reports.top_categories}
+_REPORTS = {
+    "daily-revenue": (reports.daily_revenue, reports.DAILY_REVENUE_TABLES),
+    "top-categories": (reports.top_categories, reports.TOP_CATEGORIES_TABLES),
+}
 
 
 @command(option("name", "the report", choices=list(_REPORTS)), *opt.LAKE, opt.OUTPUT)
 def report(spark: SparkSession, args: Namespace) -> None:
-    """Answer a report from the published gold tables."""
-    overwrite_folder(_REPORTS[args.name](spark, lake_of(args)), args.output)
+    """Answer a report from the gold tables, publishing them first if the catalog lacks them."""
+    lake, (answer, tables) = lake_of(args), _REPORTS[args.name]
+    lake.publish(spark, tables)
+    overwrite_folder(answer(spark, lake), args.output)
 
 
 @command(opt.SILVER_SOURCE, *opt.LAKE, opt.OUTPUT)
@@ -217,7 +239,7 @@ _DELIVERY_JOBS = {
 @command(
     option("table", "what to bring up to date", choices=list(_DELIVERY_JOBS)),
     opt.SILVER_SOURCE,
-    opt.OUTPUT,
+    location("--output", "folder of the table; for users, the folder above the two tables"),
     required("--number", "the delivery's number; each is applied once", type=int),
     option("--loaded-from", "the delivery's first load time", type=opt.instant),
     option("--loaded-before", "the end of its load times, not included", type=opt.instant),
@@ -265,12 +287,19 @@ def feature_snapshots(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@command(location("--training", "folder of the features of the training"), opt.FEATURES, opt.OUTPUT)
+def feature_drift(spark: SparkSession, args: Namespace) -> None:
+    """Measure how far each feature has moved since a model was trained."""
+    training, current = spark.read.parquet(args.training), spark.read.parquet(args.features)
+    overwrite_folder(drift.feature_drift(training, current), args.output)
+
+
 @command(
     option("name", "the analysis", choices=list(ANALYSES)),
     opt.SILVER_SOURCE,
     opt.OUTPUT,
     opt.pairs("--set", "a parameter of the analysis; durations in minutes", "NAME=NUMBER"),
-    option("--without-robots", "folder of verdicts from detect-robots, whose robots to leave out"),
+    option("--without-robots", "folder of verdicts from detect-robots", type=opt.Location),
     *opt.STUDY,
 )
 def analyze(spark: SparkSession, args: Namespace) -> None:
@@ -298,7 +327,7 @@ def detect_robots(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    required("--summaries", "folder of the daily sketches"),
+    location("--summaries", "folder of the daily sketches"),
     option("--silver", "events whose days to summarise first; default: use the stored sketches"),
     opt.OUTPUT,
 )
@@ -374,7 +403,7 @@ _STREAMS = {
 
 @command(
     option("name", "the stream", choices=list(_STREAMS)),
-    required("--source", "folder to watch"),
+    location("--source", "folder to watch"),
     required("--checkpoint", "shared folder for the stream's progress"),
     opt.OUTPUT,
     option("--interval", "time between batches, like '5 minutes'; default: catch up and stop"),

@@ -1,8 +1,11 @@
 """The options that several commands share, and the settings that they are turned into."""
 
+import os
 from argparse import ArgumentTypeError, Namespace
 from collections.abc import Callable
 from datetime import UTC, date, datetime
+from itertools import permutations
+from pathlib import PurePath
 from typing import Any, NamedTuple
 
 from shoptrail.features.store import Study
@@ -15,6 +18,14 @@ class Option(NamedTuple):
     settings: dict[str, Any]
 
 
+class Location(str):
+    """The value of an option that says where data lies."""
+
+
+class WrittenFolder(Location):
+    """A location whose content the command may replace."""
+
+
 def option(flag: str, description: str, **settings: Any) -> Option:
     """An argument of a command; ``settings`` are those of ``argparse``."""
     return Option(flag, {"help": description, **settings})
@@ -25,6 +36,11 @@ def required(flag: str, description: str, **settings: Any) -> Option:
     return option(flag, description, required=True, **settings)
 
 
+def location(flag: str, description: str) -> Option:
+    """A location that must be given."""
+    return required(flag, description, type=Location)
+
+
 def key_value(convert: Callable[[str], Any]) -> Callable[[str], tuple[str, Any]]:
     """A reader of ``key=value`` arguments."""
 
@@ -63,20 +79,22 @@ def period(flag: str, description: str, default: Period | None = None) -> Option
     )
 
 
-ARCHIVES = required("--archives", "folder of zip archives")
-STAGING = required("--staging", "folder of CSV files")
-BRONZE_SOURCE = required("--bronze", "bronze table name, or a location with a slash in it")
-SILVER_SOURCE = required("--silver", "silver table name, or a location with a slash in it")
-BRONZE_FOLDER = required("--bronze", "folder of the bronze table")
-SILVER_FOLDER = required("--silver", "folder of the silver table")
-OUTPUT = required("--output", "folder to write the result to")
-REPORT = option("--report", "folder for the report on the input files; default: beside the output")
-FEATURES = required("--features", "folder of a user feature table")
-MODEL = required("--model", "folder of the model, its scores and its quality report")
+ARCHIVES = location("--archives", "folder of zip archives")
+STAGING = location("--staging", "folder of CSV files")
+BRONZE_SOURCE = location("--bronze", "bronze table name, or a location with a slash in it")
+SILVER_SOURCE = location("--silver", "silver table name, or a location with a slash in it")
+BRONZE_FOLDER = required("--bronze", "folder of the bronze table", type=WrittenFolder)
+SILVER_FOLDER = required("--silver", "folder of the silver table", type=WrittenFolder)
+OUTPUT = required("--output", "folder to write the result to", type=WrittenFolder)
+REPORT = option(
+    "--report", "folder for the report on the input; default: beside the output", type=WrittenFolder
+)
+FEATURES = location("--features", "folder of a user feature table")
+MODEL = location("--model", "folder of the model, its scores and its quality report")
 FILE_LIMITS = pairs("--max-files", "most files of a gold table; 0 for no limit", "TABLE=N", int)
 
 LAKE = (
-    required("--lake", "folder under which the tables live"),
+    location("--lake", "folder under which the tables live"),
     option("--database", "database in which they are published", default=Lake.database),
     pairs("--location", "another folder for one table", "TABLE=FOLDER"),
     pairs("--table-name", "another published name for one table", "TABLE=NAME"),
@@ -93,6 +111,20 @@ STUDY = (
 )
 
 
+def find_overlap(options: Namespace) -> tuple[str, str] | None:
+    """A folder to be written and another location that lies in it, and would be lost with it."""
+    locations = {
+        name: PurePath(value if "://" in value else os.path.abspath(value))
+        for name, value in vars(options).items()
+        if isinstance(value, Location)
+    }
+    for written, other in permutations(locations, 2):
+        is_written = isinstance(getattr(options, written), WrittenFolder)
+        if is_written and locations[other].is_relative_to(locations[written]):
+            return written, other
+    return None
+
+
 def lake_of(options: Namespace) -> Lake:
     """The lake that the options in ``LAKE`` describe."""
     return Lake(options.lake, options.database, dict(options.location), dict(options.table_name))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import dates, measures
 from shoptrail.functions.dates import Period
+from shoptrail.operators.calendar import fetch_latest_day
 
 FEATURE_NAMES = (
     "total_events",
@@ -71,24 +72,38 @@ def user_features(events: DataFrame, period: Period, as_of: date | None = None)
 
     Recency is counted up to ``as_of``, by default the period's last day.
     """
-    per_user = (
-        events.where(period.contains())
+    last_day = F.lit(period.last_day)
+    per_user = _user_totals(events, last_day, len(period.days))
+    return per_user.select("user_id", *feature_columns(F.lit(as_of) if as_of else last_day))
+
+
+def latest_user_features(events: DataFrame, days: int) -> DataFrame:
+    """Like :func:`user_features`, for the ``days`` that end on the latest one, ``ref_date``."""
+    # Known in advance, the last day lets the scan skip all earlier partitions.
+    last_day = F.date_from_unix_date(F.lit(fetch_latest_day(events)))
+    per_user = _user_totals(events, last_day, days)
+    return per_user.select(last_day.alias("ref_date"), "user_id", *feature_columns(last_day))
+
+
+def _user_totals(events: DataFrame, last_day: Column, days: int) -> DataFrame:
+    start, end = F.date_sub(last_day, days - 1), F.date_add(last_day, 1)
+    return (
+        events.where((F.col("event_date") >= start) & (F.col("event_date") < end))
+        .withColumn("age", F.datediff(last_day, "event_date"))
         .groupBy("user_id")
         .agg(
             *additive_totals(),
             *[F.count_distinct(column).alias(name) for name, column in DISTINCT_COUNTS.items()],
-            _count_days(period).alias("active_days"),
+            _count_ages(days).alias("active_days"),
             F.max("event_date").alias("last_day"),
         )
     )
-    return per_user.select("user_id", *feature_columns(F.lit(as_of or period.last_day)))
 
 
-def _count_days(period: Period) -> Column:
+def _count_ages(days: int) -> Column:
     """Count distinct days as set bits, since each ``count_distinct`` copies every row once more."""
-    offset = f"datediff(event_date, DATE '{period.start}')"
     words = [
-        f"bit_count(bit_or(if({offset} div 64 = {word}, shiftleft(1L, {offset} % 64), 0)))"
-        for word in range((len(period.days) + 63) // 64)
+        f"bit_count(bit_or(if(age div 64 = {word}, shiftleft(1L, age % 64), 0)))"
+        for word in range((days + 63) // 64)
     ]
     return F.expr(" + ".join(words)).cast("bigint")

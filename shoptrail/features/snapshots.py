@@ -40,23 +40,19 @@ def backfill_snapshots(
     days = sorted(set(cutoffs))
     for first in range(0, len(days), CUTOFFS_PER_PASS):
         batch = days[first : first + CUTOFFS_PER_PASS]
-        table.overwrite_partitions(_snapshots(events, batch, feature_days, label_days))
-
-    event_days = partition_values(events, "event_date")
-    idle = [day for day in days if event_days.isdisjoint(_days_before(day, feature_days).days)]
-    table.empty_partitions(events.sparkSession, idle)
+        before = [Period(day - timedelta(days=feature_days), day) for day in batch]
+        after = [Period(day, day + timedelta(days=label_days)) for day in batch]
+        table.overwrite_partitions(_snapshots(events, before, after))
+        table.empty_partitions(events.sparkSession, _cutoffs_without_events(events, before))
     return table
 
 
-def _days_before(cutoff: date, days: int) -> Period:
-    return Period(cutoff - timedelta(days=days), cutoff)
+def _cutoffs_without_events(events: DataFrame, before: Sequence[Period]) -> list[date]:
+    event_days = partition_values(_with_mask(events, before), "event_date")
+    return [period.end for period in before if event_days.isdisjoint(map(str, period.days))]
 
 
-def _snapshots(
-    events: DataFrame, cutoffs: list[date], feature_days: int, label_days: int
-) -> DataFrame:
-    before = [_days_before(day, feature_days) for day in cutoffs]
-    after = [Period(day, day + timedelta(days=label_days)) for day in cutoffs]
+def _snapshots(events: DataFrame, before: Sequence[Period], after: Sequence[Period]) -> DataFrame:
     outcomes = (
         _with_mask(events, after)
         .groupBy("user_id")
@@ -69,9 +65,9 @@ def _snapshots(
     def in_period(mask: str) -> Column:
         return F.bit_get(F.coalesce(mask, F.lit(0)), "period").cast("int")
 
-    cutoff = F.get(F.lit(cutoffs), F.col("period"))
+    cutoff = F.get(F.lit([period.end for period in before]), F.col("period"))
     return (
-        _totals_by_period(_with_mask(events, before), len(cutoffs))
+        _totals_by_period(_with_mask(events, before), len(before))
         .join(outcomes, "user_id", "left")
         .select(
             cutoff.alias("cutoff_date"),

@@ -1,16 +1,14 @@
 """Writing the labelled feature tables for training, and the unlabelled one for scoring."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptrail.features import labels
-from shoptrail.features.behaviour import user_features
+from shoptrail.features.behaviour import latest_user_features, user_features
 from shoptrail.functions.dates import Period
 from shoptrail.lake import table_at
-from shoptrail.operators.calendar import day_bounds
 from shoptrail.sources.events import read_silver
 from shoptrail.storage.table import Table
 
@@ -69,8 +67,4 @@ def build_spend_features(
 
 def build_scoring_features(events: DataFrame, path: str, days: int = SCORING_DAYS) -> Table:
     """Overwrite the scoring table: features over the last ``days`` days that silver holds."""
-    # Known in advance, the last day lets the scan skip all earlier partitions.
-    last_day = day_bounds(events).first().last_day or date.today()
-    period = Period(last_day - timedelta(days=days - 1), last_day + timedelta(days=1))
-    features = user_features(events, period).withColumn("ref_date", F.lit(last_day))
-    return table_at("scoring_features", path).overwrite(features)
+    return table_at("scoring_features", path).overwrite(latest_user_features(events, days))

@@ -19,10 +19,10 @@ def split_fields(line: Column) -> Column:
 
 def field_value(field: Column) -> Column:
     """A field without its quotes. An empty field is null, even if quoted."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
+    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return (
         F.when(field.isin("", '""'), None)
-        .when(field.startswith('"') & field.endswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
+        .when(field.startswith('"') & field.endswith('"'), unquoted)
         .otherwise(field)
     )
 

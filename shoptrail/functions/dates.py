@@ -6,6 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_DAY = 86_400
+
 # In the order of Spark's weekday(), which counts from Monday = 0.
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
@@ -36,7 +38,7 @@ class Period:
 
 def utc_day(time: Column | str) -> Column:
     """The UTC day of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
 
 
 def utc_hour(time: Column | str) -> Column:

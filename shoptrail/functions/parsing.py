@@ -52,10 +52,11 @@ def _parse_timestamp(text: Column) -> Column:
 
 
 def _parse_decimal(text: Column, target: T.DecimalType) -> Column:
-    # The cast refuses or labours over extreme exponents even where the value is as good as
-    # zero, as in 0e99 or 1e-999999999.
-    vanishes = F.abs(text.try_cast("double")) < 10.0 ** -(target.scale + 1)
+    # Even try_cast raises or labours over extreme exponents, as in 1e2147483647 or 1e-999999999,
+    # so those are settled by their size as a double.
+    size = F.abs(text.try_cast("double"))
+    moderate = F.when(size < 10.0 ** -(target.scale + 1), "0").when(size < 1e39, text)
     readable = F.when(_matches(text, _PLAIN_NUMBER), text).when(
-        _matches(text, _PLAIN_NUMBER + _EXPONENT), F.when(vanishes, "0").otherwise(text)
+        _matches(text, _PLAIN_NUMBER + _EXPONENT), moderate
     )
     return readable.try_cast(target)

@@ -82,9 +82,7 @@ def dim_product_history(events: DataFrame) -> DataFrame:
 def _latest_state(events: DataFrame, keys: list[str], attributes: list[str]) -> DataFrame:
     """The attributes of each key's latest event; among equal times, the greatest attributes.
 
-    The maximum of a struct needs a sort, so a hash aggregate first cuts the events down to one
-    row per distinct state.
+    Unlike a window, a maximum is taken in each task first, so a hot key shuffles a row per task.
     """
-    states = events.groupBy(*keys, *attributes).agg(F.max("event_time").alias("last_seen"))
-    latest = states.groupBy(*keys).agg(F.max(F.struct("last_seen", *attributes)).alias("state"))
+    latest = events.groupBy(*keys).agg(F.max(F.struct("event_time", *attributes)).alias("state"))
     return latest.select(*keys, *[f"state.{name}" for name in attributes])

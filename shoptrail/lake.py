@@ -66,12 +66,15 @@ class Lake:
             raise ValueError(f"no such tables in the lake: {', '.join(sorted(unknown))}")
 
     def path(self, name: str) -> str:
+        """The folder of a table."""
         return self.locations.get(name, f"{self.root.rstrip('/')}/{name}")
 
     def table(self, name: str) -> Table:
+        """A core table, to read or write by its folder."""
         return table_at(name, self.path(name))
 
     def published_name(self, name: str) -> str:
+        """The name under which SQL finds a table."""
         return f"{self.database}.{self.table_names.get(name, name)}"
 
     def publish(self, spark: SparkSession, names: Iterable[str]) -> None:

@@ -1,16 +1,16 @@
 """Predicting churn, purchase and spend from the fifteen user features.
 
-All three are generalised linear models on the logarithms of the features, which tames their
+All three rest on generalised linear models of the logarithms of the features, which tames their
 long tails. Such a model is fitted in a handful of passes that each sum up one small matrix,
-its mean prediction matches the mean label, and its scores can be explained exactly.
+its mean prediction matches the mean label, and its probabilities can be explained exactly.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +28,15 @@ MODEL_INPUTS = {name: f"log1p(greatest(cast({name} AS double), 0))" for name in
 
 @dataclass(frozen=True)
 class Target:
-    """What a model predicts: the name of its score, and the distribution of its label."""
+    """What a model predicts: the name of its score, a probability unless it ``is_amount``."""
 
     score: str
-    family: str
+    is_amount: bool = False
 
 
-CHURN = Target("churn_probability", "binomial")
-PURCHASE = Target("purchase_probability", "binomial")
-SPEND = Target("predicted_spend", "poisson")
+CHURN = Target("churn_probability")
+PURCHASE = Target("purchase_probability")
+SPEND = Target("predicted_spend", is_amount=True)
 
 
 def is_held_out(share: float = HELD_OUT_SHARE) -> Column:
@@ -47,29 +47,53 @@ def is_held_out(share: float = HELD_OUT_SHARE) -> Column:
 def train(training: DataFrame, target: Target, folder: str) -> None:
     """Fit a model to the features and ``label`` of ``training``, and store it in ``folder``."""
     inputs = ", ".join(f"{sql} AS _{name}" for name, sql in MODEL_INPUTS.items())
-    pipeline = Pipeline(
-        stages=[
-            SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__"),
-            VectorAssembler(inputCols=[f"_{name}" for name in MODEL_INPUTS], outputCol="_inputs"),
-            GeneralizedLinearRegression(
-                family=target.family,
-                featuresCol="_inputs",
-                weightCol="weight",
-                predictionCol=target.score,
-                regParam=RIDGE_PENALTY,
-                tol=1e-3,
-            ),
-        ]
-    )
-    examples = training.selectExpr(
+    preparation = [
+        SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__"),
+        VectorAssembler(inputCols=[f"_{name}" for name in MODEL_INPUTS], outputCol="_inputs"),
+    ]
+    users = training.selectExpr(
         *FEATURE_NAMES, "greatest(cast(label AS double), 0) AS label", "1D AS weight"
     )
     # A faint prior of one example per label keeps the fit defined where all labels are alike.
     prior = training.sparkSession.range(0, 2, 1, 1).selectExpr(
         "cast(id AS double) AS label", "0.001D AS weight"
     )
-    with cached(examples.unionByName(prior, allowMissingColumns=True)) as rows:
-        pipeline.fit(rows).write().overwrite().save(f"{folder}/model")
+    examples = users.unionByName(prior, allowMissingColumns=True)
+    prepared = PipelineModel(preparation).transform(examples).select("_inputs", "label", "weight")
+    with cached(prepared):
+        if target.is_amount:
+            stages = _fit_amount(prepared, target.score)
+        else:
+            stages = [_fit(prepared, "binomial", target.score)]
+    PipelineModel([*preparation, *stages]).write().overwrite().save(f"{folder}/model")
+
+
+def _fit(examples: DataFrame, family: str, output: str) -> GeneralizedLinearRegressionModel:
+    regression = GeneralizedLinearRegression(
+        family=family,
+        featuresCol="_inputs",
+        weightCol="weight",
+        predictionCol=output,
+        regParam=RIDGE_PENALTY,
+        tol=1e-3,
+    )
+    return regression.fit(examples)
+
+
+def _fit_amount(examples: DataFrame, output: str) -> list[Transformer]:
+    """The chance of any spend times its usual size, scaled to add up to the training total.
+
+    A single regression on amounts, which are mostly 0 and now and then huge, does not converge.
+    """
+    chance = _fit(examples.withColumn("label", F.signum("label")), "binomial", "_chance")
+    spenders = examples.where("label > 0").withColumn("label", F.log("label"))
+    size = _fit(spenders, "gaussian", "_log_size")
+
+    amount = "_chance * exp(_log_size)"
+    fitted = size.transform(chance.transform(examples))
+    [scale] = fitted.selectExpr(f"sum(weight * label) / sum(weight * {amount})").first()
+    scaled = SQLTransformer(statement=f"SELECT *, {scale}D * {amount} AS {output} FROM __THIS__")
+    return [chance, size, scaled]
 
 
 def load_model(folder: str) -> PipelineModel:
@@ -79,7 +103,8 @@ def load_model(folder: str) -> PipelineModel:
 
 def score(features: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the model's score to any table with the fifteen features, labelled or not."""
-    return model.transform(features).select(*features.columns, model.stages[-1].getPredictionCol())
+    scored = model.transform(features)
+    return scored.select(*features.columns, scored.columns[-1])
 
 
 def train_and_score(labelled: DataFrame, target: Target, folder: str) -> Table:
@@ -102,13 +127,14 @@ def train_and_score(labelled: DataFrame, target: Target, folder: str) -> Table:
 def measure(scores: DataFrame, target: Target) -> dict[str, float | None]:
     """How well scores match their labels: means, error and, for yes or no, the area under ROC."""
     pairs = scores.selectExpr("cast(label AS double) AS label", f"{target.score} AS score")
-    metrics = pairs.selectExpr(
+    means = pairs.selectExpr(
         "count(*) AS users",
         "avg(label) AS mean_label",
         "avg(score) AS mean_score",
         "sqrt(avg(pow(score - label, 2))) AS root_mean_squared_error",
-    ).first().asDict()
-    if target.family == "binomial":
+    )
+    metrics = means.first().asDict()
+    if not target.is_amount:
         has_both_labels = 0 < (metrics["mean_label"] or 0) < 1
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
         metrics["area_under_roc"] = evaluator.evaluate(pairs) if has_both_labels else None
@@ -116,13 +142,14 @@ def measure(scores: DataFrame, target: Target) -> dict[str, float | None]:
 
 
 def explain(features: DataFrame, model: PipelineModel) -> DataFrame:
-    """Per user and feature, how far that feature moves their score from the average user's.
+    """Per user and feature, how far that feature moves their probability from the average user's.
 
-    ``contribution`` is on the model's linear scale, which is log-odds for churn and purchase.
-    A user's contributions and the ``baseline`` add up to exactly their score on that scale.
+    A user's ``contribution`` values and the ``baseline`` add up to exactly their log-odds.
     ``place`` ranks a user's features by the size of their effect.
     """
     regression = model.stages[-1]
+    if not isinstance(regression, GeneralizedLinearRegressionModel):
+        raise ValueError("only probabilities can be explained, not amounts")
     means = features.selectExpr(*[f"coalesce(avg({x}), 0)" for x in MODEL_INPUTS.values()]).first()
     weights = regression.coefficients.toArray().tolist()
     baseline = regression.intercept + sum(weight * mean for weight, mean in zip(weights, means))

@@ -55,6 +55,7 @@ class Recommender:
 
     @classmethod
     def fit(cls, events: DataFrame, period: Period) -> "Recommender":
+        """Learn the shelves and the users' interests from the events in ``period``."""
         known = events.where(period.contains()).dropna(subset=_PAIR)
         met = materialize(
             known.groupBy(*_PAIR).agg(F.max("category_id").alias("category_id")), "met"
@@ -106,10 +107,11 @@ class Recommender:
 
     def _front_of(self, interests: DataFrame, count: int) -> DataFrame:
         """Enough of the front of each shelf to hold ``count`` products that are new to the user."""
+        positions = F.expr(f"sequence(run, least(last, run + {_RUN - 1}))")
         return (
             interests.withColumn("last", F.expr(f"least(last, first + met + {count - 1})"))
             .withColumn("run", F.expr(f"explode(sequence(first, last, {_RUN}))"))
-            .withColumn("position", F.expr(f"explode(sequence(run, least(last, run + {_RUN - 1})))"))
+            .withColumn("position", F.explode(positions))
             .join(self.shelved.drop("shelf"), "position")
         )
 

@@ -40,7 +40,8 @@ def segment_users(
     """
     spark = features.sparkSession
     with cached(_points(features.where(F.col("user_id").isNotNull()))) as points:
-        if points.count() == 0:
+        # Spark's k-means fails unless there are at least two different points.
+        if points.where(" OR ".join(f"{axis} != 0" for axis in AXES)).count() == 0:
             members = points.withColumn("segment", F.lit(0))
         else:
             kmeans = partial(KMeans, k=segments, predictionCol="segment", maxIter=100, tol=0.01)
@@ -60,7 +61,7 @@ def segment_users(
 
 
 def _points(features: DataFrame) -> DataFrame:
-    """Users with every axis scaled to mean 0 and standard deviation 1, or to 0 if it is constant."""
+    """Users with every axis scaled to mean 0 and standard deviation 1, or to 0 if constant."""
     raw = features.selectExpr("user_id", *[f"{sql} AS {axis}" for axis, sql in AXES.items()])
     moments = raw.agg(*[F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in AXES]).first()
     scaled = {

@@ -14,6 +14,11 @@ def latest_day(rows: DataFrame, day: str = "event_date") -> Column:
     return rows.agg(F.max(day)).scalar()
 
 
+def fetch_latest_day(rows: DataFrame, day: str = "event_date") -> int | None:
+    """The greatest day in ``rows`` right now, in days since 1970; None if no row is dated."""
+    return rows.agg(F.unix_date(F.max(day))).first()[0]
+
+
 def calendar(rows: DataFrame, day: str = "event_date", step_days: int = 1) -> DataFrame:
     """Every ``step_days``-th day from the least to the greatest in ``rows``, as column ``day``."""
     days = F.sequence("first_day", "last_day", F.make_interval(days=F.lit(step_days)))

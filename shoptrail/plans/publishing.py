@@ -17,7 +17,7 @@ def published_row_counts(spark: SparkSession, lake: Lake, names: Iterable[str])
     counts = []
     for name in names:
         rows, column = lake.read_published(spark, name), lake.table(name).partition_by
-        value = F.coalesce(F.col(column).cast("string"), F.lit("undated")) if column else F.lit("all")
+        value = F.expr(f"coalesce(string({column}), 'undated')") if column else F.lit("all")
         counts.append(
             rows.groupBy([column] if column else [])
             .agg(F.count("*").alias("row_count"))

@@ -17,7 +17,7 @@ def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and publish silver and the star schema, and count what each name and partition shows."""
+    """Store and publish silver and the star schema, and count the rows that each name shows."""
     lake = scratch_lake(spark)
     lake.table("silver").overwrite(silver_events(spark, data_dir))
     lake.publish(spark, ["silver"])

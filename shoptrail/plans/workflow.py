@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.bronze.from_archives import ingest_archives
 from shoptrail.concurrency import run_together
 from shoptrail.features.store import Study, build_churn_features, build_propensity_features
-from shoptrail.gold.star import STAR_TABLES, FileLimits, build_star
+from shoptrail.gold.star import STAR_TABLES, FileLimits, build_star, build_table
 from shoptrail.lake import Lake
 from shoptrail.silver.conversion import build_silver
 from shoptrail.storage.files import Files
@@ -34,12 +34,13 @@ def run_workflow(
     run_id: str,
     study: Study = Study(),
     file_limits: FileLimits | None = None,
+    extra_tables: Sequence[str] = (),
 ) -> None:
     """Run the five jobs and publish every table. Each job reads the published table before it.
 
     Calling this again with the same ``run_id`` skips the jobs that have finished; a new id
     rebuilds everything. A failure stops the jobs that depend on the failed one, lets the
-    others finish, and is then raised.
+    others finish, and is then raised. ``extra_tables`` are gold tables beyond the star's nine.
     """
     spark = archives.sparkSession
     run = _Run(spark, lake, run_id)
@@ -54,11 +55,18 @@ def run_workflow(
     def features(name: str, build: Callable[..., object]) -> None:
         run.job([name], typed, partial(build, spark, silver, lake.path(name), study))
 
-    churn = partial(features, "churn_features", build_churn_features)
-    propensity = partial(features, "propensity_features", build_propensity_features)
+    def extra(name: str) -> None:
+        run.job([name], typed, partial(build_table, name, spark.table(silver), lake, file_limits))
+
+    from_silver = [
+        star,
+        partial(features, "churn_features", build_churn_features),
+        partial(features, "propensity_features", build_propensity_features),
+        *[partial(extra, name) for name in sorted(set(extra_tables) - set(STAR_TABLES))],
+    ]
     # The two feature jobs differ only in the label. Both find their features in this cache.
     with cached(study.describe_users(spark.table(silver))):
-        run_together(spark, [star, churn, propensity])
+        run_together(spark, from_silver)
 
 
 @dataclass(frozen=True)
@@ -90,4 +98,4 @@ class _Run:
         return json.loads(Files(self.spark, path).read_text(path) or "null")
 
     def _seal_path(self, name: str) -> str:
-        return f"{self.lake.path(name)}/_SEAL"
+        return f"{self.lake.path(name)}/.seal"

@@ -23,6 +23,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+SINGLE_MACHINE_SETTINGS = {
+    # A Spark job to list a table's partitions pays off only with other machines to share it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+}
+
 
 def build_session(
     app_name: str = "shoptrail", settings: Mapping[str, str] | None = None
@@ -31,9 +36,17 @@ def build_session(
     chosen = {**STARTUP_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
     _set_where_silent(spark, DEFAULT_SETTINGS)
+    if is_single_machine(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        _set_where_silent(spark, {"spark.sql.shuffle.partitions": cores, **SINGLE_MACHINE_SETTINGS})
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextlib.contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, apply those ``settings`` on which the session is silent."""

@@ -61,7 +61,7 @@ def _untidy_days(stored: DataFrame, max_rows: int) -> RowCounts:
     )
     too_many = F.col("files") >= 2 * F.ceil(F.col("rows") / max_rows)
     untidy = per_day.where(too_many | (F.col("largest") > max_rows))
-    return dict(untidy.select("event_date", "rows").collect())
+    return dict(untidy.selectExpr("string(event_date)", "rows").collect())
 
 
 def _in_steps(row_counts: RowCounts, rows_per_step: int) -> Iterator[RowCounts]:
@@ -88,7 +88,8 @@ class _SizedFiles(Table):
 
     def verify(self, rows: DataFrame) -> None:
         """Raise unless ``rows`` has as many rows on each day as the table had."""
-        if dict(rows.groupBy("event_date").count().collect()) != self.row_counts:
+        counts = rows.groupBy("event_date").count().selectExpr("string(event_date)", "count")
+        if dict(counts.collect()) != self.row_counts:
             raise RuntimeError(f"compaction of {self.path} would not keep the same rows")
 
     def arrange(self, rows: DataFrame) -> DataFrame:

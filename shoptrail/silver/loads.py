@@ -1,16 +1,15 @@
 """Deduplicating silver, merging deliveries into it and rebuilding some of its days."""
 
 from collections.abc import Collection, Sequence
-from datetime import UTC, date, datetime, time
 from functools import reduce
 from itertools import groupby
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
-from shoptrail.functions.dates import Period
+from shoptrail.functions.dates import SECONDS_PER_DAY, Period
 from shoptrail.lake import table_at
 from shoptrail.operators.bloom import possible_matches
 from shoptrail.schemas import EVENT_COLUMNS
@@ -57,32 +56,34 @@ def merge_delivery(delivery: DataFrame, silver_path: str) -> Table:
     spark, silver = delivery.sparkSession, table_at("silver", silver_path)
     Journal.open(spark, silver)
     with materialized(to_silver(delivery), "delivery") as arrivals:
-        stored = _events_timed_on(spark, silver, partition_values(arrivals, "event_date"))
+        stored = _on_same_days(silver.read_or_empty(spark), arrivals)
         silver.append(unseen_events(arrivals, stored, EVENT_COLUMNS))
     return silver
 
 
-def _events_timed_on(spark: SparkSession, silver: Table, days: set[date | None]) -> DataFrame:
-    """The partitions of ``days``, and rows of those days that are filed under another.
+def _on_same_days(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The partitions of the arrivals' days, and rows of those days that are filed under another.
 
     The day is no part of an event's identity, so a misfiled row still counts as held. Parquet
     statistics answer that second search without reading the rows of well-filed partitions.
     """
-    stored = silver.read_or_empty(spark)
-    filed_there = is_one_of("event_date", days)
-    misfiled = stored.where(~filed_there.eqNullSafe(True)).where(_is_timed_on(days))
+    days = arrivals.select("event_date").distinct()
+    numbers = dict(days.selectExpr("string(event_date)", "unix_date(event_date)").collect())
+    filed_there = is_one_of("event_date", numbers.keys())
+    misfiled = stored.where(~filed_there.eqNullSafe(True)).where(_is_timed_on(numbers.values()))
     return stored.where(filed_there).union(misfiled)
 
 
-def _is_timed_on(days: Collection[date | None]) -> Column:
-    """Whether ``event_time`` falls on one of ``days``, as one range per stretch of days."""
+def _is_timed_on(days: Collection[int | None]) -> Column:
+    """Whether ``event_time`` falls on one of these days since 1970, as one range per stretch."""
     event_time = F.col("event_time")
     tests = [event_time.isNull() if None in days else F.lit(False)]
-    in_order = enumerate(sorted(day for day in days if day))
-    for _, stretch in groupby(in_order, key=lambda entry: entry[1].toordinal() - entry[0]):
+    in_order = enumerate(sorted(day for day in days if day is not None))
+    for _, stretch in groupby(in_order, key=lambda entry: entry[1] - entry[0]):
         members = [day for _, day in stretch]
-        first = datetime.combine(members[0], time.min, UTC)
-        tests.append(event_time.between(first, datetime.combine(members[-1], time.max, UTC)))
+        start = F.timestamp_seconds(F.lit(members[0] * SECONDS_PER_DAY))
+        end = F.timestamp_seconds(F.lit((members[-1] + 1) * SECONDS_PER_DAY))
+        tests.append((event_time >= start) & (event_time < end))
     return reduce(or_, tests)
 
 
@@ -93,8 +94,9 @@ def backfill_days(bronze: DataFrame, silver_path: str, period: Period) -> Table:
     """
     spark, silver = bronze.sparkSession, table_at("silver", silver_path)
     Journal.open(spark, silver)
+    days = {str(day) for day in period.days}
     # A range would have each raw time parsed once per bound.
-    rebuilt = to_silver(bronze).where(is_one_of("event_date", period.days))
+    rebuilt = to_silver(bronze).where(is_one_of("event_date", days))
     silver.overwrite_partitions(rebuilt)
-    silver.empty_partitions(spark, set(period.days) - partition_values(rebuilt, "event_date"))
+    silver.empty_partitions(spark, days - partition_values(rebuilt, "event_date"))
     return silver

@@ -65,7 +65,8 @@ def archive_text(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     """The CSV members of intact archives as ``header`` and ``text``, a block of whole lines.
 
     Only inflating is bound to the task that holds a member. The blocks are then spread over
-    the cluster, so that one huge archive is parsed and written by many tasks.
+    the cluster, so that one huge archive is decoded, parsed and written by many tasks.
     """
     unpack = partial(unzip.unpack, block_bytes=block_bytes)
-    return archives.mapInArrow(unpack, from_arrow_schema(unzip.BLOCK_SCHEMA)).hint("rebalance")
+    blocks = archives.mapInArrow(unpack, from_arrow_schema(unzip.BLOCK_SCHEMA)).hint("rebalance")
+    return blocks.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))

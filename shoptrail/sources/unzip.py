@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 
@@ -27,7 +28,7 @@ MEMBER_SCHEMA = pa.schema(
         ("data_lines", pa.int64()),
     ]
 )
-BLOCK_SCHEMA = pa.schema([("header", pa.string()), ("text", pa.string())])
+BLOCK_SCHEMA = pa.schema([("header", pa.string()), ("text", pa.binary())])
 
 CSV_SUFFIX = ".csv"
 
@@ -74,7 +75,7 @@ def unpack(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.R
             if entry.filename.endswith(CSV_SUFFIX):
                 header = _read_header(content)
                 for block in _blocks(content, block_bytes):
-                    yield pa.record_batch([[header], [_decode(block)]], BLOCK_SCHEMA)
+                    yield pa.record_batch([[header], [block]], BLOCK_SCHEMA)
 
 
 def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, BinaryIO]]:
@@ -115,22 +116,22 @@ def _describe(entry: zipfile.ZipInfo, content: BinaryIO, block_bytes: int) -> di
         while content.read(block_bytes):
             pass
         return member
-    header, data_lines = _read_header(content), 0
-    for block in _blocks(content, block_bytes):
-        lines = block.split(b"\n")
-        data_lines += len(lines) - lines.count(b"")
+    header = _read_header(content)
+    data_lines = sum(map(_count_filled_lines, _blocks(content, block_bytes)))
     return {**member, "header": header, "data_lines": data_lines}
 
 
 def _read_header(content: BinaryIO) -> str:
     line = content.readline().removeprefix(codecs.BOM_UTF8)
-    return _decode(line.replace(b"\r\n", b"\n").removesuffix(b"\n"))
+    return line.replace(b"\r\n", b"\n").removesuffix(b"\n").decode(errors="replace")
 
 
 def _blocks(content: BinaryIO, block_bytes: int) -> Iterator[bytes]:
     while block := content.read(block_bytes):
-        yield (block + content.readline()).replace(b"\r\n", b"\n")
+        lines = block + content.readline()
+        yield lines.replace(b"\r\n", b"\n") if b"\r" in lines else lines
 
 
-def _decode(text: bytes) -> str:
-    return text.decode("utf-8", errors="replace")
+def _count_filled_lines(block: bytes) -> int:
+    is_text = np.frombuffer(block, np.uint8) != ord("\n")
+    return int(is_text[0]) + int(np.count_nonzero(is_text[1:] > is_text[:-1]))

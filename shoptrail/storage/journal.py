@@ -6,10 +6,11 @@ then noted as pending, carried into the table, and noted as applied under its id
 the journal next finishes a pending change. A table must have one writer at a time.
 """
 
+import contextlib
 import dataclasses
 import json
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import partial
 from urllib.parse import quote
 
@@ -27,7 +28,7 @@ class _Change:
     change_id: str
     staged_folder: str
     is_append: bool
-    emptied: Sequence[PartitionValue | str] = ()
+    emptied: Sequence[PartitionValue] = ()
 
 
 class Journal:
@@ -56,13 +57,14 @@ class Journal:
         return journal
 
     def has_applied(self, change_id: str) -> bool:
+        """Whether a change with this id has been carried into the table."""
         return self._files.exists(self._receipt(change_id))
 
     def append(self, change_id: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
-        folder = self._new_staging_folder()
-        dataclasses.replace(self._table, path=folder).append(rows)
-        self._commit(_Change(change_id, folder, is_append=True))
+        with self._staging_folder() as folder:
+            dataclasses.replace(self._table, path=folder).append(rows)
+            self._commit(_Change(change_id, folder, is_append=True))
 
     def replace(
         self,
@@ -77,26 +79,31 @@ class Journal:
         rows even if they get no new ones. ``check`` sees the staged rows before the table is
         touched, and calls the change off by raising.
         """
-        folder = self._new_staging_folder()
-        staged = Table(folder, self._table.schema)
-        staged.append(rows)
-        if check:
-            check(staged.read(self._spark))
-        emptied = set(also_empty)
-        if emptied:
-            emptied -= partition_values(staged.read(self._spark), self._table.partition_by)
-        self._commit(_Change(change_id, folder, is_append=False, emptied=list(emptied)))
-
-    def _new_staging_folder(self) -> str:
-        return self._files.absolute(self._files.make_own_folder(self._folder, "staged"))
+        with self._staging_folder() as folder:
+            staged = Table(folder, self._table.schema)
+            staged.append(rows)
+            if check:
+                check(staged.read(self._spark))
+            emptied = set(also_empty)
+            if emptied:
+                emptied -= partition_values(staged.read(self._spark), self._table.partition_by)
+            self._commit(_Change(change_id, folder, is_append=False, emptied=list(emptied)))
+
+    @contextlib.contextmanager
+    def _staging_folder(self) -> Iterator[str]:
+        """A new folder, which outlives the block only if a pending change still needs it."""
+        try:
+            yield self._files.absolute(self._files.make_own_folder(self._folder, "staged"))
+        finally:
+            if not self._files.exists(self._pending):
+                self._files.remove_own_folders()
 
     def _receipt(self, change_id: str) -> str:
         return f"{self._folder}/applied/{quote(change_id, safe='')}.json"
 
     def _commit(self, change: _Change) -> None:
-        self._files.create_text(self._pending, json.dumps(dataclasses.asdict(change), default=str))
+        self._files.create_text(self._pending, json.dumps(dataclasses.asdict(change)))
         self._finish(change)
-        self._files.remove_own_folders()
 
     def _finish(self, change: _Change) -> None:
         """Carry a staged change into the table. Every step here may be repeated."""
@@ -136,7 +143,10 @@ def merge_once(
     with cached(changes):
         touched = partition_values(changes, table.partition_by)
         merged = merge(table.read_partitions(spark, touched), changes)
-        journal.replace(change_id, merged, also_empty=touched if may_delete else ())
+        if table.partition_folders(spark, touched):
+            journal.replace(change_id, merged, also_empty=touched if may_delete else ())
+        else:
+            journal.append(change_id, merged)
 
 
 def upsert_once(

@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.session import is_single_machine
 from shoptrail.storage.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -19,11 +20,10 @@ _workspaces_lock = threading.Lock()
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without one."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return _local_folder().name
 
@@ -64,9 +64,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextlib.contextmanager
-def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for the length of a block: for jobs that never end."""
-    spark = rows.sparkSession
+def materialized(
+    rows: DataFrame, label: str, reader: SparkSession | None = None
+) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for the length of a block, and in another session if wanted."""
+    spark = reader or rows.sparkSession
     files = Files(spark, shared_folder(spark))
     path = files.make_own_folder(shared_folder(spark), f"shoptrail-{label}")
     try:

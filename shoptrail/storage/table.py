@@ -2,15 +2,15 @@
 
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.storage.files import Files
 
-PartitionValue = date | int | None
+# A day or bucket as its folder spells it. Python's dates could not hold all days that Spark's can.
+PartitionValue = str | None
 
 # The folder name under which Spark stores the null value of a partition column.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -42,8 +42,7 @@ class Table:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows, with the declared column order and types."""
-        struct = self.struct
-        return spark.read.schema(struct).parquet(self.path).select(*struct.names)
+        return self._scan(spark.read, self.path)
 
     def read_or_empty(self, spark: SparkSession) -> DataFrame:
         """Like :meth:`read`, but a table that has never been written has no rows."""
@@ -51,8 +50,18 @@ class Table:
         return self.read(spark) if exists else self._no_rows(spark)
 
     def read_partitions(self, spark: SparkSession, values: Collection[PartitionValue]) -> DataFrame:
-        """The rows stored so far in some partitions. The others are not opened."""
-        return self.read_or_empty(spark).where(is_one_of(self.partition_by, values))
+        """The rows stored so far in some partitions. The others are not even listed."""
+        folders = self.partition_folders(spark, values)
+        if not folders:
+            return self._no_rows(spark)
+        return self._scan(spark.read.option("basePath", self.path), *folders)
+
+    def partition_folders(self, spark: SparkSession, values: Iterable[PartitionValue]) -> list[str]:
+        """The folders of those of the partitions that exist."""
+        files = Files(spark, self.path)
+        names = (NULL_PARTITION if value is None else value for value in values)
+        folders = (f"{self.path}/{self.partition_by}={name}" for name in names)
+        return sorted(filter(files.exists, folders))
 
     def overwrite(self, rows: DataFrame) -> "Table":
         """Replace the whole table."""
@@ -69,13 +78,10 @@ class Table:
             raise ValueError(f"{self.path} is not partitioned")
         self.writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
-    def empty_partitions(self, spark: SparkSession, values: Iterable[PartitionValue | str]) -> None:
+    def empty_partitions(self, spark: SparkSession, values: Iterable[PartitionValue]) -> None:
         """Overwrite those of the partitions that exist with no rows."""
-        files = Files(spark, self.path)
-        for value in values:
-            folder = f"{self.path}/{self.partition_by}={NULL_PARTITION if value is None else value}"
-            if files.exists(folder):
-                self._no_rows(spark).drop(self.partition_by).write.mode("overwrite").parquet(folder)
+        for folder in self.partition_folders(spark, values):
+            self._no_rows(spark).drop(self.partition_by).write.mode("overwrite").parquet(folder)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer of ``rows`` into the table's folder, with its columns, types and layout."""
@@ -101,6 +107,10 @@ class Table:
             rows = rows.hint("rebalance")
         return rows.coalesce(self.max_files) if self.max_files else rows
 
+    def _scan(self, reader: DataFrameReader, *folders: str) -> DataFrame:
+        struct = self.struct
+        return reader.schema(struct).parquet(*folders).select(*struct.names)
+
     def _no_rows(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame([], self.schema).where(F.lit(False))
 
@@ -112,7 +122,8 @@ def overwrite_folder(rows: DataFrame, path: str) -> Table:
 
 def partition_values(rows: DataFrame, column: str) -> set[PartitionValue]:
     """The values that ``rows`` has in a partition column: one per day or bucket at most."""
-    return {row[0] for row in rows.select(column).distinct().collect()}
+    values = rows.select(column).distinct().select(F.col(column).cast("string"))
+    return {value for (value,) in values.collect()}
 
 
 def is_one_of(column: str, values: Collection[PartitionValue]) -> Column:

@@ -56,7 +56,8 @@ class Stream:
 
         def apply_to_copy(change_id: str, changed: DataFrame) -> None:
             # Reading the batch is what advances the state, so it must be read whole and once.
-            with materialized(changed, "batch") as copy:
+            # The copy goes to the caller's session: a stateful stream's has no adaptive execution.
+            with materialized(changed, "batch", aggregate.sparkSession) as copy:
                 apply(change_id, copy)
 
         return self._start(aggregate, apply_to_copy, "update")

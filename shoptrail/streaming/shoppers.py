@@ -1,6 +1,5 @@
 """Streams that keep a row per user, or per user and product, current."""
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from shoptrail import schemas
 from shoptrail.functions.measures import CART, PURCHASE, REMOVE_FROM_CART, is_event
 from shoptrail.gold import facts
 from shoptrail.incremental.users import day_figures, mergeable_user_totals
-from shoptrail.operators.calendar import day_bounds
+from shoptrail.operators.calendar import fetch_latest_day
 from shoptrail.session import default_settings
 from shoptrail.storage.buckets import BUCKET, bucket_of
 from shoptrail.storage.journal import Journal, replace_by_key, upsert_once
@@ -52,11 +51,11 @@ def stream_fact_user(spark: SparkSession, stream: Stream, path: str) -> Streamin
         if journal.has_applied(change_id):
             return
         stored = table.read_or_empty(session)
-        latest_before = _last_event_date(stored)
-        latest = max(filter(None, [latest_before, _last_event_date(changed)]), default=None)
-        if latest == latest_before:
+        before, arrived = (fetch_latest_day(rows, "last_event_date") for rows in (stored, changed))
+        latest = max({before, arrived} - {None}, default=None)
+        if latest == before:
             stored = stored.where(is_one_of(BUCKET, partition_values(changed, BUCKET)))
-        recency = F.datediff(F.lit(latest).cast("date"), "last_event_date")
+        recency = F.datediff(F.date_from_unix_date(F.lit(latest)), "last_event_date")
         merged = replace_by_key(stored, changed, ["user_id"])
         journal.replace(change_id, merged.withColumn("recency_days", recency))
 
@@ -67,10 +66,6 @@ def stream_fact_user(spark: SparkSession, stream: Stream, path: str) -> Streamin
         return stream.for_each_update(rows, upsert)
 
 
-def _last_event_date(users: DataFrame) -> date | None:
-    return day_bounds(users, "last_event_date").first().last_day
-
-
 def stream_open_carts(spark: SparkSession, stream: Stream, path: str) -> StreamingQuery:
     """Keep the list of products that were carted after their user last bought or removed them.
 

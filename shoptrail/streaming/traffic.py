@@ -46,13 +46,14 @@ def stream_hourly_traffic(spark: SparkSession, stream: Stream, path: str) -> Str
 
 def stream_daily_kpi(spark: SparkSession, stream: Stream, path: str) -> StreamingQuery:
     """Keep the daily KPIs current, with exact counts of users and sessions."""
-    kpi, ledger = live_kpi_table(path), Table(f"{path}/_state/sessions", _SESSION_TOTALS, "event_date")
+    kpi = live_kpi_table(path)
+    ledger = Table(f"{path}/_state/sessions", _SESSION_TOTALS, "event_date")
 
     def update(change_id: str, batch: DataFrame) -> None:
         by_session = batch.groupBy("event_date", "user_id", "user_session")
         so_far = _accumulate(ledger, change_id, by_session.agg(*totals(*facts.KPI_TOTALS)))
-        by_day = so_far.groupBy("event_date").agg(*sums(*facts.KPI_TOTALS), *facts.audience_counts())
-        kpi.overwrite_partitions(facts.daily_kpi_from(by_day))
+        figures = [*sums(*facts.KPI_TOTALS), *facts.audience_counts()]
+        kpi.overwrite_partitions(facts.daily_kpi_from(so_far.groupBy("event_date").agg(*figures)))
 
     needed = ("event_date", "event_type", "price", "user_id", "user_session")
     return stream.for_each_batch(stream.read(spark, "silver").select(*needed), update)
@@ -72,7 +73,8 @@ def stream_trending_products(
     default a folder beside the table. Each view is judged by its own two times rather than by a
     watermark, so the result does not depend on how the views were batched.
     """
-    trending, ledger = trending_table(path), Table(f"{path}/_state/views", _VIEW_COUNTS, "event_date")
+    trending = trending_table(path)
+    ledger = Table(f"{path}/_state/views", _VIEW_COUNTS, "event_date")
     set_aside = Table(too_late_path or f"{path.rstrip('/')}_too_late", schemas.SILVER)
     too_late = dates.micros_between("event_time", "ingestion_date") > dates.micros(allowed_lateness)
 

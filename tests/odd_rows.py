@@ -55,7 +55,8 @@ def silver_rows(count: int = 1500, seed: int = 7) -> list[dict]:
             ingestion_date=time + timedelta(hours=pick.choice([-30, 0, 6, 72, 73, 800])),
         )
         row.update(skewed({"user_id": 1, "user_session": "hot"}, [{}]))
-        row.update({name: None for name in row if name != "ingestion_date" and pick.random() < 0.04})
+        nullable = [name for name in row if name != "ingestion_date"]
+        row.update({name: None for name in nullable if pick.random() < 0.04})
         events.append(row)
 
     repeats = [

@@ -76,8 +76,9 @@ def event(time: str | None = "2019-10-01 12:00:00", kind: str | None = "view", *
 
 def raw_event(**fields) -> dict:
     """A bronze row with readable values, except for those given."""
-    values = ("2019-10-01 12:00:00 UTC", "view", "1", "10", "garden.tools", "acme", "10.00", "1", "s1")
-    return {**dict(zip(schemas.EVENT_COLUMNS, values)), "ingestion_date": at("2019-10-02"), **fields}
+    line = "2019-10-01 12:00:00 UTC,view,1,10,garden.tools,acme,10.00,1,s1"
+    readable = dict(zip(schemas.EVENT_COLUMNS, line.split(",")))
+    return {**readable, "ingestion_date": at("2019-10-02"), **fields}
 
 
 def silver(spark: SparkSession, events: Iterable[dict]) -> DataFrame:

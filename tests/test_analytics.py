@@ -53,7 +53,7 @@ def test_browse_rank_is_twenty_iterations_of_pagerank(spark, datasets, as_if_lar
         rank = following
 
     result = rows(queries.product_browse_rank(spark, datasets[data]))
-    assert result == [(product, pytest.approx(rank[product], rel=1e-10)) for product in sorted(rank)]
+    assert result == [(key, pytest.approx(rank[key], rel=1e-10)) for key in sorted(rank)]
 
 
 @ALL_DATA
@@ -205,7 +205,7 @@ def test_robots_are_told_from_keen_shoppers(spark):
 
     human = [
         *browsing(1, "evening", every=30, count=300),
-        *[event(kind="purchase", user_id=2, user_session="bulk", product_id=n) for n in range(2000)],
+        *[event(kind="purchase", user_id=2, user_session="big", product_id=n) for n in range(2000)],
         event(None, user_id=3, user_session=None),
     ]
     automated = [
@@ -214,13 +214,23 @@ def test_robots_are_told_from_keen_shoppers(spark):
     ]
     events = silver(spark, human + automated)
     verdicts = robots.detect_robots(events)
-    assert rows(verdicts.where("is_automated"), "subject", "user_id", "user_session", "reasons") == [
+    flagged = verdicts.where("is_automated")
+    assert rows(flagged, "subject", "user_id", "user_session", "reasons") == [
         ("account", 4, None, "never_sleeps"),
         ("session", None, "scraper", "daily_volume,hourly_pace"),
     ]
     assert_same(robots.without_robots(events, verdicts), silver(spark, human))
 
 
+def test_a_slow_robot_is_told_from_a_regular_by_its_lack_of_a_rhythm(spark):
+    every_five_hours = [at("2019-10-01") + timedelta(hours=5 * n) for n in range(240)]
+    waking = [time for time in every_five_hours if not 3 <= time.hour < 10 or time.day == 1]
+    events = [event(time.isoformat(), user_id=1, user_session=None) for time in every_five_hours]
+    events += [event(time.isoformat(), user_id=2, user_session=None) for time in waking]
+    verdicts = robots.detect_robots(silver(spark, events))
+    assert rows(verdicts, "user_id", "reasons") == [(1, "no_daily_rhythm"), (2, "")]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_the_shops_one_automated_account_is_found(spark, scale):
     events = silver_events(spark, dataset(scale))
@@ -235,4 +245,5 @@ def test_the_shops_one_automated_account_is_found(spark, scale):
         if row["user_id"] != busiest and row["user_session"] not in sessions
     ]
     assert len(human) > 0.85 * events.count()
-    assert_same(queries.daily_kpi_without_robots(spark, dataset(scale)), daily_kpi(silver(spark, human)))
+    expected = daily_kpi(silver(spark, human))
+    assert_same(queries.daily_kpi_without_robots(spark, dataset(scale)), expected)

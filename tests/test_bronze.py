@@ -9,12 +9,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shoptrail.bronze import queries, sql
+from shoptrail.bronze import queries, report
 from shoptrail.bronze.from_archives import ingest_archives, take_inventory
-from shoptrail.bronze.from_csv import ingest_csv, ingest_csv_by_header
+from shoptrail.bronze.from_csv import (
+    accepted_events,
+    check_headers,
+    ingest_csv,
+    ingest_csv_by_header,
+)
 from shoptrail.schemas import EVENT_COLUMNS
 from shoptrail.sources.archives import archive_text, read_archive_folder
-from tests.support import HEADER, assert_same, at, dataset, rows, run_sql, zipped
+from shoptrail.sources.staging import scan_staged_text
+from tests.support import HEADER, at, dataset, physical_plan, rows, zipped
 
 LINE = "2019-10-01 12:00:00 UTC,view,1,10,garden.tools,acme,9.99,7,s1"
 REORDERED = ",".join(reversed(EVENT_COLUMNS))
@@ -54,7 +60,7 @@ def awkward_archives():
     good = zipped(
         {
             "folder/": "",
-            "folder/crlf.csv": "﻿" + "\r\n".join([HEADER, *AWKWARD_LINES]),
+            "folder/crlf.csv": "\ufeff" + "\r\n".join([HEADER, *AWKWARD_LINES]),
             "quoted.csv": ",".join(f'"{name}"' for name in EVENT_COLUMNS) + f"\n{LINE}\n",
             "reordered.csv": f"{REORDERED}\n{LINE}\n",
             "wider.csv": f"{HEADER},channel\n{LINE}\n",
@@ -78,7 +84,8 @@ def awkward_archives():
 
 def test_archive_queries_match_a_plain_reading(spark):
     data_dir = dataset("sf0.01")
-    inventory, events = _read_by_hand(dict(rows(pq.read_table(f"{data_dir}/event_archives.parquet"))))
+    uploaded = pq.read_table(f"{data_dir}/event_archives.parquet")
+    inventory, events = _read_by_hand(dict(rows(uploaded)))
     assert Counter(rows(queries.archive_inventory(spark, data_dir))) == inventory
 
     bronze = queries.archive_to_bronze(spark, data_dir)
@@ -126,16 +133,38 @@ def _stage(folder, files):
     return str(folder)
 
 
-def test_csv_ingests_match_sql(spark, tmp_path):
+def test_csv_ingests_match_a_plain_reading(spark, tmp_path):
     data_dir, files = dataset("sf0.01"), defaultdict(str)
     for name, _, line in rows(pq.read_table(f"{data_dir}/staged_csv_lines.parquet")):
         files[name] += f"{line}\n"
     staging = _stage(tmp_path / "staging", files)
 
+    strictly, by_name = Counter(), Counter()
+    for name in [name for name in files if name.endswith(".csv")]:
+        first, *lines = files[name].removeprefix("\ufeff").split("\n")
+        header = next(csv.reader([first]))
+        for line in filter(None, lines):
+            fields = dict(zip(header, next(csv.reader([line]))))
+            by_name[name, *[fields.get(column) or None for column in EVENT_COLUMNS]] += 1
+            if tuple(header) == EVENT_COLUMNS:
+                strictly[_record(line)] += 1
+
     bronze = ingest_csv(spark, staging, f"{tmp_path}/bronze").read(spark)
-    assert_same(bronze.drop("ingestion_date"), run_sql(sql.EVENTS_OF_ACCEPTED_FILES, data_dir))
+    assert Counter(rows(bronze.drop("ingestion_date"))) == strictly
     by_header = ingest_csv_by_header(spark, staging, f"{tmp_path}/events").read(spark)
-    assert_same(by_header, run_sql(sql.EVENTS_BY_HEADER, data_dir))
+    assert Counter(rows(by_header)) == by_name
+
+
+@pytest.mark.parametrize(("limit", "join"), [(1, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_rejected_files_are_broadcast_only_while_they_are_few(
+    spark, as_if_large, tmp_path, monkeypatch, limit, join
+):
+    monkeypatch.setattr(report, "BROADCAST_FILES", limit)
+    files = {"good.csv": f"{HEADER}\n{LINE}\n", "bad.csv": f"{REORDERED}\n{LINE}\n"}
+    staged = scan_staged_text(spark.read, _stage(tmp_path / "staging", files))
+    events = accepted_events(staged, report.Report(check_headers(staged), "nowhere"))
+    assert join in physical_plan(events)
+    assert rows(events) == [_record(LINE)]
 
 
 @pytest.mark.parametrize("split_bytes", ["128m", "300"], ids=["whole files", "split files"])
@@ -146,7 +175,7 @@ def test_only_the_first_line_of_a_file_is_its_header(spark, set_conf, tmp_path,
     staging = _stage(
         tmp_path / "staging",
         {
-            "a.csv": "﻿" + "\r\n".join([HEADER, *AWKWARD_LINES * 3]),
+            "a.csv": "\ufeff" + "\r\n".join([HEADER, *AWKWARD_LINES * 3]),
             "b c+d%.csv": f"{HEADER}\n" * 8,
             "reordered.csv": f"{REORDERED}\n" + f"{HEADER}\n" * 8,
             "late_header.csv": f"\n{HEADER}\n{LINE}\n",
@@ -175,9 +204,9 @@ def test_fields_are_matched_by_the_first_header_of_their_name(spark, tmp_path, c
         ("odd.csv", None, None, None),
         ("odd.csv", "1.00", "7", None),
     ]
-    report = spark.read.parquet(f"{tmp_path}/events_report").first()
-    assert report.unknown_columns == ["channel", "Brand"]
-    assert set(EVENT_COLUMNS) - set(report.missing_columns) == {"price", "user_id"}
+    verdict = spark.read.parquet(f"{tmp_path}/events_report").first()
+    assert verdict.unknown_columns == ["channel", "Brand"]
+    assert set(EVENT_COLUMNS) - set(verdict.missing_columns) == {"price", "user_id"}
     assert "1 input files have the status remapped" in caplog.text
 
 

@@ -13,7 +13,8 @@ from shoptrail.cli.commands import COMMANDS
 from tests.support import HEADER, rows, zipped
 
 EXPORT = f"{HEADER}\n" + "".join(
-    f"2019-{month}-0{1 + n % 3} 08:{n:02}:00 UTC,{kind},{n % 7},10,garden.tools,acme,5.00,{n % 9},s{n}\n"
+    f"2019-{month}-0{1 + n % 3} 08:{n:02}:00 UTC,{kind},"
+    f"{n % 7},10,garden.tools,acme,5.00,{n % 9},s{n}\n"
     for month, count in ((10, 40), (11, 5))
     for n in range(count)
     for kind in ("view", "cart", "purchase")[: 1 + n % 3]
@@ -21,34 +22,55 @@ EXPORT = f"{HEADER}\n" + "".join(
 
 # Each command line, with ~ for the test's folder, and a folder that must have rows afterwards.
 SCRIPT = [
-    ("run --archives ~/in --lake ~/lake --database cli --run-id 1 --max-files fact_user=1", "lake/fact_user"),
+    (
+        "run --archives ~/in --lake ~/lake --database cli --run-id 1 --max-files fact_user=1",
+        "lake/fact_user",
+    ),
+    ("report top-categories --lake ~/lake --database cli --output ~/first", "first"),
     ("list-archives --archives ~/in --output ~/inventory", "inventory"),
     ("ingest-archives --archives ~/in --bronze ~/unzipped --report ~/rejects", "rejects"),
     ("ingest-csv --staging ~/in --bronze ~/bronze", "bronze"),
     ("ingest-csv-by-header --staging ~/in --output ~/by_header", "by_header"),
     ("audit-bronze --bronze cli.bronze --output ~/audit", "audit"),
-    ("map-columns --bronze ~/bronze --output ~/mapped --column price string amount double", "mapped"),
+    (
+        "map-columns --bronze ~/bronze --output ~/mapped --column price string amount double",
+        "mapped",
+    ),
     ("build-silver --bronze ~/bronze --silver ~/clean --quarantine ~/quarantine", "clean"),
     ("build-silver --bronze ~/bronze --silver ~/silver", "silver"),
     ("merge-silver --bronze ~/bronze --silver ~/merged", "merged"),
     ("backfill-silver --bronze ~/bronze --silver ~/silver --days 2019-10-01 2019-10-03", "silver"),
     ("compact-silver --silver ~/silver --max-rows 20", "silver"),
     ("dedup-silver --silver ~/silver --output ~/unique", "unique"),
+    ("standardize-silver --silver ~/silver --output ~/standard", "standard"),
     ("enrich-silver --silver cli.silver --output ~/levels", "levels"),
     ("build-gold --silver ~/silver --lake ~/gold --location daily_kpi=~/kpi", "kpi"),
     ("build-gold --silver ~/silver --lake ~/lake --tables dim_product_attributes", "lake/dim_date"),
     ("publish --lake ~/lake --database cli --tables dim_product_attributes", "lake/dim_date"),
     ("report top-categories --lake ~/lake --database cli --output ~/top", "top"),
+    ("report daily-revenue --lake ~/lake --database unpublished --output ~/trend", "trend"),
     ("reconcile --silver ~/silver --lake ~/lake --output ~/stale", "stale"),
-    ("apply-delivery users --silver ~/silver --output ~/u --number 1 --loaded-from 2020-01-01", "u/dim_users"),
+    (
+        "apply-delivery users --silver ~/silver --output ~/u --number 1 --loaded-from 2020-01-01",
+        "u/dim_users",
+    ),
+    ("apply-delivery users --silver ~/lake/silver --output ~/lake --number 1", "lake/user_ledger"),
     ("churn-features --silver ~/silver --output ~/churn --as-of 2019-11-05", "churn"),
-    ("propensity-features --silver ~/silver --output ~/buy --label-period 2019-11-02 2019-11-09", "buy"),
+    (
+        "propensity-features --silver ~/silver --output ~/buy --label-period 2019-11-02 2019-11-09",
+        "buy",
+    ),
     ("spend-features --silver ~/silver --output ~/spend", "spend"),
     ("scoring-features --silver ~/silver --output ~/latest --days 7", "latest"),
+    ("feature-drift --training ~/churn --features ~/latest --output ~/drift", "drift"),
     ("feature-snapshots --silver ~/silver --output ~/snapshots --cutoffs 2019-10-03", "snapshots"),
     ("detect-robots --silver ~/silver --output ~/bots --limit actions_per_hour=4", "bots"),
     ("analyze cart-abandonment --silver ~/silver --output ~/carts --set horizon=90", "carts"),
-    ("analyze churn-by-category --silver ~/silver --output ~/rates --without-robots ~/bots", "rates"),
+    (
+        "analyze churn-by-category --silver ~/silver --output ~/rates --without-robots ~/bots",
+        "rates",
+    ),
+    ("analyze feed-health --silver ~/silver --output ~/health --set volume_factor=3", "health"),
     ("category-reach --silver ~/silver --summaries ~/sketches --output ~/reach", "reach"),
     ("train churn --features ~/churn --model ~/model", "model/quality"),
     ("score --features ~/latest --model ~/model --output ~/scores", "scores"),
@@ -89,6 +111,20 @@ def test_an_unknown_parameter_of_an_analysis_is_refused(spark, datasets, tmp_pat
         options.run(spark, options)
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "dedup-silver --silver s3a://lake/silver --output s3a://lake/silver/",
+        "ingest-csv --staging landing/csv --bronze ./landing",
+        "reconcile --silver shop.silver --lake /data/lake --output /data",
+    ],
+)
+def test_an_output_that_would_destroy_an_input_is_refused(capsys, line):
+    with pytest.raises(SystemExit):
+        parse_arguments(line.split())
+    assert "would destroy" in capsys.readouterr().err
+
+
 def test_the_module_runs_as_a_program(folder):
     line = "--conf spark.master=local[2] ingest-archives --archives ~/in --bronze ~/bronze"
     program = [sys.executable, "-m", "shoptrail", *_arguments(line, folder)]

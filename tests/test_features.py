@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.features import snapshots
 from shoptrail.features.behaviour import FEATURE_NAMES, user_features
+from shoptrail.features.drift import feature_drift
 from shoptrail.features.store import Study, build_churn_features, build_propensity_features
 from shoptrail.functions.dates import Period
 from shoptrail.lake import table_at
@@ -78,3 +79,15 @@ def test_one_snapshot_can_be_replaced_even_by_nothing(spark, tmp_path):
     backfill([event(user_id=2)], [second])
     stored = backfill([], [third]).read(spark)
     assert rows(stored, "cutoff_date", "user_id") == [(first, 1), (second, 2)]
+
+
+def test_only_the_features_that_have_moved_count_as_drifted(spark):
+    def users(price):
+        events = [event(user_id=n, price=price) for n in range(50) for _ in range(1 + n % 4)]
+        return Study().describe_users(silver(spark, events))
+
+    found = {row[0]: row[1:] for row in rows(feature_drift(users("10.00"), users("40.00")))}
+    assert found.keys() == set(FEATURE_NAMES)
+    before, after, _, verdict = found.pop("avg_price")
+    assert (before, after, verdict) == (10, 40, "drifted")
+    assert {figures[2:] for figures in found.values()} == {(0, "stable")}

@@ -8,7 +8,17 @@ from shoptrail.incremental.deliveries import deliveries_between
 from shoptrail.lake import Lake
 from shoptrail.storage.files import Files
 from shoptrail.storage.table import Table
-from tests.support import Stopped, assert_same, at, data_files, event, rows, run_sql, silver, stopping
+from tests.support import (
+    Stopped,
+    assert_same,
+    at,
+    data_files,
+    event,
+    rows,
+    run_sql,
+    silver,
+    stopping,
+)
 
 FIRST, SECOND = deliveries_between([at("2019-11-01")])
 
@@ -34,7 +44,11 @@ def events(spark):
     ("apply", "table_of", "rebuild"),
     [
         (daily_facts.refresh_daily_kpi, daily_facts.daily_kpi_table, facts.daily_kpi),
-        (daily_facts.merge_product_daily, daily_facts.product_daily_table, facts.fact_product_daily),
+        (
+            daily_facts.merge_product_daily,
+            daily_facts.product_daily_table,
+            facts.fact_product_daily,
+        ),
     ],
     ids=["daily kpi", "product daily"],
 )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.features import store
 from shoptrail.features.behaviour import FEATURE_NAMES
-from shoptrail.features.sql import CHURN_FEATURES, PROPENSITY_FEATURES
+from shoptrail.features.sql import CHURN_FEATURES, PROPENSITY_FEATURES, SCORING_FEATURES
 from shoptrail.functions.sql import IN_NOVEMBER, REVENUE_OR_ZERO
 from shoptrail.models import prediction, queries, recommendations, segments
 from shoptrail.models.quality import quality_table
@@ -71,6 +71,21 @@ def test_predicted_spend_adds_up_and_finds_the_big_spenders(spark):
     assert by_model > 0.95 * by_past
 
 
+def test_the_latest_users_are_scored_in_the_light_of_their_own_features(spark):
+    data_dir = dataset("sf0.01")
+    users = _with_features(queries.latest_user_scores(spark, data_dir), SCORING_FEATURES, data_dir)
+    assert users.ref_date.equals(users.ref_date_expected)
+
+    # Log-odds must be linear in the logarithms of the latest features, not of the training ones.
+    inputs = np.log1p(users[list(FEATURE_NAMES)].astype(float).fillna(0).clip(lower=0))
+    inputs["intercept"] = 1
+    for score, direction in (("churn_probability", -1), ("purchase_probability", 1)):
+        log_odds = np.log(users[score] / (1 - users[score]))
+        weights, *_ = np.linalg.lstsq(inputs, log_odds, rcond=None)
+        assert np.allclose(inputs @ weights, log_odds)
+        assert direction * log_odds.corr(inputs.total_events) > 0.3
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, tmp_path_factory):
     source, folder = f"{dataset('sf0.01')}/silver_events.parquet", tmp_path_factory.mktemp("users")
@@ -134,7 +149,8 @@ def test_segments_are_as_tight_as_the_best_of_ten_plain_runs(spark):
     points = (raw - raw.mean(axis=0)) / raw.std(axis=0)
 
     assert set(users.segment) == set(range(6))
-    distances = _squared_distances(points, pd.DataFrame(points).groupby(users.segment).mean().values)
+    centres = pd.DataFrame(points).groupby(users.segment).mean().to_numpy()
+    distances = _squared_distances(points, centres)
     own = distances[np.arange(len(users)), users.segment]
     assert np.allclose(users.distance, np.sqrt(own))
     assert (distances.argmin(axis=1) == users.segment).mean() > 0.97

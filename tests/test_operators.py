@@ -5,15 +5,17 @@ from collections import Counter
 from datetime import timedelta
 from itertools import accumulate, combinations, pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators import itemsets
+from shoptrail.operators import bloom, itemsets
 from shoptrail.operators.components import connected_components
+from shoptrail.operators.propagation import propagate
 from shoptrail.operators.ranking import running_totals, top_per_group
 from shoptrail.operators.sequences import consecutive_entries
-from shoptrail.operators.skew import heavy_hitters, lookup_join
+from shoptrail.operators.skew import heavy_hitters, lookup_join, separate_groups
 from tests.support import assert_same, at, physical_plan, rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -49,6 +51,36 @@ def test_heavy_hitters_among_more_values_than_a_sketch_holds(spark):
     assert found == {-1: pytest.approx(800, abs=200), 0: pytest.approx(39_883, abs=200)}
 
 
+def test_separated_groups_share_no_partition(spark):
+    numbers = spark.range(3000).selectExpr("nullif(id % 3, 2) AS group", "id")
+    placed = separate_groups(numbers, "group", {0: 3, None: 2, 1: 1})
+    assert_same(placed, numbers)
+    places = rows(placed.select(F.spark_partition_id(), "group").distinct())
+    assert places == list(enumerate([0, 0, 0, None, None, 1]))
+
+
+@pytest.mark.parametrize(("words", "most_rows"), [(1 << 20, 1010), (100, 2500), (1, 20_000)])
+def test_a_bloom_filter_loses_no_match_however_full_it_is(spark, monkeypatch, words, most_rows):
+    monkeypatch.setattr(bloom, "WORDS", words)
+    table = spark.range(20_000).selectExpr("nullif(id, 0) AS a", "string(nullif(id % 3, 0)) AS b")
+    sought = table.where("a < 1000 OR a IS NULL")
+    found = rows(bloom.possible_matches(table, sought, ["a", "b"]))
+    assert set(rows(sought)) <= set(found)
+    assert len(set(found)) == len(found) <= most_rows
+
+
+def test_propagation_around_a_hub_is_a_matrix_product(spark):
+    pick = np.random.default_rng(5)
+    weights = pick.random((30, 30)) * (pick.random((30, 30)) < 0.05)
+    weights[0, :] = weights[:, 0] = 0.1
+    links = [(*pair, weight) for pair, weight in np.ndenumerate(weights) if weight]
+
+    start = _frame(spark, [(3, 1.0)], "id", "value")
+    result = propagate(_frame(spark, links, "id", "to_id", "weight"), start, ["id"], 7)
+    expected = np.linalg.matrix_power(weights, 7)[3]
+    assert dict(rows(result)) == pytest.approx(dict(enumerate(expected)))
+
+
 def test_running_totals_continue_across_ranges_and_split_ties(spark):
     pick = random.Random(1)
     values = sorted((pick.choice([0, 0, pick.randrange(50)]), n) for n in range(500))
@@ -73,10 +105,8 @@ def test_top_per_group_trims_groups_before_the_shuffle(spark):
 @pytest.mark.parametrize("keys", [3, 500], ids=["hot keys", "no hot key"])
 def test_consecutive_entries_across_time_slots(spark, keys):
     pick, start = random.Random(2), at("1969-12-31 22:00:00")
-    values = [
-        (pick.randrange(keys), start + timedelta(minutes=20 * pick.randrange(12)), pick.randrange(2))
-        for _ in range(2000)
-    ]
+    times = [start + timedelta(minutes=20 * n) for n in range(12)]
+    values = [(pick.randrange(keys), pick.choice(times), pick.randrange(2)) for _ in range(2000)]
     expected = set()
     for key in range(keys):
         entries = sorted({row[1:] for row in values if row[0] == key})
@@ -128,4 +158,5 @@ def test_a_basket_of_the_whole_catalogue_counts_without_being_paired_up(spark):
     giant = spark.range(200_000).selectExpr("'giant' AS basket", "id AS item")
     small = spark.range(200_000).selectExpr("string(id div 2) AS basket", "id AS item")
     pairs = itemsets.frequent_pairs(itemsets.Baskets.of(giant.union(small)), 2)
-    assert rows(pairs.groupBy(F.col("other") - F.col("item"), "baskets").count()) == [(1, 2, 100_000)]
+    by_distance = pairs.groupBy(F.col("other") - F.col("item"), "baskets").count()
+    assert rows(by_distance) == [(1, 2, 100_000)]

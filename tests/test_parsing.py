@@ -98,7 +98,8 @@ READINGS = {
 def test_text_is_read_strictly_and_never_raises(spark, set_conf, target, ansi):
     set_conf("spark.sql.ansi.enabled", ansi)
     raw = spark.createDataFrame(pa.table({"text": [*READINGS[target], None]})).repartition(2)
-    typed = apply_mapping(raw, [("text", "string", "raw", "string"), ("text", "string", "v", target)])
+    mapping = [("text", "string", "raw", "string"), ("text", "string", "v", target)]
+    typed = apply_mapping(raw, mapping)
     assert dict(rows(typed)) == {**READINGS[target], None: None}
 
 

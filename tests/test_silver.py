@@ -7,10 +7,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from shoptrail.features.behaviour import latest_user_features
 from shoptrail.functions.dates import Period
 from shoptrail.lake import table_at
+from shoptrail.silver import compaction
+from shoptrail.silver.cleaning import standardize_text
 from shoptrail.silver.compaction import compact, file_statistics
 from shoptrail.silver.conversion import build_silver
+from shoptrail.silver.health import feed_health
 from shoptrail.silver.loads import backfill_days, merge_delivery
 from shoptrail.silver.quality import quarantine_unreadable
 from shoptrail.storage.table import Table
@@ -50,10 +54,49 @@ def test_every_row_goes_to_either_quarantine_or_silver(spark, tmp_path, stored):
     # The unreadable values are made up.
     raw = [raw_event(), raw_event(price=None), raw_event(user_id="x", event_time=" ")]
     quarantine = quarantine_unreadable(bronze(spark, raw), stored.path, f"{tmp_path}/quarantine")
-    assert rows(quarantine.read(spark), "user_id", "failed_columns") == [("x", "event_time,user_id")]
+    set_aside = quarantine.read(spark)
+    assert rows(set_aside, "user_id", "failed_columns") == [("x", "event_time,user_id")]
     assert rows(stored.read(spark), "price") == [(None,), (10,)]
 
 
+def test_standardised_text_has_one_spelling_and_stays_so(spark):
+    # The odd spellings are made up.
+    events = [
+        event(kind=" PURCHASE\t", brand="CAFE\u0301", user_session=" Ab "),
+        event(kind="purchase", brand="caf\u00e9", user_session="Ab"),
+        event(kind="", brand=" NULL", user_session="null"),
+    ]
+    once = standardize_text(silver(spark, events))
+    assert rows(once.distinct(), "event_type", "brand", "user_session") == [
+        (None, None, None),
+        ("purchase", "caf\u00e9", "Ab"),
+    ]
+    assert rows(standardize_text(once)) == rows(once)
+
+
+def test_each_kind_of_trouble_in_the_feed_raises_its_alert(spark):
+    def traffic(number, count, **fields):
+        return [event(f"2019-10-0{number} 10:00:00", **fields)] * count
+
+    events = [
+        *traffic(1, 10),
+        *traffic(3, 10, kind="cart"),
+        *traffic(4, 21),
+        *traffic(5, 8),
+        *traffic(5, 2, user_id=None),
+        *traffic(6, 20),
+    ]
+    days = rows(feed_health(silver(spark, events)), "event_date", "alerts")
+    assert [alerts for _, alerts in days] == [
+        "",
+        "no_events,volume_drop",
+        "no_views",
+        "volume_spike",
+        "many_flaws",
+        "",
+    ]
+
+
 def test_a_merge_adds_each_unseen_event_once_and_rewrites_nothing(spark, stored):
     stored.overwrite(silver(spark, [event(), event(), event(None)]))
     before = data_files(stored.path)
@@ -82,6 +125,20 @@ def test_a_merge_knows_events_that_are_filed_under_another_day(spark, stored):
     assert merge_delivery(delivery, stored.path).read(spark).count() == 2
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_placeholder_times_beyond_the_calendar_stop_no_job(spark, set_conf, stored, ansi):
+    set_conf("spark.sql.ansi.enabled", ansi)
+    times = ["0001-01-01T00:00:00+01:00", "1970-01-01 00:00:00", "9999-12-31T23:59:59-08:00"]
+    for user in ("1", "2", "2"):
+        delivery = [raw_event(event_time=time, user_id=user) for time in times]
+        merge_delivery(bronze(spark, delivery), stored.path)
+
+    events = compact(spark, stored.path).read(spark)
+    days = file_statistics(events).selectExpr("string(event_date)", "row_count", "file_count")
+    assert rows(days) == [("+10000-01-01", 2, 1), ("0000-12-31", 2, 1), ("1970-01-01", 2, 1)]
+    assert rows(latest_user_features(events, 31), "user_id", "total_events") == [(1, 1), (2, 1)]
+
+
 def test_a_merge_tells_apart_events_whose_hashes_agree(spark, stored):
     stored.overwrite(silver(spark, [event(category_code=None, brand="x")]))
     delivery = bronze(spark, [raw_event(category_code="x", brand=None)])
@@ -110,7 +167,8 @@ def fragmented(spark, stored):
     """Silver with a busy day, a quiet day and undated rows in six loads, and one tidy day."""
     for load in range(6):
         busy = [event(product_id=n % 5) for n in range(15)]
-        stored.append(silver(spark, [*busy, event("2019-10-02 10:00:00"), event(None, user_id=load)]))
+        quiet, undated = event("2019-10-02 10:00:00"), event(None, user_id=load)
+        stored.append(silver(spark, [*busy, quiet, undated]))
     stored.append(silver(spark, [event("2019-10-03 10:00:00")]))
     return stored
 
@@ -142,10 +200,22 @@ def test_compaction_stopped_with_a_day_half_replaced_loses_no_rows(spark, fragme
     assert rows(compact(spark, fragmented.path).read(spark)) == before
 
 
+def test_a_restarted_compaction_keeps_the_steps_that_have_finished(spark, fragmented, monkeypatch):
+    monkeypatch.setattr(compaction, "FILES_PER_STEP", 0)
+    before, small_files = rows(fragmented.read(spark)), data_files(fragmented.path)
+    with stopping(Table, "append", calls_before=1), pytest.raises(Stopped):
+        compact(spark, fragmented.path)
+    [finished] = data_files(fragmented.path) - small_files
+
+    assert rows(compact(spark, fragmented.path).read(spark)) == before
+    assert finished in data_files(fragmented.path)
+    assert len(data_files(fragmented.path)) == 4
+
+
 def test_compaction_touches_nothing_if_its_copy_is_incomplete(spark, fragmented, monkeypatch):
     files, append = data_files(fragmented.path), Table.append
     monkeypatch.setattr(Table, "append", lambda table, copied: append(table, copied.distinct()))
     with pytest.raises(RuntimeError, match="same rows"):
         compact(spark, fragmented.path)
     assert data_files(fragmented.path) == files
-    assert not Path(f"{fragmented.path}/_journal/pending.json").exists()
+    assert not list(Path(f"{fragmented.path}/_journal").iterdir())

@@ -143,5 +143,6 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///work/"}, sparkContext=context)
+    settings = {"spark.checkpoint.dir": "hdfs:///work/"}
+    configured = SimpleNamespace(conf=settings, sparkContext=context)
     assert scratch.shared_folder(configured) == "hdfs:///work"

@@ -82,7 +82,7 @@ def test_csv_files_are_appended_once_each(spark, tmp_path):
     feed = Feed(spark, tmp_path, layers.stream_csv_to_bronze)
     (feed.source / "a.csv").write_text(f"{HEADER}\nfirst\n{HEADER}\n")
     feed.run_until_killed()
-    (feed.source / "b.csv").write_text(f"﻿{HEADER}\r\nsecond", encoding="utf-8")
+    (feed.source / "b.csv").write_text(f"\ufeff{HEADER}\r\nsecond", encoding="utf-8")
     os.utime(feed.source / "b.csv", (1e9, 1e9))
     (feed.source / "c.csv").write_text("price,brand\nrejected\n")
     (feed.source / "d.csv.tmp").write_text(f"{HEADER}\nunfinished\n")
@@ -142,6 +142,14 @@ def test_fact_user(spark, tmp_path):
     assert_same(stored, facts.fact_user(silver(spark, EVENTS)))
 
 
+def test_user_state_is_kept_on_disk_and_the_session_left_as_it_was(spark, tmp_path):
+    feed = Feed(spark, tmp_path, shoppers.stream_fact_user)
+    feed.deliver([event()])
+    feed.run()
+    assert list((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
+    assert all(spark.conf.get(key, None) is None for key in shoppers.STATE_ON_DISK)
+
+
 def test_only_a_new_latest_day_rewrites_all_users(spark, tmp_path):
     feed = Feed(spark, tmp_path, shoppers.stream_fact_user)
     feed.deliver([event("2019-10-02 10:00:00", user_id=n) for n in range(40)])

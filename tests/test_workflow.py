@@ -10,7 +10,17 @@ from shoptrail.gold import sql as gold_sql
 from shoptrail.gold.star import STAR_FACTS
 from shoptrail.lake import Lake
 from shoptrail.plans import queries, workflow
-from tests.support import HEADER, Stopped, data_files, rows, run_sql, stopping, zipped
+from shoptrail.storage.table import Table
+from tests.support import (
+    HEADER,
+    Stopped,
+    data_files,
+    physical_plan,
+    rows,
+    run_sql,
+    stopping,
+    zipped,
+)
 
 EXPORT = f"""{HEADER}
 2019-10-05 08:00:00 UTC,view,1,10,garden.tools,acme,5.00,1,s1
@@ -62,6 +72,19 @@ def test_a_half_written_table_is_redone_with_all_that_depend_on_it(spark, tmp_pa
     assert spark.table("half_written.silver").count() == 3
 
 
+def test_both_feature_tables_share_one_aggregation(spark, tmp_path, archives, monkeypatch):
+    lake, plans, overwrite = Lake(str(tmp_path), "shared"), {}, Table.overwrite
+
+    def note_plan(table, written):
+        plans[table.path] = physical_plan(written)
+        return overwrite(table, written)
+
+    monkeypatch.setattr(Table, "overwrite", note_plan)
+    workflow.run_workflow(archives, lake, "monday")
+    from_cache = {path for path, plan in plans.items() if "InMemoryTableScan" in plan}
+    assert from_cache == {lake.path("churn_features"), lake.path("propensity_features")}
+
+
 def test_a_full_run_carries_every_accepted_line_into_every_fact(spark, datasets):
     lines = sum(n or 0 for (n,) in rows(archive_inventory(spark, datasets["given"]), "data_lines"))
     tables = {row[0]: row for row in queries.medallion_full_run(spark, datasets["given"]).collect()}
