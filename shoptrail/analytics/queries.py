@@ -15,7 +15,7 @@ from shoptrail.analytics import (
 )
 from shoptrail.gold import facts
 from shoptrail.sources.dataset import silver_events
-from shoptrail.storage.scratch import materialize, scratch_path
+from shoptrail.storage.scratch import scratch_path
 
 
 def kpi_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,5 +162,4 @@ def automated_traffic_detection(spark: SparkSession, data_dir: str) -> DataFrame
 def daily_kpi_without_robots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily KPIs of human shoppers alone."""
     events = silver_events(spark, data_dir)
-    flagged = materialize(robots.detect_robots(events).where("is_automated"), "robots")
-    return facts.daily_kpi(robots.without_robots(events, flagged))
+    return facts.daily_kpi(robots.without_robots(events, robots.detect_robots(events)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.dates import utc_day, utc_hour
 from shoptrail.functions.measures import sums, totals
+from shoptrail.storage.scratch import materialize
 
 ACCOUNT, SESSION = "account", "session"
 _KEYS = {ACCOUNT: "user_id", SESSION: "user_session"}
@@ -89,10 +90,12 @@ def _activity(events: DataFrame, subject: str) -> DataFrame:
 def without_robots(events: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The events of neither an automated account nor an automated session.
 
-    Pass stored verdicts: Spark then knows how few the robots are, and shuffles no events.
+    The robots are stored on their own first. Spark then knows how few they are, and shuffles no
+    events to meet them.
     """
+    automated = materialize(verdicts.where("is_automated"), "robots")
     human = events
     for subject, key in _KEYS.items():
-        robots = verdicts.where(F.col("is_automated") & (F.col("subject") == subject))
+        robots = automated.where(F.col("subject") == subject)
         human = human.join(robots.select(key), key, "left_anti")
     return human.select(*events.columns)

@@ -87,17 +87,24 @@ def latest_user_features(events: DataFrame, days: int) -> DataFrame:
 
 def _user_totals(events: DataFrame, last_day: Column, days: int) -> DataFrame:
     start, end = F.date_sub(last_day, days - 1), F.date_add(last_day, 1)
-    return (
+    by_user = (
         events.where((F.col("event_date") >= start) & (F.col("event_date") < end))
         .withColumn("age", F.datediff(last_day, "event_date"))
         .groupBy("user_id")
-        .agg(
-            *additive_totals(),
-            *[F.count_distinct(column).alias(name) for name, column in DISTINCT_COUNTS.items()],
-            _count_ages(days).alias("active_days"),
-            F.max("event_date").alias("last_day"),
-        )
     )
+    sessions, categories, brands = (
+        F.count_distinct(column).alias(name) for name, column in DISTINCT_COUNTS.items()
+    )
+    activity = by_user.agg(
+        *additive_totals(),
+        sessions,
+        _count_ages(days).alias("active_days"),
+        F.max("event_date").alias("last_day"),
+    )
+    # Spark shuffles each distinct value with room for all the aggregates beside it. A user has
+    # many categories and brands, so those are counted apart from the totals.
+    halves = activity.unionByName(by_user.agg(categories, brands), allowMissingColumns=True)
+    return halves.groupBy("user_id").agg(*[F.max(name).alias(name) for name in halves.columns[1:]])
 
 
 def _count_ages(days: int) -> Column:

@@ -12,7 +12,7 @@ few that they have not met on each of their shelves, and no user is compared wit
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.features.store import Study
@@ -95,10 +95,23 @@ class Recommender:
         return cls(met.select(*_PAIR), shelved, materialize(interests, "interests"), shop_audience)
 
     def recommend(self, count: int) -> DataFrame:
-        """Each user's ``count`` best-scoring products among those that they have not met."""
+        """Each user's ``count`` best-scoring products among those that they have not met.
+
+        The front of a shelf holds ``count`` new products that score at least as much as its end.
+        Whatever scores less than the end of any of the user's fronts is therefore never needed.
+        """
         in_category = F.expr(f"if(shelf = '{WHOLE_SHOP}', 0, met / shelf_audience)")
         score = F.col("audience") * (in_category + SHOP_INTEREST / self.shop_audience)
-        return self._best(self._front_of(self.interests, count).withColumn("score", score), count)
+        assured = F.when(F.col("position") <= F.col("last"), score).otherwise(0)
+        interests = (
+            self.interests.withColumn("position", _end_of_front(count))
+            .join(self.shelved.select("position", "audience"), "position", "left")
+            # A user has one row per shelf at most.
+            .withColumn("assured", F.max(assured).over(Window.partitionBy("user_id")))
+            .drop("position", "audience")
+        )
+        candidates = self._front_of(interests, count).withColumn("score", score)
+        return self._best(candidates.where("score >= assured"), count)
 
     def most_popular(self, count: int) -> DataFrame:
         """The baseline: each user's ``count`` most popular products that they have not met."""
@@ -109,7 +122,7 @@ class Recommender:
         """Enough of the front of each shelf to hold ``count`` products that are new to the user."""
         positions = F.expr(f"sequence(run, least(last, run + {_RUN - 1}))")
         return (
-            interests.withColumn("last", F.expr(f"least(last, first + met + {count - 1})"))
+            interests.withColumn("last", F.least("last", _end_of_front(count)))
             .withColumn("run", F.expr(f"explode(sequence(first, last, {_RUN}))"))
             .withColumn("position", F.explode(positions))
             .join(self.shelved.drop("shelf"), "position")
@@ -121,6 +134,10 @@ class Recommender:
         return top_per_group(new, ["user_id"], [F.desc("score"), F.asc("product_id")], count)
 
 
+def _end_of_front(count: int) -> Column:
+    return F.col("first") + F.col("met") + (count - 1)
+
+
 def count_hits(later: DataFrame, offers: dict[str, DataFrame]) -> dict[str, int]:
     """For each set of offers, the users who met an offered product in the ``later`` events."""
     met_later = later.select(*_PAIR).dropna().distinct()

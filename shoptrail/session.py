@@ -14,6 +14,9 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression dominates the time to build plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterations repeat the same plans, whose code is then compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # These apply only where the cluster's own configuration is silent.
@@ -26,6 +29,9 @@ DEFAULT_SETTINGS = {
 SINGLE_MACHINE_SETTINGS = {
     # A Spark job to list a table's partitions pays off only with other machines to share it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    # Tasks start quickly and files open cheaply here, so even small tables can use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 

@@ -1,9 +1,14 @@
 """Small control files and renames, on whichever file system Spark itself uses for a path."""
 
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# On an object store a rename is a copy, and most of its time is spent waiting.
+PARALLEL_MOVES = 32
+
 
 class Files:
     """The Hadoop file system that holds ``location``."""
@@ -48,16 +53,22 @@ class Files:
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
-    def parquet_files(self, folder: str) -> list[str]:
-        """The Parquet files anywhere under ``folder``, as paths relative to it."""
-        found = []
+    def move_parquet_files(self, source: str, target: str) -> None:
+        """Move the Parquet files under one folder to the same places under another."""
+
+        def move(name: str) -> None:
+            self.move(f"{source}/{name}", f"{target}/{name}")
+
+        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+            list(pool.map(move, self._parquet_files(source)))
+
+    def _parquet_files(self, folder: str) -> Iterator[str]:
         for entry in self._system.listStatus(self._path(folder)):
             name = entry.getPath().getName()
             if name.endswith(".parquet"):
-                found.append(name)
+                yield name
             elif entry.isDirectory():
-                found += [f"{name}/{file}" for file in self.parquet_files(f"{folder}/{name}")]
-        return found
+                yield from (f"{name}/{file}" for file in self._parquet_files(f"{folder}/{name}"))
 
     def make_own_folder(self, parent: str, label: str) -> str:
         """Create a folder with a name that nothing else has. Only these can be removed."""

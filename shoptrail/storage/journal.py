@@ -109,8 +109,7 @@ class Journal:
         """Carry a staged change into the table. Every step here may be repeated."""
         table, staged = self._table, change.staged_folder
         if change.is_append:
-            for name in self._files.parquet_files(staged):
-                self._files.move(f"{staged}/{name}", f"{table.path}/{name}")
+            self._files.move_parquet_files(staged, table.path)
         else:
             table.overwrite_partitions(Table(staged, table.schema).read(self._spark))
             table.empty_partitions(self._spark, change.emptied)

@@ -12,6 +12,7 @@ from shoptrail.cli import parse_arguments
 from shoptrail.cli.commands import COMMANDS
 from tests.support import HEADER, rows, zipped
 
+# Made-up events.
 EXPORT = f"{HEADER}\n" + "".join(
     f"2019-{month}-0{1 + n % 3} 08:{n:02}:00 UTC,{kind},"
     f"{n % 7},10,garden.tools,acme,5.00,{n % 9},s{n}\n"

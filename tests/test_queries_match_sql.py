@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that SQL in DuckDB."""
 
+import re
+
 import pytest
 
 from shoptrail.analytics import queries as analytics
@@ -12,7 +14,7 @@ from shoptrail.incremental import queries as incremental
 from shoptrail.incremental import sql as incremental_sql
 from shoptrail.silver import queries as silver
 from shoptrail.silver import sql as silver_sql
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, physical_plan, run_sql
 
 SQL_OF = {
     silver.bronze_to_silver: silver_sql.TYPED_BRONZE,
@@ -85,4 +87,6 @@ def test_query_matches_sql(spark, datasets, query, data):
 def test_query_matches_sql_on_odd_rows_in_many_partitions(spark, datasets, as_if_large, query):
     expected = run_sql(SQL_OF[query], datasets["odd"])
     assert expected.num_rows > 0
-    assert_same(query(spark, datasets["odd"]), expected)
+    result = query(spark, datasets["odd"])
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_same(result, expected)

@@ -128,6 +128,7 @@ def test_a_merge_knows_events_that_are_filed_under_another_day(spark, stored):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_placeholder_times_beyond_the_calendar_stop_no_job(spark, set_conf, stored, ansi):
     set_conf("spark.sql.ansi.enabled", ansi)
+    # Made-up times whose offsets carry them into the years 0 and 10000.
     times = ["0001-01-01T00:00:00+01:00", "1970-01-01 00:00:00", "9999-12-31T23:59:59-08:00"]
     for user in ("1", "2", "2"):
         delivery = [raw_event(event_time=time, user_id=user) for time in times]

@@ -22,6 +22,7 @@ from tests.support import (
     zipped,
 )
 
+# Made-up events.
 EXPORT = f"""{HEADER}
 2019-10-05 08:00:00 UTC,view,1,10,garden.tools,acme,5.00,1,s1
 2019-10-06 08:00:00 UTC,view,1,10,garden.tools,acme,5.00,2,s2
