@@ -1 +1,8 @@
 """Readers for what arrives from outside: zip archives, staged CSV files and event tables."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Code that runs in tasks travels with them, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

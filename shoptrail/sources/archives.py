@@ -7,7 +7,6 @@ is null, the key is a location and tasks read the archive in place. Such an arch
 
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -15,9 +14,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shoptrail.session import shuffle_partitions
 from shoptrail.sources import unzip
 
-# Executors then need no copy of the library.
-cloudpickle.register_pickle_by_value(unzip)
-
 IN_MEMORY_BYTES = 128 << 20
 BLOCK_BYTES = 1 << 20
 

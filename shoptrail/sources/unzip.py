@@ -1,7 +1,7 @@
 """The task side of reading zip archives: inflating members, which Spark has no reader for.
 
 Members are streamed in blocks, so memory use does not depend on their size, and nothing is
-extracted to disk. This module is sent along with each task and imports nothing of the library.
+extracted to disk. This module is sent along with each task.
 """
 
 import codecs
@@ -13,11 +13,11 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
+
+from shoptrail.sources.store import open_in_place
 
 MEMBER_SCHEMA = pa.schema(
     [
@@ -84,19 +84,10 @@ def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, BinaryIO]
             if archive["zip_bytes"] is not None:
                 yield archive, io.BytesIO(archive["zip_bytes"])
             else:
-                with _open_in_place(archive["archive_key"]) as source:
+                with open_in_place(archive["archive_key"]) as source:
                     yield archive, source
 
 
-def _open_in_place(location: str) -> BinaryIO:
-    scheme, _, path = location.partition(":")
-    if scheme == "file":
-        return open(path, "rb")
-    scheme = "s3" if scheme == "s3a" else scheme
-    file_system, path = pyarrow.fs.FileSystem.from_uri(f"{scheme}:{quote(path, safe='/:@')}")
-    return file_system.open_input_file(path)
-
-
 def _damage(archive: dict) -> tuple[type[Exception], ...]:
     # An OSError from storage must fail the task, so that it is retried. In memory it is damage.
     return _DAMAGE if archive["zip_bytes"] is None else (*_DAMAGE, OSError)

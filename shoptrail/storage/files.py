@@ -1,6 +1,6 @@
 """Small control files and renames, on whichever file system Spark itself uses for a path."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
@@ -53,22 +53,28 @@ class Files:
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Rename many files, given as a mapping from source to target."""
+        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+            list(pool.map(self.move, targets, targets.values()))
+
     def move_parquet_files(self, source: str, target: str) -> None:
         """Move the Parquet files under one folder to the same places under another."""
+        names = [name for name, _ in self.walk(source, ".parquet")]
+        self.move_all({f"{source}/{name}": f"{target}/{name}" for name in names})
 
-        def move(name: str) -> None:
-            self.move(f"{source}/{name}", f"{target}/{name}")
-
-        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
-            list(pool.map(move, self._parquet_files(source)))
+    def walk(self, folder: str, suffix: str) -> Iterator[tuple[str, int]]:
+        """The relative path and size of each file under ``folder`` whose name has ``suffix``.
 
-    def _parquet_files(self, folder: str) -> Iterator[str]:
+        Unlike Spark's listing, this includes empty files and names that start with ``_`` or ``.``.
+        """
         for entry in self._system.listStatus(self._path(folder)):
             name = entry.getPath().getName()
-            if name.endswith(".parquet"):
-                yield name
-            elif entry.isDirectory():
-                yield from (f"{name}/{file}" for file in self._parquet_files(f"{folder}/{name}"))
+            if entry.isDirectory():
+                inside = self.walk(f"{folder}/{name}", suffix)
+                yield from ((f"{name}/{file}", size) for file, size in inside)
+            elif name.endswith(suffix):
+                yield name, entry.getLen()
 
     def make_own_folder(self, parent: str, label: str) -> str:
         """Create a folder with a name that nothing else has. Only these can be removed."""
