@@ -9,9 +9,11 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+MOST_AT_ONCE = 16
+
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run all actions to their end and return their results, or raise the first one's failure."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(MOST_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import lookup_join
-from shoptrail.storage.scratch import materialize
+from shoptrail.storage.scratch import Iteration
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,9 +18,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     downward = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    current = materialize(downward.where("node != root").distinct(), "links")
+    iteration = Iteration(links.sparkSession, "links")
+    current = iteration.advance(downward.where("node != root").distinct())
     while not _is_stars(current):
-        current = materialize(_small_star(materialize(_large_star(current), "links")), "links")
+        current = iteration.advance(_large_star(current))
+        current = iteration.advance(_small_star(current))
     return current
 
 

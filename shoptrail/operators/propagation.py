@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import Salting
-from shoptrail.storage.scratch import cached, materialize
+from shoptrail.storage.scratch import Iteration, cached, materialize
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -25,6 +25,7 @@ def propagate(links: DataFrame, values: DataFrame, node: Sequence[str], steps: i
     salting = Salting.detect(stored, node)
     placed = salting.scatter(stored).repartition(salting.fanout, *salting.join_keys)
     receiver = [F.col(f"to_{name}").alias(name) for name in node]
+    iteration = Iteration(links.sparkSession, "values")
     with cached(placed):
         placed.count()
         for step in range(1, steps + 1):
@@ -35,5 +36,5 @@ def propagate(links: DataFrame, values: DataFrame, node: Sequence[str], steps: i
                 .agg(F.sum("value").alias("value"))
             )
             if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
-                values = materialize(values, "values")
+                values = iteration.advance(values)
     return values

@@ -49,8 +49,8 @@ def build_session(
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    """Whether all of the session's tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all of the session's tasks run in its own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextlib.contextmanager

@@ -16,7 +16,7 @@ from shoptrail.storage.table import PartitionValue, Table
 
 MAX_ROWS_PER_FILE = 1_000_000
 # Days are compacted in steps of about this many files. That bounds each shuffle and the space
-# for the safety copy, and a restart does not repeat the steps that have finished.
+# for the new files, and a restart does not repeat the steps that have finished.
 FILES_PER_STEP = 20_000
 
 RowCounts = dict[PartitionValue, int]
@@ -39,8 +39,8 @@ def file_statistics(stored: DataFrame) -> DataFrame:
 def compact(spark: SparkSession, silver_path: str, max_rows: int = MAX_ROWS_PER_FILE) -> Table:
     """Bring each day to files of at most ``max_rows`` rows, and under twice as many as it needs.
 
-    Days that are in that state already are left alone. The rows are copied aside and counted
-    before any file is replaced, and counted again afterwards.
+    Days that are in that state already are left alone. The new files are written aside and
+    their rows counted before any file is replaced, and counted again afterwards.
     """
     silver = table_at("silver", silver_path)
     Journal.open(spark, silver)

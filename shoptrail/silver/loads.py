@@ -4,6 +4,7 @@ from collections.abc import Collection, Sequence
 from functools import reduce
 from itertools import groupby
 from operator import or_
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,13 +91,11 @@ def _is_timed_on(days: Collection[int | None]) -> Column:
 def backfill_days(bronze: DataFrame, silver_path: str, period: Period) -> Table:
     """Replace silver's days in ``period`` by what bronze holds for them, be it nothing.
 
-    The new rows come from bronze alone, so after a stop it is enough to run this again.
+    Bronze is scanned once, and the old days stay in place until the new ones are written.
     """
-    spark, silver = bronze.sparkSession, table_at("silver", silver_path)
-    Journal.open(spark, silver)
-    days = {str(day) for day in period.days}
+    silver, days = table_at("silver", silver_path), {str(day) for day in period.days}
     # A range would have each raw time parsed once per bound.
     rebuilt = to_silver(bronze).where(is_one_of("event_date", days))
-    silver.overwrite_partitions(rebuilt)
-    silver.empty_partitions(spark, days - partition_values(rebuilt, "event_date"))
+    journal = Journal.open(bronze.sparkSession, silver)
+    journal.replace(f"backfill-{uuid4().hex}", rebuilt, also_empty=days)
     return silver

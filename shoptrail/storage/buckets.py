@@ -14,9 +14,9 @@ def bucket_of(spark: SparkSession, table: Table, *keys: str) -> Column:
     """The bucket of ``table`` that a row with these key columns belongs in.
 
     A new table gets as many buckets as the session has shuffle partitions. The number is kept
-    with the table, since a key would not be found again under another.
+    beside the table, where it outlasts an overwrite, since a key would not be found under another.
     """
-    files, note = Files(spark, table.path), f"{table.path}/_buckets"
+    files, note = Files(spark, table.path), f"{table.path}_buckets"
     if not files.exists(note):
         files.create_text(note, str(shuffle_partitions(spark)))
     return F.pmod(F.xxhash64(*keys), F.lit(int(files.read_text(note)))).cast("int")

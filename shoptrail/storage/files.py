@@ -63,6 +63,16 @@ class Files:
         names = [name for name, _ in self.walk(source, ".parquet")]
         self.move_all({f"{source}/{name}": f"{target}/{name}" for name in names})
 
+    def matching_folders(self, pattern: str) -> list[str]:
+        """The folders that a path with or without wildcards stands for, each in full."""
+        matches = self._system.globStatus(self._path(pattern)) or []
+        return [entry.getPath().toString() for entry in matches if entry.isDirectory()]
+
+    def size(self, folder: str) -> int:
+        """The bytes in all files under a folder, 0 if there is no such folder."""
+        exists = self.exists(folder)
+        return self._system.getContentSummary(self._path(folder)).getLength() if exists else 0
+
     def walk(self, folder: str, suffix: str) -> Iterator[tuple[str, int]]:
         """The relative path and size of each file under ``folder`` whose name has ``suffix``.
 

@@ -1,9 +1,10 @@
 """Changing a Parquet table exactly once, whenever the job is stopped or repeated.
 
 Spark's own commit replaces partitions one after another, so a stop can leave a change half
-made, with the old rows gone. Each change is therefore written in full beside the table first,
-then noted as pending, carried into the table, and noted as applied under its id. Whoever opens
-the journal next finishes a pending change. A table must have one writer at a time.
+made, with the old rows gone. Each change is therefore written once, in its final layout, beside
+the table. A note then passes through three states: *emptying* the partitions that the change
+replaces, *moving* its files in, and *applied*. Whoever opens the journal next goes on from the
+noted state. A table must have one writer at a time.
 """
 
 import contextlib
@@ -12,7 +13,7 @@ import json
 import logging
 from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import partial
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -27,8 +28,7 @@ log = logging.getLogger(__name__)
 class _Change:
     change_id: str
     staged_folder: str
-    is_append: bool
-    emptied: Sequence[PartitionValue] = ()
+    replaced: Sequence[PartitionValue] = ()
 
 
 class Journal:
@@ -39,32 +39,36 @@ class Journal:
         self._table = table
         self._files = Files(spark, table.path)
         self._folder = f"{table.path}/_journal"
-        self._pending = f"{self._folder}/pending.json"
+        self._emptying = f"{self._folder}/emptying.json"
+        self._moving = f"{self._folder}/moving.json"
 
     @classmethod
     def open(cls, spark: SparkSession, table: Table) -> "Journal":
         """Open a table's journal, first finishing a change that an earlier run left half made."""
         journal = cls(spark, table)
-        pending = journal._files.read_text(journal._pending)
-        if pending:
-            change = _Change(**json.loads(pending))
+        if change := journal._pending():
             journal._finish(change)
-            log.warning(
-                "finished interrupted change %s; %s is no longer needed",
-                change.change_id,
-                change.staged_folder,
-            )
+            log.warning("finished interrupted change %s to %s", change.change_id, table.path)
         return journal
 
     def has_applied(self, change_id: str) -> bool:
         """Whether a change with this id has been carried into the table."""
         return self._files.exists(self._receipt(change_id))
 
+    def applied(self) -> list[str]:
+        """The ids of all changes that have been carried into the table, in no order."""
+        folder = f"{self._folder}/applied"
+        receipts = self._files.walk(folder, ".json") if self._files.exists(folder) else []
+        return [unquote(name.removesuffix(".json")) for name, _ in receipts]
+
+    def note(self, change_id: str) -> None:
+        """Record a change that has been made by overwriting the whole table."""
+        self._files.create_text(self._receipt(change_id), "{}")
+
     def append(self, change_id: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
-        with self._staging_folder() as folder:
-            dataclasses.replace(self._table, path=folder).append(rows)
-            self._commit(_Change(change_id, folder, is_append=True))
+        with self._staged(rows) as staged:
+            self._commit(_Change(change_id, staged.path))
 
     def replace(
         self,
@@ -79,41 +83,43 @@ class Journal:
         rows even if they get no new ones. ``check`` sees the staged rows before the table is
         touched, and calls the change off by raising.
         """
-        with self._staging_folder() as folder:
-            staged = Table(folder, self._table.schema)
-            staged.append(rows)
+        with self._staged(rows) as staged:
             if check:
                 check(staged.read(self._spark))
-            emptied = set(also_empty)
-            if emptied:
-                emptied -= partition_values(staged.read(self._spark), self._table.partition_by)
-            self._commit(_Change(change_id, folder, is_append=False, emptied=list(emptied)))
+            replaced = staged.stored_partitions(self._spark) | set(also_empty)
+            self._commit(_Change(change_id, staged.path, list(replaced)))
 
     @contextlib.contextmanager
-    def _staging_folder(self) -> Iterator[str]:
-        """A new folder, which outlives the block only if a pending change still needs it."""
+    def _staged(self, rows: DataFrame) -> Iterator[Table]:
+        """``rows`` in a new folder, which outlives the block only if a pending change needs it."""
         try:
-            yield self._files.absolute(self._files.make_own_folder(self._folder, "staged"))
+            folder = self._files.absolute(self._files.make_own_folder(self._folder, "staged"))
+            staged = dataclasses.replace(self._table, path=folder)
+            staged.append(rows)
+            yield staged
         finally:
-            if not self._files.exists(self._pending):
+            if not self._pending():
                 self._files.remove_own_folders()
 
+    def _pending(self) -> _Change | None:
+        note = self._files.read_text(self._emptying) or self._files.read_text(self._moving)
+        return _Change(**json.loads(note)) if note else None
+
     def _receipt(self, change_id: str) -> str:
         return f"{self._folder}/applied/{quote(change_id, safe='')}.json"
 
     def _commit(self, change: _Change) -> None:
-        self._files.create_text(self._pending, json.dumps(dataclasses.asdict(change)))
+        state = self._emptying if change.replaced else self._moving
+        self._files.create_text(state, json.dumps(dataclasses.asdict(change)))
         self._finish(change)
 
     def _finish(self, change: _Change) -> None:
-        """Carry a staged change into the table. Every step here may be repeated."""
-        table, staged = self._table, change.staged_folder
-        if change.is_append:
-            self._files.move_parquet_files(staged, table.path)
-        else:
-            table.overwrite_partitions(Table(staged, table.schema).read(self._spark))
-            table.empty_partitions(self._spark, change.emptied)
-        self._files.move(self._pending, self._receipt(change.change_id))
+        """Carry a staged change into the table. The work of each state may be repeated."""
+        if self._files.exists(self._emptying):
+            self._table.empty_partitions(self._spark, change.replaced)
+            self._files.move(self._emptying, self._moving)
+        self._files.move_parquet_files(change.staged_folder, self._table.path)
+        self._files.move(self._moving, self._receipt(change.change_id))
 
 
 def append_once(table: Table, change_id: str, rows: DataFrame) -> None:
@@ -128,12 +134,11 @@ def merge_once(
     change_id: str,
     changes: DataFrame,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
-    may_delete: bool = False,
 ) -> None:
     """Rewrite the partitions that ``changes`` touches as ``merge(stored rows, changes)``.
 
     Other partitions are neither read nor written. Nothing happens if a change with this id has
-    been applied before. Set ``may_delete`` if the merge can leave a partition without rows.
+    been applied before.
     """
     spark = changes.sparkSession
     journal = Journal.open(spark, table)
@@ -142,10 +147,7 @@ def merge_once(
     with cached(changes):
         touched = partition_values(changes, table.partition_by)
         merged = merge(table.read_partitions(spark, touched), changes)
-        if table.partition_folders(spark, touched):
-            journal.replace(change_id, merged, also_empty=touched if may_delete else ())
-        else:
-            journal.append(change_id, merged)
+        journal.replace(change_id, merged, also_empty=touched)
 
 
 def upsert_once(
@@ -156,8 +158,7 @@ def upsert_once(
     keep: Column | None = None,
 ) -> None:
     """Apply :func:`replace_by_key` to a table, once per change id."""
-    upsert = partial(replace_by_key, keys=keys, keep=keep)
-    merge_once(table, change_id, changes, upsert, may_delete=keep is not None)
+    merge_once(table, change_id, changes, partial(replace_by_key, keys=keys, keep=keep))
 
 
 def replace_by_key(

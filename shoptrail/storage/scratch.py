@@ -19,7 +19,7 @@ _workspaces_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without one."""
+    """The session's checkpoint folder. Only a session without executors may go without one."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
@@ -78,6 +78,23 @@ def materialized(
         files.remove_own_folders()
 
 
+class Iteration:
+    """Stores the successive states of a loop, each of which is computed from the one before."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark, self._folder = spark, scratch_path(spark, label)
+        self._latest = Files(spark, self._folder)
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, but the state before is removed, so only one takes up space."""
+        files = Files(self._spark, self._folder)
+        path = files.make_own_folder(self._folder, "state")
+        rows.write.mode("append").parquet(path)
+        self._latest.remove_own_folders()
+        self._latest = files
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
 @contextlib.contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a block. Lost partitions are computed again."""

@@ -2,11 +2,13 @@
 
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.concurrency import run_together
 from shoptrail.storage.files import Files
 
 # A day or bucket as its folder spells it. Python's dates could not hold all days that Spark's can.
@@ -63,6 +65,12 @@ class Table:
         folders = (f"{self.path}/{self.partition_by}={name}" for name in names)
         return sorted(filter(files.exists, folders))
 
+    def stored_partitions(self, spark: SparkSession) -> set[PartitionValue]:
+        """The partitions that have a folder."""
+        folders = Files(spark, self.path).matching_folders(f"{self.path}/{self.partition_by}=*")
+        names = (folder.rpartition("=")[2] for folder in folders)
+        return {None if name == NULL_PARTITION else name for name in names}
+
     def overwrite(self, rows: DataFrame) -> "Table":
         """Replace the whole table."""
         self.writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save()
@@ -78,10 +86,13 @@ class Table:
             raise ValueError(f"{self.path} is not partitioned")
         self.writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
+    def empty(self, spark: SparkSession) -> None:
+        """Overwrite the table with no rows, and so with no data file."""
+        self._write_nothing(spark, [self.path])
+
     def empty_partitions(self, spark: SparkSession, values: Iterable[PartitionValue]) -> None:
-        """Overwrite those of the partitions that exist with no rows."""
-        for folder in self.partition_folders(spark, values):
-            self._no_rows(spark).drop(self.partition_by).write.mode("overwrite").parquet(folder)
+        """Do the same to those of the partitions that exist."""
+        self._write_nothing(spark, self.partition_folders(spark, values))
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer of ``rows`` into the table's folder, with its columns, types and layout."""
@@ -111,6 +122,16 @@ class Table:
         struct = self.struct
         return reader.schema(struct).parquet(*folders).select(*struct.names)
 
+    def _write_nothing(self, spark: SparkSession, folders: list[str]) -> None:
+        # Unlike a plain write, a partitioned one leaves no file if it has no rows.
+        nothing = spark.sql("SELECT 0 AS value, 0 AS part WHERE false")
+
+        def overwrite(folder: str) -> None:
+            writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy("part").parquet(folder)
+
+        run_together(spark, [partial(overwrite, folder) for folder in folders])
+
     def _no_rows(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame([], self.schema).where(F.lit(False))
 

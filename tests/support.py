@@ -42,6 +42,8 @@ HEADER = ",".join(schemas.EVENT_COLUMNS)
 
 def dataset(scale: str) -> str:
     """The folder of one of the given datasets, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -119,7 +121,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a dataset."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in ("silver_events", "bronze_events", "staged_csv_lines"):
+        for name in ("silver_events", "bronze_events", "staged_csv_lines", "documents"):
             if Path(f"{data_dir}/{name}.parquet").exists():
                 database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return pa.table(database.sql(sql))

@@ -17,6 +17,7 @@ from shoptrail.silver.conversion import build_silver
 from shoptrail.silver.health import feed_health
 from shoptrail.silver.loads import backfill_days, merge_delivery
 from shoptrail.silver.quality import quarantine_unreadable
+from shoptrail.storage.files import Files
 from shoptrail.storage.table import Table
 from tests.support import (
     Stopped,
@@ -146,13 +147,15 @@ def test_a_merge_tells_apart_events_whose_hashes_agree(spark, stored):
     assert merge_delivery(delivery, stored.path).read(spark).count() == 2
 
 
-@pytest.mark.parametrize("step", ["overwrite_partitions", "empty_partitions"])
+@pytest.mark.parametrize(
+    "step", [(Table, "append"), (Table, "empty_partitions"), (Files, "move_parquet_files")]
+)
 def test_a_stopped_backfill_is_completed_by_the_next_run(spark, stored, step):
     stored.overwrite(silver(spark, [event(f"2019-10-0{n} 10:00:00") for n in (1, 2, 3)]))
     outside = data_files(f"{stored.path}/event_date=2019-10-03")
     raw = bronze(spark, [raw_event(brand="new"), raw_event(event_time="2019-10-03 01:00:00")])
     period = Period(day("2019-10-01"), day("2019-10-03"))
-    with stopping(Table, step), pytest.raises(Stopped):
+    with stopping(*step), pytest.raises(Stopped):
         backfill_days(raw, stored.path, period)
 
     result = backfill_days(raw, stored.path, period).read(spark)
@@ -195,7 +198,7 @@ def test_compaction_keeps_the_rows_and_bounds_the_files(spark, fragmented, max_r
 
 def test_compaction_stopped_with_a_day_half_replaced_loses_no_rows(spark, fragmented):
     before = rows(fragmented.read(spark))
-    with stopping(Table, "overwrite_partitions"), pytest.raises(Stopped):
+    with stopping(Table, "empty_partitions"), pytest.raises(Stopped):
         compact(spark, fragmented.path)
     fragmented.empty_partitions(spark, [day("2019-10-01")])
     assert rows(compact(spark, fragmented.path).read(spark)) == before

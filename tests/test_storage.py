@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.lake import Lake
-from shoptrail.storage import catalog, scratch
+from shoptrail.storage import catalog, changelog, scratch
 from shoptrail.storage.buckets import bucket_of
 from shoptrail.storage.files import Files
 from shoptrail.storage.journal import append_once, merge_once, upsert_once
+from shoptrail.storage.rewrite import finish_rewrite, has_leftovers, rewrite
 from shoptrail.storage.table import Table
 from tests.support import Stopped, assert_same, data_files, event, rows, silver, stopping
 
@@ -56,8 +57,12 @@ def test_a_merge_counts_once_and_leaves_other_partitions_alone(spark, table):
 
 @pytest.mark.parametrize(
     ("owner", "step", "calls_before"),
-    [(Files, "create_text", 0), (Table, "overwrite_partitions", 0), (Files, "move", 1)],
-    ids=["after staging", "once pending", "before the receipt"],
+    [
+        (Files, "create_text", 0),
+        (Table, "empty_partitions", 0),
+        *[(Files, "move", calls) for calls in (1, 2, 3)],
+    ],
+    ids=["after staging", "once pending", "once emptied", "before moving", "before the receipt"],
 )
 def test_a_stopped_merge_counts_once(spark, table, owner, step, calls_before):
     table.overwrite(_rows(spark, (1, "a", 1)))
@@ -69,13 +74,49 @@ def test_a_stopped_merge_counts_once(spark, table, owner, step, calls_before):
 
 def test_a_partition_lost_halfway_is_restored_before_the_next_change(spark, table):
     table.overwrite(_rows(spark, (1, "a", 1)))
-    with stopping(Table, "overwrite_partitions"), pytest.raises(Stopped):
+    with stopping(Table, "empty_partitions"), pytest.raises(Stopped):
         merge_once(table, "1", _rows(spark, (1, "a", 5)), _add_up)
     table.empty_partitions(spark, [1])
     merge_once(table, "2", _rows(spark, (1, "a", 10)), _add_up)
     assert rows(table.read(spark)) == [(1, "a", 16)]
 
 
+def test_a_merge_writes_each_row_once(spark, table, monkeypatch):
+    table.overwrite(_rows(spark, (1, "a", 1)))
+    written, writer = [], Table.writer
+    monkeypatch.setattr(Table, "writer", lambda *args: written.append(args) or writer(*args))
+    merge_once(table, "1", _rows(spark, (1, "a", 5)), _add_up)
+    assert len(written) == len(data_files(table.path)) == 1
+
+
+def test_a_changelog_folds_its_changes_and_counts_each_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "FOLD_INTERVAL", 2)
+    log = changelog.Changelog(str(tmp_path), "day int, key string, amount bigint", ["key"])
+    steps = [
+        ("1", [(1, "a", 1), (1, None, 1)], [(1, None, 1), (1, "a", 1)], 2),
+        ("2", [(2, "a", 0), (2, "b", 2)], [(1, None, 1), (2, "b", 2)], 2),
+        ("3", [(3, None, 3), (3, "b", 0)], [(3, None, 3)], 4),
+        ("1", [(1, "a", 1), (1, None, 1)], [(3, None, 3)], 4),
+    ]
+    for change_id, changes, current, stored_rows in steps:
+        log.writer(spark, is_deleted=F.col("amount") == 0)(change_id, _rows(spark, *changes))
+        assert (rows(log.read(spark)), log.table.read(spark).count()) == (current, stored_rows)
+
+
+@pytest.mark.parametrize("moves_before", range(5))
+def test_a_stopped_rewrite_loses_no_rows(spark, table, moves_before):
+    def drop_second_day():
+        finish_rewrite(spark, table)
+        rewrite(table, table.read(spark).where("day IS DISTINCT FROM 2"))
+
+    table.overwrite(_rows(spark, (1, "a", 1), (2, "b", 2), (None, "c", 3)))
+    with stopping(Files, "move", moves_before), pytest.raises(Stopped):
+        drop_second_day()
+    drop_second_day()
+    assert rows(table.read(spark)) == [(None, "c", 3), (1, "a", 1)]
+    assert not has_leftovers(spark, table)
+
+
 @pytest.mark.parametrize("moves_before", range(4))
 def test_a_stopped_append_adds_its_rows_once(spark, table, moves_before):
     added = _rows(spark, (1, "a", 1), (None, "b", 2))
@@ -139,8 +180,17 @@ def test_working_space_lies_in_the_checkpoint_folder_and_only_it_is_removed(
     assert [path.name for path in tmp_path.iterdir()] == ["of_another_job"]
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    iteration, state = scratch.Iteration(spark, "doubling"), spark.range(1, 2)
+    for _ in range(3):
+        state = iteration.advance(state.selectExpr("2 * id AS id"))
+    assert rows(state) == [(8,)]
+    assert len(list(Path(state.inputFiles()[0].removeprefix("file:")).parents[1].iterdir())) == 1
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     settings = {"spark.checkpoint.dir": "hdfs:///work/"}
