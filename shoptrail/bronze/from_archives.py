@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shoptrail.bronze import records, report
 from shoptrail.bronze.report import Report, report_location
 from shoptrail.lake import table_at
-from shoptrail.sources.archives import archive_members, archive_text
+from shoptrail.sources.archives import archive_content
+from shoptrail.sources.unzip import CSV_SUFFIX
+from shoptrail.storage.scratch import materialized
 from shoptrail.storage.table import Table
 
 
@@ -16,45 +18,48 @@ def take_inventory(archives: DataFrame) -> DataFrame:
     """List each archive's members with their size and the ingest's verdict.
 
     ``data_lines`` is the number of events that an accepted member will give. An archive with
-    any damage, even in a single member, is listed as one ``unreadable`` row.
+    any damage, even in a single member, is listed as one ``unreadable`` row. A member that is
+    merely ``encrypted``, or has an ``unsupported_compression``, does not affect the others.
     """
+    return _inventory(archive_content(archives, with_text=False))
+
+
+def ingest_archives(
+    archives: DataFrame,
+    bronze_path: str,
+    report_path: str | None = None,
+    loaded_at: datetime | None = None,
+) -> Table:
+    """Overwrite bronze with the events in ``archives``, and store their inventory as the report.
+
+    Damage may only show at an archive's last byte, so the text waits in the working space until
+    all is known. Reading it back needs no shuffle, and splits a huge member over many tasks.
+    """
+    with materialized(archive_content(archives, with_text=True), "extracts") as content:
+        inventory = Report.store(_inventory(content), report_location(bronze_path, report_path))
+        blocks = content.where(F.col("is_block") & records.is_standard_header("header"))
+        intact = blocks.join(inventory.files(report.UNREADABLE), "archive_key", "left_anti")
+        lines = F.split(F.make_valid_utf8(F.col("text").cast("string")), "\n")
+        events = records.parse_records(intact.select(F.explode(lines).alias("line")))
+        return table_at("bronze", bronze_path).overwrite(records.stamp_load_time(events, loaded_at))
+
+
+def _inventory(content: DataFrame) -> DataFrame:
     damage_first = Window.partitionBy("archive_key").orderBy(F.asc_nulls_first("member_name"))
     is_listed = F.first("member_name").over(damage_first).isNotNull() | (
         F.row_number().over(damage_first) == 1
     )
     status = (
         F.when(F.col("member_name").isNull(), report.UNREADABLE)
-        .when(F.col("header").isNull(), report.NOT_CSV)
+        .when(~F.col("member_name").endswith(CSV_SUFFIX), report.NOT_CSV)
+        .when(F.col("obstacle").isNotNull(), F.col("obstacle"))
         .when(records.is_standard_header("header"), report.ACCEPTED)
         .otherwise(report.BAD_HEADER)
     )
     return (
-        archive_members(archives)
+        content.where("NOT is_block")
         .withColumns({"status": status, "is_listed": is_listed})
         .where("is_listed")
         .withColumn("data_lines", F.when(F.col("status") == report.ACCEPTED, F.col("data_lines")))
         .select("archive_key", "member_name", "member_bytes", "status", "data_lines")
     )
-
-
-def unpack_events(intact_archives: DataFrame) -> DataFrame:
-    """The raw events in all CSV members that have the standard header."""
-    blocks = archive_text(intact_archives).where(records.is_standard_header("header"))
-    return records.parse_records(blocks.select(F.explode(F.split("text", "\n")).alias("line")))
-
-
-def ingest_archives(
-    archives: DataFrame,
-    bronze_path: str,
-    report_path: str | None = None,
-    loaded_at: datetime | None = None,
-) -> Table:
-    """Overwrite bronze with the events in ``archives``, and store their inventory as the report.
-
-    Damage may only show at an archive's last byte, so all archives are verified first and
-    unpacked afterwards. Inflating twice is cheaper than keeping extracts in between.
-    """
-    inventory = Report.store(take_inventory(archives), report_location(bronze_path, report_path))
-    intact = archives.join(inventory.files(report.UNREADABLE), "archive_key", "left_anti")
-    events = records.stamp_load_time(unpack_events(intact), loaded_at)
-    return table_at("bronze", bronze_path).overwrite(events)

@@ -1,21 +1,26 @@
-"""Loading a staging folder of CSV files, strictly or by the names in each file's header."""
+"""Loading a staging folder of CSV files, strictly or by the names in each file's header.
+
+A header that is repeated further down is data. To need no order of lines for that, all lines that
+equal a file's header are left out and counted, and all but one are then put back.
+"""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.bronze.records import parse_records, stamp_load_time
+from shoptrail.bronze.records import is_standard_header, parse_records, stamp_load_time
 from shoptrail.bronze.report import ACCEPTED, BAD_HEADER, REMAPPED, Report, report_location
 from shoptrail.functions.csv_text import header_names
 from shoptrail.lake import table_at
 from shoptrail.schemas import EVENT_COLUMNS, RAW_EVENTS
-from shoptrail.sources.staging import data_lines, file_name, header_lines, scan_staged_text
+from shoptrail.sources.staging import file_name, scan_staging_folder, staged_lines
 from shoptrail.storage.table import Table
 
 HEADER_REPORT = (
     "file_path string, file_name string, status string, header array<string>,"
-    " missing_columns array<string>, unknown_columns array<string>"
+    " missing_columns array<string>, unknown_columns array<string>, first_line string,"
+    " standard_headers bigint"
 )
 
 
@@ -23,31 +28,72 @@ def check_headers(staged: DataFrame, otherwise: str = BAD_HEADER) -> DataFrame:
     """One row per file, with the columns that its header lacks or adds.
 
     The status is ``accepted`` for the standard header, and ``otherwise`` for any other.
+    ``standard_headers`` counts the lines that are the standard header, wherever they stand.
     """
     expected = F.lit(list(EVENT_COLUMNS))
-    headers = header_lines(staged).withColumn("header", header_names(F.col("line")))
-    return headers.select(
+    files = (
+        staged_lines(staged)
+        .withColumn("is_standard", _is_standard_header())
+        .where("position IS NOT NULL OR is_standard")
+        .groupBy("file_path")
+        .agg(
+            F.min_by("line", "position").alias("first_line"),
+            F.count_if("is_standard").alias("standard_headers"),
+        )
+        .withColumn("header", header_names(F.col("first_line")))
+    )
+    return files.select(
         "file_path",
         file_name(),
         F.when(F.col("header") == expected, ACCEPTED).otherwise(otherwise).alias("status"),
         "header",
         F.array_except(expected, "header").alias("missing_columns"),
         F.array_except("header", expected).alias("unknown_columns"),
+        "first_line",
+        "standard_headers",
     )
 
 
 def accepted_events(staged: DataFrame, report: Report) -> DataFrame:
     """The raw events of the files that :func:`check_headers` has accepted."""
-    return parse_records(data_lines(staged).join(report.files(BAD_HEADER), "file_path", "anti"))
+    lines = staged_lines(staged).drop("position").where(~_is_standard_header())
+    ordinary = lines.join(report.files(BAD_HEADER), "file_path", "anti")
+    return parse_records(ordinary.union(_repeated_standard_headers(report)))
 
 
 def events_by_header(staged: DataFrame, report: Report) -> DataFrame:
     """The raw events of all files, each column taken from the first field of that name."""
+    remapped = report.files(REMAPPED)
+    lines = staged_lines(staged).join(remapped, "file_path", "left")
+    is_own_header = F.col("line") == F.col("first_line")
+    own_headers = lines.where(is_own_header).groupBy("file_path", "first_line").count()
+    data = (
+        lines.where(~F.coalesce(is_own_header, _is_standard_header()))
+        .select("file_path", "line")
+        .union(_repeated_standard_headers(report))
+        .union(_repeats(own_headers, "count"))
+    )
     found_at = F.array(*[F.array_position("header", name) - 1 for name in EVENT_COLUMNS])
-    layouts = report.files(REMAPPED).select("file_path", found_at.cast("array<int>").alias("at"))
-    lines = data_lines(staged).join(layouts, "file_path", "left").select("*", file_name())
+    layouts = remapped.select("file_path", found_at.cast("array<int>").alias("at"))
+    placed = data.join(layouts, "file_path", "left").select("*", file_name())
     positions = F.coalesce("at", F.lit(list(range(len(EVENT_COLUMNS)))))
-    return parse_records(lines, keep=("file_name",), positions=positions)
+    return parse_records(placed, keep=("file_name",), positions=positions)
+
+
+def _is_standard_header() -> Column:
+    # The first test spares ordinary lines from being split twice.
+    last_name, line = EVENT_COLUMNS[-1], F.col("line")
+    return (line.endswith(last_name) | line.endswith(f'{last_name}"')) & is_standard_header("line")
+
+
+def _repeated_standard_headers(report: Report) -> DataFrame:
+    return _repeats(report.rows.where(F.col("status") == ACCEPTED), "standard_headers")
+
+
+def _repeats(files: DataFrame, headers: str) -> DataFrame:
+    """Each file's first line, once less often than the column ``headers`` says."""
+    copies = F.array_repeat(F.lit(True), (F.col(headers) - 1).cast("int"))
+    return files.select("*", F.explode(copies)).selectExpr("file_path", "first_line AS line")
 
 
 def ingest_csv(
@@ -58,7 +104,7 @@ def ingest_csv(
     loaded_at: datetime | None = None,
 ) -> Table:
     """Overwrite bronze with the staged files that have the standard header; report on all."""
-    staged = scan_staged_text(spark.read, staging_folder)
+    staged = scan_staging_folder(spark, staging_folder)
     report = Report.store(check_headers(staged), report_location(bronze_path, report_path))
     events = stamp_load_time(accepted_events(staged, report), loaded_at)
     return table_at("bronze", bronze_path).overwrite(events)
@@ -68,7 +114,7 @@ def ingest_csv_by_header(
     spark: SparkSession, staging_folder: str, output_path: str, report_path: str | None = None
 ) -> Table:
     """Overwrite ``output_path`` with all staged files, however their columns are arranged."""
-    staged = scan_staged_text(spark.read, staging_folder)
+    staged = scan_staging_folder(spark, staging_folder)
     verdicts = check_headers(staged, otherwise=REMAPPED)
     report = Report.store(verdicts, report_location(output_path, report_path))
     output = Table(output_path, f"file_name string, {RAW_EVENTS}")

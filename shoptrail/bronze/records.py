@@ -5,13 +5,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.csv_text import field_value, header_names, split_fields
+from shoptrail.functions.csv_text import field_value, split_fields
 from shoptrail.schemas import EVENT_COLUMNS
 
 
 def is_standard_header(line: str) -> Column:
     """Whether a header line names exactly the event columns, in their usual order."""
-    return header_names(F.col(line)) == F.lit(list(EVENT_COLUMNS))
+    names = ",".join(f'(?:{name}|"{name}")' for name in EVENT_COLUMNS)
+    return F.col(line).rlike(rf"\A{names}\z")
 
 
 def parse_records(

@@ -25,7 +25,7 @@ class Report:
     """One row per input file, with its ``status``. All but accepted files are warned about."""
 
     def __init__(self, rows: DataFrame, location: str) -> None:
-        self._rows = rows
+        self.rows = rows
         self._counts = Counter(dict(rows.groupBy("status").count().collect()))
         for status, files in self._counts.items():
             if status != ACCEPTED:
@@ -42,7 +42,7 @@ class Report:
         Spark would judge them by the size of the whole report, and shuffle all that content to
         meet a handful of rows. So they are broadcast whenever their count allows it.
         """
-        rows = self._rows.where(F.col("status") == status)
+        rows = self.rows.where(F.col("status") == status)
         return F.broadcast(rows) if self._counts[status] <= BROADCAST_FILES else rows
 
 

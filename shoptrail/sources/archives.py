@@ -13,19 +13,20 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoptrail.session import shuffle_partitions
 from shoptrail.sources import unzip
+from shoptrail.sources.listing import skipped_by_spark
 
 IN_MEMORY_BYTES = 128 << 20
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 256 << 10
 
 
 def read_archive_folder(
     spark: SparkSession, folder: str, in_memory_bytes: int = IN_MEMORY_BYTES
 ) -> DataFrame:
-    """The ``*.zip`` files anywhere under ``folder``.
+    """All ``*.zip`` files anywhere under ``folder``, whatever their name and size.
 
     Archives up to ``in_memory_bytes`` are loaded whole. Larger ones, which may well exceed the
     2 GB that a column value can hold, stay where they are, and their members are shared out
-    over many tasks.
+    over many tasks. So do those that Spark's reader would skip. The results are the same.
     """
     listing = spark.read.load(
         folder, format="binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True
@@ -33,36 +34,30 @@ def read_archive_folder(
     in_place = F.lit(None).cast("binary").alias("zip_bytes")
     width = shuffle_partitions(spark)
 
-    small = listing.where(F.col("length") <= in_memory_bytes).selectExpr(
+    loaded = listing.where(F.col("length").between(1, in_memory_bytes)).selectExpr(
         "archive_key", "content AS zip_bytes", "1L AS shares", "0L AS share"
     )
-    large = (
-        listing.where(F.col("length") > in_memory_bytes)
-        .select("archive_key", in_place)
+    others = listing.where(F.col("length") > in_memory_bytes).select("archive_key")
+    if skipped := skipped_by_spark(spark, folder, ".zip"):
+        others = others.union(spark.createDataFrame(skipped).select("location"))
+    shared_out = (
+        others.select("archive_key", in_place)
         .mapInArrow(unzip.count_entries, "archive_key string, entries bigint")
         .withColumn("shares", F.greatest(F.least("entries", F.lit(width)), F.lit(1)))
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
         .repartition(width, "archive_key", "share")
         .select("archive_key", in_place, "shares", "share")
     )
-    return small.unionByName(large)
+    return loaded.unionByName(shared_out)
 
 
-def archive_members(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """One row per member, with its ``header`` line and ``data_lines`` if it is a CSV file.
-
-    A damaged archive has at least one row without a ``member_name``.
-    """
-    inspect = partial(unzip.inspect, block_bytes=block_bytes)
-    return archives.mapInArrow(inspect, from_arrow_schema(unzip.MEMBER_SCHEMA))
-
-
-def archive_text(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The CSV members of intact archives as ``header`` and ``text``, a block of whole lines.
+def archive_content(
+    archives: DataFrame, with_text: bool, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """One row per member, and if wanted the ``text`` of CSV members in blocks of whole lines.
 
-    Only inflating is bound to the task that holds a member. The blocks are then spread over
-    the cluster, so that one huge archive is decoded, parsed and written by many tasks.
+    A CSV member has its ``header`` line and ``data_lines``, or else the ``obstacle`` to decoding
+    it. A damaged archive has at least one row that is neither a block nor has a ``member_name``.
     """
-    unpack = partial(unzip.unpack, block_bytes=block_bytes)
-    blocks = archives.mapInArrow(unpack, from_arrow_schema(unzip.BLOCK_SCHEMA)).hint("rebalance")
-    return blocks.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+    read = partial(unzip.read_content, block_bytes=block_bytes, with_text=with_text)
+    return archives.mapInArrow(read, from_arrow_schema(unzip.CONTENT_SCHEMA))

@@ -1,36 +1,60 @@
 """The CSV files of a staging folder as lines.
 
 Spark's CSV reader can check a header only by failing the job, and it drops lines of blanks.
-The files are therefore read as text, which is just as splittable. As everywhere in Spark,
-names that start with ``_`` or ``.`` count as hidden.
+The files are therefore read as text, which is just as splittable.
+
+A *scan* has the columns ``file_path``, ``file_block_start`` and ``value``. Pass it on untouched:
+the first line of a file is known only by the order in which its first split is read.
 """
 
-from collections.abc import Iterator
+import codecs
+from collections.abc import Iterable, Iterator, Sequence
+from urllib.parse import quote
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from shoptrail.sources.listing import InputFile, skipped_by_spark
+from shoptrail.sources.store import open_in_place
 
-def scan_staged_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The ``*.csv`` files anywhere under ``folder``, batch or streaming.
+SPLIT_BYTES = 32 << 20
+_CHUNK_BYTES = 64 << 10
+
+
+def scan_staging_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All ``*.csv`` files anywhere under ``folder``, whatever their name and size."""
+    scanned, skipped = scan_staged_text(spark.read, folder), skipped_by_spark(spark, folder, ".csv")
+    return scanned.union(scan_in_tasks(spark, skipped)) if skipped else scanned
 
-    Pass the scan on untouched: the functions below need the lines of each split in order.
-    """
+
+def scan_staged_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The ``*.csv`` files that Spark's own reader finds under ``folder``, batch or streaming."""
     text = reader.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
     return text.select("_metadata.file_path", "_metadata.file_block_start", "value")
 
 
-def header_lines(scanned: DataFrame) -> DataFrame:
-    """The first ``line`` of each ``file_path``."""
-    return _mark_headers(scanned.where("file_block_start = 0")).where("is_header")
+def scan_in_tasks(spark: SparkSession, files: Sequence[InputFile]) -> DataFrame:
+    """The same for files that Spark's reader would skip. An empty file has one empty line."""
+    splits = [
+        (file.location, start, min(start + SPLIT_BYTES, file.size))
+        for file in files
+        for start in range(0, max(file.size, 1), SPLIT_BYTES)
+    ]
+    text = spark.createDataFrame(splits, "location string, start bigint, end bigint").mapInArrow(
+        _read_splits, "file_path string, file_block_start bigint, text binary"
+    )
+    lines = F.split(F.make_valid_utf8(F.col("text").cast("string")), "\n")
+    return text.select("file_path", "file_block_start", F.explode(lines).alias("value"))
 
 
-def data_lines(scanned: DataFrame) -> DataFrame:
-    """Every other ``line`` with its ``file_path``, even one that repeats the header."""
-    return _mark_headers(scanned).where("NOT is_header")
+def staged_lines(scanned: DataFrame) -> DataFrame:
+    """Each ``line`` with its ``file_path``, and in a file's first split with its ``position``."""
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    position = F.when(F.col("file_block_start") == 0, F.monotonically_increasing_id())
+    return scanned.select("file_path", line.alias("line"), position.alias("position"))
 
 
 def file_name(path: str = "file_path") -> Column:
@@ -39,28 +63,16 @@ def file_name(path: str = "file_path") -> Column:
     return F.url_decode(encoded).alias("file_name")
 
 
-def _mark_headers(scanned: DataFrame) -> DataFrame:
-    value = F.col("value")
-    opens_split = _differs_from_previous(F.xxhash64("file_path", "file_block_start"))
-    return scanned.select(
-        "file_path",
-        F.when(value.endswith("\r"), F.left(value, F.length(value) - 1))
-        .otherwise(value)
-        .alias("line"),
-        (opens_split & (F.col("file_block_start") == 0)).alias("is_header"),
-    )
-
-
-def _differs_from_previous(number: Column) -> Column:
-    """Like comparing with ``lag``, but in the order of the scan, so without a shuffle or sort."""
-
-    @F.arrow_udf("boolean")
-    def differs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        previous = None
-        for batch in batches:
-            numbers = batch.to_numpy()
-            yield pa.array(np.append(numbers[:1] != previous, numbers[1:] != numbers[:-1]))
-            previous = numbers[-1] if len(numbers) else previous
-
-    # Keeps the optimizer from filtering rows before the function has seen them.
-    return differs.asNondeterministic()(number)
+def _read_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each split's lines. A line belongs to the split that holds the line end before it."""
+    for location, start, end in (row.values() for batch in batches for row in batch.to_pylist()):
+        with open_in_place(location) as file:
+            file.seek(start)
+            own, rest = file.read(end - start), b""
+            if start and b"\n" not in own:
+                continue
+            while b"\n" not in rest and (chunk := file.read(_CHUNK_BYTES)):
+                rest += chunk
+        own = own.partition(b"\n")[2] if start else own.removeprefix(codecs.BOM_UTF8)
+        columns = [[quote(location, safe="/:@")], [start], [own + rest.partition(b"\n")[0]]]
+        yield pa.record_batch(columns, ["file_path", "file_block_start", "text"])

@@ -1,7 +1,6 @@
 """The task side of reading zip archives: inflating members, which Spark has no reader for.
 
-Members are streamed in blocks, so memory use does not depend on their size, and nothing is
-extracted to disk. This module is sent along with each task.
+Members are streamed in blocks, so memory use does not depend on their size.
 """
 
 import codecs
@@ -19,97 +18,143 @@ import pyarrow as pa
 
 from shoptrail.sources.store import open_in_place
 
-MEMBER_SCHEMA = pa.schema(
+# A row is a block of ``text`` under its ``header``, or else the description of a member. One that
+# has nothing but the ``archive_key`` reports damage.
+CONTENT_SCHEMA = pa.schema(
     [
         ("archive_key", pa.string()),
+        ("is_block", pa.bool_()),
         ("member_name", pa.string()),
         ("member_bytes", pa.int64()),
+        ("obstacle", pa.string()),
         ("header", pa.string()),
         ("data_lines", pa.int64()),
+        ("text", pa.binary()),
     ]
 )
-BLOCK_SCHEMA = pa.schema([("header", pa.string()), ("text", pa.binary())])
 
 CSV_SUFFIX = ".csv"
 
-# What zipfile and its codecs raise for damaged, encrypted or unsupported content.
+# Why a member of an intact archive may be impossible to decode.
+ENCRYPTED = "encrypted"
+UNSUPPORTED_COMPRESSION = "unsupported_compression"
+_ENCRYPTION_FLAG = 0x1
+
+_BATCH_BYTES = 1 << 20
+_DESCRIPTION_BYTES = 256
+
+# What zipfile and its codecs raise for damaged content.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
     struct.error,
     EOFError,
+    NotImplementedError,
+    OSError,
     OverflowError,
-    RuntimeError,
     ValueError,
 )
 
 
-def count_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The number of entries in each archive's directory, 0 if that cannot be read."""
-    for archive, source in _opened(batches):
-        entries = 0
-        with contextlib.suppress(*_damage(archive)):
-            entries = len(zipfile.ZipFile(source).infolist())
-        yield pa.record_batch({"archive_key": [archive["archive_key"]], "entries": [entries]})
+class StorageFailure(Exception):
+    """The store did not deliver. That says nothing about the archive, so the task is retried."""
 
 
-def inspect(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Read members to their end, which verifies their checksums, and describe each.
+class _Source(io.IOBase):
+    """An archive's bytes, which behave alike whether they are in memory or in a store."""
 
-    Damage gives a row that has only the ``archive_key``.
-    """
-    for archive, source in _opened(batches):
+    def __init__(self, stream: BinaryIO) -> None:
+        self._stream, self._size, self._position = stream, stream.seek(0, io.SEEK_END), 0
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + {io.SEEK_CUR: self._position, io.SEEK_END: self._size}.get(whence, 0)
+        if position < 0:
+            raise OSError("the archive points to before its own start")
+        self._position = position
+        return position
+
+    def read(self, size: int = -1) -> bytes:
+        left = self._size - self._position
+        if left <= 0:
+            return b""
         try:
-            members = [_describe(*member, block_bytes) for member in _members(archive, source)]
-        except _damage(archive):
-            members = [{}]
-        rows = [{"archive_key": archive["archive_key"], **member} for member in members]
-        yield pa.RecordBatch.from_pylist(rows, MEMBER_SCHEMA)
+            self._stream.seek(self._position)
+            content = self._stream.read(left if size < 0 else min(size, left))
+        except OSError as error:
+            raise StorageFailure(error) from error
+        self._position += len(content)
+        return content
 
 
-def unpack(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The CSV members as blocks of whole lines, each with the header line of its member."""
+def count_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of entries in each archive's directory, 0 if that cannot be read."""
     for archive, source in _opened(batches):
-        for entry, content in _members(archive, source):
-            if entry.filename.endswith(CSV_SUFFIX):
-                header = _read_header(content)
-                for block in _blocks(content, block_bytes):
-                    yield pa.record_batch([[header], [block]], BLOCK_SCHEMA)
+        entries = 0
+        with contextlib.suppress(*_DAMAGE):
+            entries = len(zipfile.ZipFile(source).infolist())
+        yield pa.record_batch({"archive_key": [archive["archive_key"]], "entries": [entries]})
 
 
-def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, BinaryIO]]:
+def read_content(
+    batches: Iterable[pa.RecordBatch], block_bytes: int, with_text: bool
+) -> Iterator[pa.RecordBatch]:
+    """Inflate each member once, to its end, which verifies its checksum."""
+    rows, size = [], 0
+    for archive, source in _opened(batches):
+        for row in _archive_rows(archive, source, block_bytes):
+            is_block = "text" in row
+            if with_text or not is_block:
+                rows.append({"archive_key": archive["archive_key"], "is_block": is_block, **row})
+                size += len(row.get("text", b"")) + _DESCRIPTION_BYTES
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, CONTENT_SCHEMA)
+                rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, CONTENT_SCHEMA)
+
+
+def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, _Source]]:
     for batch in batches:
         for archive in batch.to_pylist():
-            if archive["zip_bytes"] is not None:
-                yield archive, io.BytesIO(archive["zip_bytes"])
-            else:
-                with open_in_place(archive["archive_key"]) as source:
-                    yield archive, source
-
-
-def _damage(archive: dict) -> tuple[type[Exception], ...]:
-    # An OSError from storage must fail the task, so that it is retried. In memory it is damage.
-    return _DAMAGE if archive["zip_bytes"] is None else (*_DAMAGE, OSError)
+            content, location = archive["zip_bytes"], archive["archive_key"]
+            with open_in_place(location) if content is None else io.BytesIO(content) as stream:
+                yield archive, _Source(stream)
 
 
-def _members(archive: dict, source: BinaryIO) -> Iterator[tuple[zipfile.ZipInfo, BinaryIO]]:
-    with zipfile.ZipFile(source) as opened:
-        for entry in opened.infolist()[archive.get("share", 0) :: archive.get("shares", 1)]:
-            if not entry.is_dir():
-                with opened.open(entry) as content:
-                    yield entry, content
+def _archive_rows(archive: dict, source: _Source, block_bytes: int) -> Iterator[dict]:
+    try:
+        with zipfile.ZipFile(source) as opened:
+            for entry in opened.infolist()[archive.get("share", 0) :: archive.get("shares", 1)]:
+                if not entry.is_dir():
+                    yield from _member_rows(opened, entry, block_bytes)
+    except _DAMAGE:
+        yield {}
 
 
-def _describe(entry: zipfile.ZipInfo, content: BinaryIO, block_bytes: int) -> dict:
+def _member_rows(
+    opened: zipfile.ZipFile, entry: zipfile.ZipInfo, block_bytes: int
+) -> Iterator[dict]:
     member = {"member_name": entry.filename, "member_bytes": entry.file_size}
-    if not entry.filename.endswith(CSV_SUFFIX):
+    if entry.flag_bits & _ENCRYPTION_FLAG:
+        yield {**member, "obstacle": ENCRYPTED}
+        return
+    try:
+        content = opened.open(entry)
+    except NotImplementedError:
+        yield {**member, "obstacle": UNSUPPORTED_COMPRESSION}
+        return
+    with content:
+        if entry.filename.endswith(CSV_SUFFIX):
+            member |= {"header": _read_header(content), "data_lines": 0}
+            for block in _blocks(content, block_bytes):
+                member["data_lines"] += _count_filled_lines(block)
+                yield {"header": member["header"], "text": block}
         while content.read(block_bytes):
             pass
-        return member
-    header = _read_header(content)
-    data_lines = sum(map(_count_filled_lines, _blocks(content, block_bytes)))
-    return {**member, "header": header, "data_lines": data_lines}
+    yield member
 
 
 def _read_header(content: BinaryIO) -> str:

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import zipfile
 from collections import Counter, defaultdict
 
@@ -18,8 +19,11 @@ from shoptrail.bronze.from_csv import (
     ingest_csv_by_header,
 )
 from shoptrail.schemas import EVENT_COLUMNS
-from shoptrail.sources.archives import archive_text, read_archive_folder
+from shoptrail.sources import staging as staging_source
+from shoptrail.sources import unzip
+from shoptrail.sources.archives import archive_content, read_archive_folder
 from shoptrail.sources.staging import scan_staged_text
+from tests.plain_reading import read_by_hand, record
 from tests.support import HEADER, at, dataset, physical_plan, rows, zipped
 
 LINE = "2019-10-01 12:00:00 UTC,view,1,10,garden.tools,acme,9.99,7,s1"
@@ -27,34 +31,6 @@ REORDERED = ",".join(reversed(EVENT_COLUMNS))
 AWKWARD_LINES = [LINE, "", HEADER, "  ", "short,line", f"{LINE},surplus", ',"",,,,"a, ""b""",,,']
 
 
-def _record(line):
-    fields = [field or None for field in next(csv.reader([line]))]
-    return tuple((fields + [None] * 9)[:9])
-
-
-def _read_by_hand(archives):
-    """The inventory and the events of ``{key: bytes}``, with nothing but zipfile and csv."""
-    inventory, events = [], []
-    for key, content in archives.items():
-        try:
-            opened = zipfile.ZipFile(io.BytesIO(content))
-            members = [(e.filename, opened.read(e)) for e in opened.infolist() if not e.is_dir()]
-        except zipfile.BadZipFile:
-            inventory.append((key, None, None, "unreadable", None))
-            continue
-        for name, data in members:
-            header, *lines = data.decode("utf-8-sig", "replace").replace("\r\n", "\n").split("\n")
-            records = [_record(line) for line in lines if line]
-            if not name.endswith(".csv"):
-                inventory.append((key, name, len(data), "not_csv", None))
-            elif tuple(next(csv.reader([header]))) != EVENT_COLUMNS:
-                inventory.append((key, name, len(data), "bad_header", None))
-            else:
-                inventory.append((key, name, len(data), "accepted", len(records)))
-                events += records
-    return Counter(inventory), Counter(events)
-
-
 @pytest.fixture(scope="module")
 def awkward_archives():
     good = zipped(
@@ -72,8 +48,15 @@ def awkward_archives():
         }
     )
     two_members = {"first.csv": f"{HEADER}\n{LINE}\n", "notes.txt": "checksummed"}
+    noise = {"noise.csv": f"{HEADER}\n{random.Random(1).randbytes(3000).hex()}\n"}
+    large, bzip2 = zipped(noise), zipped(noise, zipfile.ZIP_BZIP2)
     return {
         "good 1+%.zip": good,
+        "_underscore.zip": good,
+        ".dot.zip": good,
+        "no_bytes.zip": b"",
+        "hole.zip": large[:1000] + large[2000:],
+        "bad_bzip2.zip": bzip2[:50] + bytes(20) + bzip2[70:],
         "again.zip": good,
         "cut_short.zip": good[:-30],
         "bad_checksum.zip": zipped(two_members, zipfile.ZIP_STORED).replace(b"summed", b"SUMMED"),
@@ -85,7 +68,7 @@ def awkward_archives():
 def test_archive_queries_match_a_plain_reading(spark):
     data_dir = dataset("sf0.01")
     uploaded = pq.read_table(f"{data_dir}/event_archives.parquet")
-    inventory, events = _read_by_hand(dict(rows(uploaded)))
+    inventory, events = read_by_hand(dict(rows(uploaded)))
     assert Counter(rows(queries.archive_inventory(spark, data_dir))) == inventory
 
     bronze = queries.archive_to_bronze(spark, data_dir)
@@ -99,7 +82,7 @@ def test_awkward_archives_from_a_folder(spark, tmp_path, awkward_archives, in_me
     (tmp_path / "in").mkdir()
     for name, content in awkward_archives.items():
         (tmp_path / "in" / name).write_bytes(content)
-    inventory, events = _read_by_hand(
+    inventory, events = read_by_hand(
         {f"file:{tmp_path}/in/{name}": content for name, content in awkward_archives.items()}
     )
 
@@ -117,11 +100,63 @@ def test_an_archive_without_bytes_is_unreadable(spark):
     assert rows(take_inventory(archives)) == [("a", None, None, "unreadable", None)]
 
 
+def _with_undecodable_members():
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name in ("a.csv", "locked.txt", "locked.csv", "deflate64.txt", "deflate64.csv"):
+            archive.writestr(name, f"{HEADER}\n{LINE}\n")
+            archive.getinfo(name).flag_bits |= name.startswith("locked")
+            archive.getinfo(name).compress_type = 9 * name.startswith("deflate64")
+    return content.getvalue()
+
+
+@pytest.mark.parametrize("in_memory_bytes", [1 << 20, 0], ids=["loaded whole", "read in place"])
+def test_a_member_that_cannot_be_decoded_spoils_no_other(spark, tmp_path, in_memory_bytes):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.zip").write_bytes(_with_undecodable_members())
+    archives = read_archive_folder(spark, f"{tmp_path}/in", in_memory_bytes)
+    bronze = ingest_archives(archives, f"{tmp_path}/bronze").read(spark)
+    assert rows(bronze, *EVENT_COLUMNS) == [record(LINE)]
+    assert rows(spark.read.parquet(f"{tmp_path}/bronze_report"), "member_name", "status") == [
+        ("a.csv", "accepted"),
+        ("deflate64.csv", "unsupported_compression"),
+        ("deflate64.txt", "not_csv"),
+        ("locked.csv", "encrypted"),
+        ("locked.txt", "not_csv"),
+    ]
+
+
+def test_a_failing_store_is_not_taken_for_damage(monkeypatch):
+    class Unplugged(io.BytesIO):
+        def read(self, size):
+            raise OSError("connection lost")
+
+    monkeypatch.setattr(unzip, "open_in_place", lambda _: Unplugged(zipped({"a.csv": HEADER})))
+    archives = pa.record_batch({"archive_key": ["a"], "zip_bytes": [None]})
+    with pytest.raises(unzip.StorageFailure):
+        list(unzip.read_content([archives], 100, with_text=True))
+
+
+def test_an_ingest_inflates_each_member_once(spark, tmp_path, monkeypatch):
+    inflations, read_header = spark.sparkContext.accumulator(0), unzip._read_header
+
+    def counting(content):
+        inflations.add(1)
+        return read_header(content)
+
+    monkeypatch.setattr(unzip, "_read_header", counting)
+    content = zipped({"a.csv": f"{HEADER}\n{LINE}\n", "b.csv": f"{REORDERED}\n{LINE}\n"})
+    archives = spark.createDataFrame(pa.table({"archive_key": ["a"], "zip_bytes": [content]}))
+    assert ingest_archives(archives, f"{tmp_path}/bronze").read(spark).count() == 1
+    assert inflations.value == 2
+
+
 def test_blocks_end_at_line_ends(spark):
     lines = [f"{n},\U0001f6d2é" for n in range(200)]
     content = zipped({"a.csv": "\r\n".join([HEADER, *lines])})
     archives = spark.createDataFrame(pa.table({"archive_key": ["a"], "zip_bytes": [content]}))
-    blocks = [text for (text,) in rows(archive_text(archives, block_bytes=9), "text")]
+    content = archive_content(archives, with_text=True, block_bytes=9).where("is_block")
+    blocks = [text.decode() for (text,) in rows(content, "text")]
     assert len(blocks) > 100
     assert sorted(line for text in blocks for line in text.split("\n") if line) == sorted(lines)
 
@@ -147,7 +182,7 @@ def test_csv_ingests_match_a_plain_reading(spark, tmp_path):
             fields = dict(zip(header, next(csv.reader([line]))))
             by_name[name, *[fields.get(column) or None for column in EVENT_COLUMNS]] += 1
             if tuple(header) == EVENT_COLUMNS:
-                strictly[_record(line)] += 1
+                strictly[record(line)] += 1
 
     bronze = ingest_csv(spark, staging, f"{tmp_path}/bronze").read(spark)
     assert Counter(rows(bronze.drop("ingestion_date"))) == strictly
@@ -163,8 +198,8 @@ def test_rejected_files_are_broadcast_only_while_they_are_few(
     files = {"good.csv": f"{HEADER}\n{LINE}\n", "bad.csv": f"{REORDERED}\n{LINE}\n"}
     staged = scan_staged_text(spark.read, _stage(tmp_path / "staging", files))
     events = accepted_events(staged, report.Report(check_headers(staged), "nowhere"))
-    assert join in physical_plan(events)
-    assert rows(events) == [_record(LINE)]
+    assert join in physical_plan(events) and "Python" not in physical_plan(events)
+    assert rows(events) == [record(LINE)]
 
 
 @pytest.mark.parametrize("split_bytes", ["128m", "300"], ids=["whole files", "split files"])
@@ -184,18 +219,38 @@ def test_only_the_first_line_of_a_file_is_its_header(spark, set_conf, tmp_path,
             "UPPER.CSV": f"{HEADER}\n{LINE}\n",
         },
     )
-    expected = Counter(_record(line) for line in AWKWARD_LINES * 3 + [HEADER] * 7 if line)
+    expected = Counter(record(line) for line in AWKWARD_LINES * 3 + [HEADER] * 7 if line)
     for _ in range(2):
         bronze = ingest_csv(spark, staging, f"{tmp_path}/bronze").read(spark)
         assert Counter(rows(bronze, *EVENT_COLUMNS)) == expected
     assert rows(spark.read.parquet(f"{tmp_path}/bronze_report"), "file_name", "status") == [
         ("a.csv", "accepted"),
         ("b c+d%.csv", "accepted"),
+        ("empty.csv", "bad_header"),
         ("late_header.csv", "bad_header"),
         ("reordered.csv", "bad_header"),
     ]
 
 
+@pytest.mark.parametrize("split_bytes", [1 << 20, 31], ids=["whole files", "split files"])
+def test_files_that_spark_hides_are_loaded_too(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(staging_source, "SPLIT_BYTES", split_bytes)
+    text = "\ufeff" + "\r\n".join([HEADER, *AWKWARD_LINES * 3])
+    names = ["a.csv", "_b.csv", ".c d+%.csv", "_e=1.csv", "_metadata.csv"]
+    files = dict.fromkeys(names, text) | {"_f.csv": "price\n1\nprice"}
+    staging = _stage(tmp_path / "staging", files)
+    _stage(tmp_path / "staging" / "_folder", {"g.csv": text})
+
+    bronze = ingest_csv(spark, staging, f"{tmp_path}/bronze").read(spark)
+    expected = Counter(record(line) for line in AWKWARD_LINES * 3 * 6 if line)
+    assert Counter(rows(bronze, *EVENT_COLUMNS)) == expected
+    verdicts = dict(rows(spark.read.parquet(f"{tmp_path}/bronze_report"), "file_name", "status"))
+    assert verdicts == dict.fromkeys([*names, "g.csv"], "accepted") | {"_f.csv": "bad_header"}
+
+    by_header = ingest_csv_by_header(spark, staging, f"{tmp_path}/events").read(spark)
+    assert rows(by_header.where("file_name = '_f.csv'"), "price") == [("1",), ("price",)]
+
+
 def test_fields_are_matched_by_the_first_header_of_their_name(spark, tmp_path, caplog):
     files = {"odd.csv": "channel,price,user_id,price,Brand\napp,1.00,7,2.00,acme\napp\n"}
     staging = _stage(tmp_path / "staging", files)
