@@ -1,4 +1,4 @@
-"""Narrowing a table to the rows that may occur in another, without shuffling it."""
+"""Narrowing a table to the rows that may occur in another, without shuffling its rows."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # The filter has this many 64-bit words at most, whatever the size of the tables.
 WORDS = 1 << 20
+# With up to this many hashes in each word, about one other row in a hundred gets through.
+HASHES_PER_WORD = 4
 
 # The low bits of a row's hash pick its word, and the high ones three bits in that word.
 _BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {n}) & 63))" for n in (46, 52, 58))
@@ -15,11 +17,15 @@ _BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {n}) & 63))" for n in (
 def possible_matches(rows: DataFrame, sought: DataFrame, columns: Sequence[str]) -> DataFrame:
     """All ``rows`` that equal a row of ``sought`` in ``columns``, nulls included, and some others.
 
-    This is a blocked Bloom filter. With ten million sought rows, about one other row in twenty
-    gets through. Beyond that ever more do, which costs the caller time but never loses a match.
+    This is a blocked Bloom filter. If more rows are sought than it has room for, it takes only
+    those whose hash does occur in ``rows``, which a join of nothing but the hashes finds. So it
+    fills up with the matches alone, and even that only costs time.
     """
     row_hash = F.xxhash64(*columns).alias("_hash")
+    hashes = sought.select(row_hash)
+    if sought.count() > WORDS * HASHES_PER_WORD:
+        hashes = hashes.distinct().join(rows.select(row_hash).distinct(), "_hash", "left_semi")
     word = F.pmod("_hash", F.lit(WORDS))
-    words = sought.select(row_hash).groupBy(word).agg(F.bit_or(F.expr(_BITS))).toDF("_word", "_set")
+    words = hashes.groupBy(word).agg(F.bit_or(F.expr(_BITS))).toDF("_word", "_set")
     is_marked = (word == F.col("_word")) & F.expr(f"({_BITS}) & ~_set = 0")
     return rows.select("*", row_hash).join(F.broadcast(words), is_marked, "left_semi").drop("_hash")

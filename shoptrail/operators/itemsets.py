@@ -1,23 +1,26 @@
 """Exact frequent pairs and sets of items, without pairing up all the items of a basket.
 
 Two prunings decide which items are paired at all, and neither loses a result. An item that is
-itself too rare is left out. And each item is left out of the *largest* basket that holds it
-(prefix filtering; Chaudhuri et al., "A Primitive Operator for Similarity Joins", 2006): a pair
-that is in two baskets is still found in the smaller one, and the one basket that may have been
-skipped is looked up afterwards. A basket that holds half the catalogue is thus never expanded.
+itself too rare is left out. And if t baskets are asked for, each item is left out of its t - 1
+largest (prefix filtering; Chaudhuri et al., "A Primitive Operator for Similarity Joins", 2006):
+a pair that is in t baskets is still found in the smallest of them, and the baskets that were
+skipped are looked up afterwards. A few baskets that hold half the catalogue are never expanded.
 """
 
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.skew import lookup_join
 from shoptrail.storage.scratch import materialize
 
 # Larger baskets are cut into blocks of about this many items, which different tasks pair up.
 BLOCK_ITEMS = 256
+# Pairing up a basket of at most this many items costs less than looking it up afterwards.
+SMALL_BASKET = 16
 
 
 @dataclass(frozen=True)
@@ -59,11 +62,11 @@ def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
     while not (occurrences := _keep_frequent(candidates, min_baskets)).isEmpty():
         items = F.array_append("stem", F.col("item"))
         found.append(occurrences.select(items.alias("items"), "baskets").distinct())
-        siblings = occurrences.select("basket", "stem", F.col("item").alias("other"))
-        candidates = (
-            occurrences.join(siblings, ["basket", "stem"])
-            .where("item < other")
-            .select("basket", items.alias("stem"), F.col("other").alias("item"))
+        siblings = F.count("*").over(Window.partitionBy("basket", "stem"))
+        # Stored, or the join would keep the window's partitions and a group's blocks together.
+        groups = materialize(occurrences.withColumn("size", siblings).where("size > 1"), "siblings")
+        candidates = _pair_up(groups, ["basket", "stem"]).select(
+            "basket", items.alias("stem"), F.col("other").alias("item")
         )
     return reduce(DataFrame.unionByName, found)
 
@@ -78,37 +81,50 @@ def _keep_frequent(occurrences: DataFrame, min_baskets: int) -> DataFrame:
 def _pair_occurrences(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Every ``basket`` of every pair ``item`` < ``other`` that may be frequent."""
     shared = baskets.contents.where("size > 1")
-    per_item = shared.groupBy("item").agg(
-        F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest")
-    )
-    eligible = per_item.where(F.col("baskets") >= min_baskets).drop("baskets")
+    eligible = shared.groupBy("item").count().where(F.col("count") >= min_baskets).drop("count")
     held = materialize(lookup_join(shared, eligible, ["item"]), "baskets")
-    if min_baskets < 2:
-        return _pair_up(held).select("basket", "item", "other")
-
-    paired = _pair_up(held.where("basket != largest.basket"))
-    # A basket that holds both items is no larger than the largest of either, so the smaller of
-    # those two is the only one that can have been skipped.
-    skipped = paired.select(
-        F.least("largest", "other_largest")["basket"].alias("basket"),
-        "item",
-        "other",
-        F.expr("if(largest <= other_largest, other, item) AS sought"),
-    ).distinct()
-    confirmed = skipped.join(
-        held.select("basket", F.col("item").alias("sought")), ["basket", "sought"], "left_semi"
+    large, largest_first = F.col("size") > SMALL_BASKET, [F.desc("size"), F.desc("basket")]
+    skipped = top_per_group(held.where(large), ["item"], largest_first, min_baskets - 1)
+    skipped = materialize(skipped.select("basket", "item"), "skipped")
+    if skipped.isEmpty():
+        return _pair_up(held, ["basket"])
+
+    unskipped = held.where(large).join(skipped, ["basket", "item"], "left_anti")
+    paired = materialize(_pair_up(held.where(~large).unionByName(unskipped), ["basket"]), "pairs")
+    return paired.unionByName(_in_skipped_baskets(paired, skipped, held.where(large), min_baskets))
+
+
+def _in_skipped_baskets(
+    paired: DataFrame, skipped: DataFrame, held: DataFrame, min_baskets: int
+) -> DataFrame:
+    """The occurrences that ``paired`` lacks, of the pairs that they could make frequent.
+
+    Each item skips all its baskets from some size up. So those that a pair has missed are all
+    among the skipped ones of one of its two items.
+    """
+    by_either_item = (
+        paired.groupBy("item", "other")
+        .count()
+        .selectExpr("*", "stack(2, item, other, other, item) AS (skipper, partner)")
+    )
+    skipped = skipped.withColumnRenamed("item", "skipper")
+    skips = materialize(skipped.groupBy("skipper").agg(F.count("*").alias("skips")), "skips")
+    hopeful = by_either_item.join(skips, "skipper").where(F.expr("count + skips") >= min_baskets)
+    return (
+        materialize(hopeful, "pairs")
+        .join(skipped, "skipper")
+        .join(held.withColumnRenamed("item", "partner"), ["basket", "partner"], "left_semi")
+        .select("basket", "item", "other")
+        .distinct()
     )
-    columns = ("basket", "item", "other")
-    return paired.select(*columns).union(confirmed.select(*columns))
 
 
-def _pair_up(held: DataFrame) -> DataFrame:
+def _pair_up(rows: DataFrame, group: list[str]) -> DataFrame:
+    """Each ``item`` with each greater ``other`` one of its group, whose ``size`` the rows have."""
     blocks = F.ceil(F.col("size") / BLOCK_ITEMS)
-    in_every_block = held.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    in_one_block = held.select(
-        "basket",
-        F.pmod(F.xxhash64("item"), blocks).alias("block"),
-        F.col("item").alias("other"),
-        F.col("largest").alias("other_largest"),
+    in_every_block = rows.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    in_one_block = rows.select(
+        *group, F.pmod(F.xxhash64("item"), blocks).alias("block"), F.col("item").alias("other")
     )
-    return in_every_block.join(in_one_block, ["basket", "block"]).where("item < other")
+    pairs = in_every_block.join(in_one_block, [*group, "block"]).where("item < other")
+    return pairs.select(*group, "item", "other")

@@ -69,6 +69,14 @@ def test_a_bloom_filter_loses_no_match_however_full_it_is(spark, monkeypatch, wo
     assert len(set(found)) == len(found) <= most_rows
 
 
+def test_a_bloom_filter_stays_selective_when_far_more_rows_are_sought_than_it_holds(
+    spark, monkeypatch
+):
+    monkeypatch.setattr(bloom, "WORDS", 64)
+    found = rows(bloom.possible_matches(spark.range(20_000), spark.range(19_900, 200_000), ["id"]))
+    assert found[-100:] == rows(spark.range(19_900, 20_000)) and len(found) < 200
+
+
 def test_propagation_around_a_hub_is_a_matrix_product(spark):
     pick = np.random.default_rng(5)
     weights = pick.random((30, 30)) * (pick.random((30, 30)) < 0.05)
@@ -140,6 +148,7 @@ def _baskets(spark, contents):
 @pytest.mark.parametrize("min_baskets", [1, 2, 4])
 def test_frequent_pairs_and_sets_match_brute_force(spark, monkeypatch, min_baskets):
     monkeypatch.setattr(itemsets, "BLOCK_ITEMS", 2)
+    monkeypatch.setattr(itemsets, "SMALL_BASKET", 3)
     pick = random.Random(4)
     contents = [sorted(pick.sample(range(-3, 9), pick.randint(1, 5))) for _ in range(40)]
     contents += [[-2, 1, 7, 8]] * 4
@@ -160,3 +169,17 @@ def test_a_basket_of_the_whole_catalogue_counts_without_being_paired_up(spark):
     pairs = itemsets.frequent_pairs(itemsets.Baskets.of(giant.union(small)), 2)
     by_distance = pairs.groupBy(F.col("other") - F.col("item"), "baskets").count()
     assert rows(by_distance) == [(1, 2, 100_000)]
+
+
+def test_fewer_large_baskets_than_the_threshold_give_no_pairs_of_their_own(spark, monkeypatch):
+    pair_up, candidates = itemsets._pair_up, []
+
+    def count_pairs(*arguments):
+        candidates.append(pair_up(*arguments).count())
+        return pair_up(*arguments)
+
+    monkeypatch.setattr(itemsets, "_pair_up", count_pairs)
+    contents = [range(1000)] * 3 + [[n, n + 1] for n in range(0, 1000, 2)] * 27
+    pairs = rows(itemsets.frequent_pairs(_baskets(spark, contents), 30))
+    assert pairs == [(n, n + 1, 30) for n in range(0, 1000, 2)]
+    assert candidates == [500 * 27]
