@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,10 +65,17 @@ def train(training: DataFrame, target: Target, folder: str) -> None:
         if target.is_amount:
             stages = _fit_amount(prepared, target.score)
         else:
-            stages = [_fit(prepared, "binomial", target.score)]
+            stages = [_remember_means(prepared), _fit(prepared, "binomial", target.score)]
     PipelineModel([*preparation, *stages]).write().overwrite().save(f"{folder}/model")
 
 
+def _remember_means(examples: DataFrame) -> Transformer:
+    """A stage that adds ``_means``, the inputs of the average user of the training."""
+    [means] = examples.select(Summarizer.mean(F.col("_inputs"), F.col("weight"))).first()
+    listed = ", ".join(f"{mean}D" for mean in means.toArray().tolist())
+    return SQLTransformer(statement=f"SELECT *, array({listed}) AS _means FROM __THIS__")
+
+
 def _fit(examples: DataFrame, family: str, output: str) -> GeneralizedLinearRegressionModel:
     regression = GeneralizedLinearRegression(
         family=family,
@@ -144,19 +152,20 @@ def measure(scores: DataFrame, target: Target) -> dict[str, float | None]:
 def explain(features: DataFrame, model: PipelineModel) -> DataFrame:
     """Per user and feature, how far that feature moves their probability from the average user's.
 
-    A user's ``contribution`` values and the ``baseline`` add up to exactly their log-odds.
+    The average is that of the training, so a user's explanation does not depend on who else is
+    scored. Their ``contribution`` values and the ``baseline`` add up to exactly their log-odds.
     ``place`` ranks a user's features by the size of their effect.
     """
     regression = model.stages[-1]
     if not isinstance(regression, GeneralizedLinearRegressionModel):
         raise ValueError("only probabilities can be explained, not amounts")
-    means = features.selectExpr(*[f"coalesce(avg({x}), 0)" for x in MODEL_INPUTS.values()]).first()
     weights = regression.coefficients.toArray().tolist()
+    means = [F.col("_means")[index] for index in range(len(weights))]
     baseline = regression.intercept + sum(weight * mean for weight, mean in zip(weights, means))
 
     effects = []
-    for (name, model_input), weight, mean in zip(MODEL_INPUTS.items(), weights, means):
-        contribution = (F.expr(model_input) - mean) * weight
+    for name, weight, mean in zip(MODEL_INPUTS, weights, means):
+        contribution = (F.col(f"_{name}") - mean) * weight
         effects.append(
             F.struct(
                 (-F.abs(contribution)).alias("order"),
@@ -167,15 +176,15 @@ def explain(features: DataFrame, model: PipelineModel) -> DataFrame:
         )
     ranked = F.posexplode(F.sort_array(F.array(*effects))).alias("index", "effect")
     return (
-        score(features, model)
-        .select("user_id", regression.getPredictionCol(), ranked)
+        model.transform(features)
+        .select("user_id", regression.getPredictionCol(), baseline.alias("baseline"), ranked)
         .select(
             "user_id",
             (F.col("index") + 1).alias("place"),
             "effect.feature",
             "effect.feature_value",
             "effect.contribution",
-            F.lit(baseline).alias("baseline"),
+            "baseline",
             regression.getPredictionCol(),
         )
     )

@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.features import store
+from shoptrail.features.labels import with_churn_label, with_purchase_label
 from shoptrail.features.queries import scoring_features_latest
 from shoptrail.models import prediction, recommendations, segments
 from shoptrail.sources.dataset import as_named_table, silver_events
@@ -40,12 +41,11 @@ def churn_score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn and purchase probabilities of the users of the latest 31 days, for campaigns."""
     users = scoring_features_latest(spark, data_dir).dropna(subset="user_id")
-    training = {
-        prediction.CHURN: store.build_churn_features,
-        prediction.PURCHASE: store.build_propensity_features,
-    }
-    for target, build in training.items():
-        model = _stored_model(_feature_table(spark, data_dir, build), target)
+    events, study = silver_events(spark, data_dir), store.Study()
+    described = materialize(study.describe_users(events).dropna(subset="user_id"), "features")
+    training = {prediction.CHURN: with_churn_label, prediction.PURCHASE: with_purchase_label}
+    for target, with_label in training.items():
+        model = _stored_model(with_label(described, events, study.labels), target)
         users = prediction.score(users, model)
     return users.select("ref_date", "user_id", *[target.score for target in training])
 

@@ -114,6 +114,17 @@ def test_explanations_add_up_to_the_score(spark, datasets):
         assert 1 / (1 + np.exp(-log_odds)) == pytest.approx(scores[user])
 
 
+def test_an_explanation_is_the_same_alone_as_among_all_users(spark, datasets, tmp_path):
+    silver_path = f"{datasets['given']}/silver_events.parquet"
+    users = store.build_churn_features(spark, silver_path, f"{tmp_path}/users").read(spark).dropna()
+    prediction.train(users, prediction.CHURN, str(tmp_path))
+    model = prediction.load_model(str(tmp_path))
+    is_chosen = F.col("user_id") == users.first().user_id
+    alone = prediction.explain(users.where(is_chosen), model)
+    assert rows(alone) == rows(prediction.explain(users, model).where(is_chosen))
+    assert any(contribution for (contribution,) in rows(alone, "contribution"))
+
+
 @pytest.mark.parametrize("target", [prediction.CHURN, prediction.SPEND], ids=["churn", "spend"])
 @pytest.mark.parametrize("users", [0, 1, 30])
 def test_users_who_are_all_alike_still_get_scores(spark, tmp_path, target, users):
