@@ -1,7 +1,6 @@
 """The lake's jobs as Structured Streaming queries over folders in which files keep arriving.
 
 Each job resumes from its checkpoint without losing or doubling rows. Events arrive weeks late
-and must still count, so no watermark may drop them. State that grows with the events is
-therefore kept in tables partitioned by day, of which a batch reads only the days it touches.
-Spark's state store holds only what has one entry per row of the result.
+and must still count, so no watermark may drop them, and state never expires. It is kept by key on
+the executors' disks, backed by the checkpoint, and a batch looks up only the keys that it holds.
 """

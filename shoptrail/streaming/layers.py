@@ -4,7 +4,9 @@ They append through the table's journal rather than Spark's file sink, whose pri
 would bar the table from being compacted, backfilled or published afterwards.
 """
 
+import json
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,17 +18,23 @@ from shoptrail.bronze.report import Report, report_location
 from shoptrail.lake import table_at
 from shoptrail.silver.conversion import to_silver
 from shoptrail.silver.loads import unseen_events
-from shoptrail.sources.staging import scan_staged_text
+from shoptrail.sources.listing import InputFile, skipped_by_spark
+from shoptrail.sources.staging import scan_in_tasks, scan_staged_text
+from shoptrail.storage.files import Files
 from shoptrail.storage.journal import append_once
 from shoptrail.storage.scratch import cached
 from shoptrail.storage.table import Table, partition_values
-from shoptrail.streaming.run import Stream
+from shoptrail.streaming.run import BatchHandler, Stream
 
 
 def stream_csv_to_bronze(
     spark: SparkSession, stream: Stream, bronze_path: str, report_path: str | None = None
 ) -> StreamingQuery:
-    """Append each new CSV file with the standard header to bronze, and report on every file."""
+    """Append each new CSV file with the standard header to bronze, and report on every file.
+
+    Spark's source does not see empty files or hidden names. Those are taken when the stream
+    starts, and with each batch.
+    """
     bronze = table_at("bronze", bronze_path)
     reports = Table(report_location(bronze_path, report_path), from_csv.HEADER_REPORT)
 
@@ -36,7 +44,46 @@ def stream_csv_to_bronze(
             events = from_csv.accepted_events(staged, Report(verdicts, reports.path))
             append_once(bronze, change_id, stamp_load_time(events))
 
-    return stream.for_each_batch(scan_staged_text(stream.reader(spark), stream.source), load)
+    def load_batch(change_id: str, staged: DataFrame) -> None:
+        load(change_id, staged)
+        skipped.catch_up()
+
+    skipped = _SkippedFiles(spark, stream, load)
+    skipped.resume()
+    return stream.for_each_batch(scan_staged_text(stream.reader(spark), stream.source), load_batch)
+
+
+class _SkippedFiles:
+    """Loads the CSV files that Spark's source skips, each once, in batches of their own.
+
+    As with Spark's, a batch is noted in the checkpoint before it is loaded.
+    """
+
+    def __init__(self, spark: SparkSession, stream: Stream, load: BatchHandler) -> None:
+        self._spark, self._source, self._load = spark, stream.source, load
+        self._files, self._notes = Files(spark, stream.checkpoint), f"{stream.checkpoint}/skipped"
+        self._batches: list[dict] = []
+
+    def resume(self) -> None:
+        while note := self._files.read_text(f"{self._notes}/{len(self._batches)}"):
+            self._batches.append(json.loads(note))
+        if self._batches:
+            self._load_latest()
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        taken = {location for batch in self._batches for location, _ in batch["files"]}
+        found = skipped_by_spark(self._spark, self._source, ".csv")
+        if new := [file for file in found if file.location not in taken]:
+            batch = {"change_id": f"skipped-{uuid4().hex}", "files": new}
+            self._files.create_text(f"{self._notes}/{len(self._batches)}", json.dumps(batch))
+            self._batches.append(batch)
+            self._load_latest()
+
+    def _load_latest(self) -> None:
+        batch = self._batches[-1]
+        files = [InputFile(*file) for file in batch["files"]]
+        self._load(batch["change_id"], scan_in_tasks(self._spark, files))
 
 
 def stream_bronze_to_silver(spark: SparkSession, stream: Stream, path: str) -> StreamingQuery:

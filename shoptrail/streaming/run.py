@@ -8,11 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from shoptrail.lake import table_at
+from shoptrail.session import default_settings
 from shoptrail.storage.files import Files
 from shoptrail.storage.scratch import materialized
 
 BatchHandler = Callable[[str, DataFrame], None]
 
+# State grows with the events, so it must be able to outgrow the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -60,7 +69,8 @@ class Stream:
             with materialized(changed, "batch", aggregate.sparkSession) as copy:
                 apply(change_id, copy)
 
-        return self._start(aggregate, apply_to_copy, "update")
+        with default_settings(aggregate.sparkSession, STATE_ON_DISK):
+            return self._start(aggregate, apply_to_copy, "update")
 
     def _start(self, rows: DataFrame, apply: BatchHandler, mode: str) -> StreamingQuery:
         def on_batch(batch: DataFrame, number: int) -> None:
@@ -76,3 +86,26 @@ class Stream:
             .foreachBatch(on_batch)
             .start()
         )
+
+
+class QueryGroup:
+    """The running queries of one job, which are handled like a single one."""
+
+    def __init__(self, *queries: StreamingQuery) -> None:
+        self._queries = queries
+
+    def processAllAvailable(self) -> None:
+        for query in self._queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        for query in self._queries:
+            query.stop()
+
+    def awaitTermination(self) -> None:
+        """Wait until all have ended. If one fails, the others are stopped."""
+        try:
+            while not all([query.awaitTermination(1) for query in self._queries]):
+                pass
+        finally:
+            self.stop()

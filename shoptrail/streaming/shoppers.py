@@ -1,69 +1,47 @@
-"""Streams that keep a row per user, or per user and product, current."""
+"""Streams that keep a row per user, or per user and product, current.
 
-from functools import partial
+A batch appends only the rows that it has changed. Read the tables with the functions here.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail import schemas
 from shoptrail.functions.measures import CART, PURCHASE, REMOVE_FROM_CART, is_event
 from shoptrail.gold import facts
 from shoptrail.incremental.users import day_figures, mergeable_user_totals
-from shoptrail.operators.calendar import fetch_latest_day
-from shoptrail.session import default_settings
-from shoptrail.storage.buckets import BUCKET, bucket_of
-from shoptrail.storage.journal import Journal, replace_by_key, upsert_once
-from shoptrail.storage.table import Table, is_one_of, partition_values
+from shoptrail.operators.calendar import latest_day
+from shoptrail.storage.changelog import Changelog
 from shoptrail.streaming.run import Stream
 
-# These streams' state grows with the users, so it must be able to outgrow the executors' heaps.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
+def user_log(path: str) -> Changelog:
+    """Each user's totals. Recency is not stored, since each new day would change it for all."""
+    totals = ", ".join(f"{name} bigint" for name in (*facts.USER_TOTALS, "active_days"))
+    return Changelog(path, f"user_id bigint, {totals}, last_event_date date", ["user_id"])
 
-def live_user_table(path: str) -> Table:
-    """The user fact in hash buckets."""
-    return Table(path, f"{schemas.FACT_USER}, {BUCKET} int", BUCKET)
 
-
-def open_carts_table(path: str) -> Table:
-    """The open carts in hash buckets."""
+def cart_log(path: str) -> Changelog:
     columns = "user_id bigint, product_id bigint, carted_at timestamp, price decimal(10,2)"
-    return Table(path, f"{columns}, {BUCKET} int", BUCKET)
+    return Changelog(path, columns, ["user_id", "product_id"])
 
 
-def stream_fact_user(spark: SparkSession, stream: Stream, path: str) -> StreamingQuery:
-    """Keep each user's lifetime activity, spend and recency current.
+def read_fact_user(spark: SparkSession, path: str) -> DataFrame:
+    """The user fact as :func:`stream_fact_user` has left it."""
+    log = user_log(path)
+    as_of = latest_day(log.table.read_or_empty(spark), "last_event_date")
+    return facts.fact_user_from(log.read(spark), as_of)
 
-    A batch rewrites the buckets of the users it has changed. Only a batch that brings a new
-    latest day rewrites them all, since everyone's recency then grows.
-    """
-    table = live_user_table(path)
-
-    def upsert(change_id: str, changed: DataFrame) -> None:
-        session = changed.sparkSession
-        journal = Journal.open(session, table)
-        if journal.has_applied(change_id):
-            return
-        stored = table.read_or_empty(session)
-        before, arrived = (fetch_latest_day(rows, "last_event_date") for rows in (stored, changed))
-        latest = max({before, arrived} - {None}, default=None)
-        if latest == before:
-            stored = stored.where(is_one_of(BUCKET, partition_values(changed, BUCKET)))
-        recency = F.datediff(F.date_from_unix_date(F.lit(latest)), "last_event_date")
-        merged = replace_by_key(stored, changed, ["user_id"])
-        journal.replace(change_id, merged.withColumn("recency_days", recency))
 
+def read_open_carts(spark: SparkSession, path: str) -> DataFrame:
+    """The open carts as :func:`stream_open_carts` has left them."""
+    return cart_log(path).read(spark)
+
+
+def stream_fact_user(spark: SparkSession, stream: Stream, path: str) -> StreamingQuery:
+    """Keep each user's lifetime activity, spend and recency current."""
     users = mergeable_user_totals(stream.read(spark, "silver")).withColumns(day_figures())
-    rows = facts.fact_user_from(users, as_of=F.col("last_event_date"))
-    rows = rows.withColumn(BUCKET, bucket_of(spark, table, "user_id"))
-    with default_settings(spark, STATE_ON_DISK):
-        return stream.for_each_update(rows, upsert)
+    return stream.for_each_update(users, user_log(path).writer(spark, is_deleted=F.lit(False)))
 
 
 def stream_open_carts(spark: SparkSession, stream: Stream, path: str) -> StreamingQuery:
@@ -72,19 +50,18 @@ def stream_open_carts(spark: SparkSession, stream: Stream, path: str) -> Streami
     The state holds the latest cart and the latest closing of each user and product, so events
     may arrive in any order. A cart and a closing of the same time leave the cart closed.
     """
-    table, pair = open_carts_table(path), ["user_id", "product_id"]
+    log = cart_log(path)
     cart = F.struct(F.col("event_time").alias("carted_at"), "price")
     latest = (
         stream.read(spark, "silver")
         .where(is_event(CART, PURCHASE, REMOVE_FROM_CART))
-        .dropna(subset=[*pair, "event_time"])
-        .groupBy(*pair)
+        .dropna(subset=[*log.keys, "event_time"])
+        .groupBy(*log.keys)
         .agg(
             F.max(F.when(is_event(CART), cart)).alias("cart"),
             F.max(F.when(~is_event(CART), F.col("event_time"))).alias("closed_at"),
         )
-        .select(*pair, "cart.*", "closed_at", bucket_of(spark, table, *pair).alias(BUCKET))
+        .select(*log.keys, "cart.*", "closed_at")
     )
-    is_open = F.expr("carted_at > closed_at OR (carted_at IS NOT NULL AND closed_at IS NULL)")
-    with default_settings(spark, STATE_ON_DISK):
-        return stream.for_each_update(latest, partial(upsert_once, table, keys=pair, keep=is_open))
+    is_closed = F.expr("carted_at IS NULL OR (carted_at <= closed_at) IS TRUE")
+    return stream.for_each_update(latest, log.writer(spark, is_deleted=is_closed))

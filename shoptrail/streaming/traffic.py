@@ -1,5 +1,6 @@
 """Streams that keep figures by day and hour current."""
 
+import dataclasses
 from datetime import timedelta
 from functools import partial
 
@@ -9,21 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail import schemas
 from shoptrail.functions import dates
-from shoptrail.functions.measures import VIEW, is_event, sums, totals
+from shoptrail.functions.measures import VIEW, is_event, totals
 from shoptrail.gold import facts
 from shoptrail.lake import table_at
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.storage.journal import append_once, upsert_once
-from shoptrail.storage.scratch import cached
-from shoptrail.storage.table import Table, partition_values
-from shoptrail.streaming.run import Stream
+from shoptrail.storage.journal import append_once, merge_once, replace_by_key, upsert_once
+from shoptrail.storage.table import Table
+from shoptrail.streaming.run import QueryGroup, Stream
 
 ALLOWED_LATENESS = timedelta(hours=72)
 
-_SESSION_TOTALS = "event_date date, user_id bigint, user_session string, " + ", ".join(
-    f"{name} bigint" for name in facts.KPI_TOTALS
-)
-_VIEW_COUNTS = "event_date date, hour_start timestamp, product_id bigint, views bigint"
+# Each exact count of the daily KPIs, with the column whose values it counts.
+_AUDIENCE = {"unique_users": "user_id", "total_sessions": "user_session"}
 _TRENDING = "hour_start timestamp, place int, product_id bigint, views bigint, event_date date"
 
 
@@ -45,18 +43,36 @@ def stream_hourly_traffic(spark: SparkSession, stream: Stream, path: str) -> Str
 
 
 def stream_daily_kpi(spark: SparkSession, stream: Stream, path: str) -> StreamingQuery:
-    """Keep the daily KPIs current, with exact counts of users and sessions."""
-    kpi = live_kpi_table(path)
-    ledger = Table(f"{path}/_state/sessions", _SESSION_TOTALS, "event_date")
+    """Keep the daily KPIs current, with exact counts of users and sessions.
 
-    def update(change_id: str, batch: DataFrame) -> None:
-        by_session = batch.groupBy("event_date", "user_id", "user_session")
-        so_far = _accumulate(ledger, change_id, by_session.agg(*totals(*facts.KPI_TOTALS)))
-        figures = [*sums(*facts.KPI_TOTALS), *facts.audience_counts()]
-        kpi.overwrite_partitions(facts.daily_kpi_from(so_far.groupBy("event_date").agg(*figures)))
+    The state has an entry for each day, and for each of its users and sessions, with the times
+    of the first and the last batch that held it. Where those agree, the batch has just brought
+    a new user or session, and the day's stored count goes up by one.
+    """
+    levels = [["event_date"], *(["event_date", column] for column in _AUDIENCE.values())]
+    entries = (
+        stream.read(spark, "silver")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupingSets(levels, "event_date", *_AUDIENCE.values())
+        .agg(
+            *totals(*facts.KPI_TOTALS),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            F.expr("grouping(user_id) = 1 AND grouping(user_session) = 1").alias("is_day"),
+        )
+    )
+
+    def add_audience(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        known = stored.select(F.col("date_key").alias("day"), F.struct(*_AUDIENCE).alias("known"))
+        matched = arrived.join(known, F.expr("date_key <=> day"), "left")
+        return matched.withColumns({n: F.expr(f"{n} + coalesce(known.{n}, 0)") for n in _AUDIENCE})
+
+    def update(change_id: str, changed: DataFrame) -> None:
+        so_far = [f"max({name}) FILTER (WHERE is_day) AS {name}" for name in facts.KPI_TOTALS]
+        new = [f"count({c}) FILTER (WHERE is_new) AS {name}" for name, c in _AUDIENCE.items()]
+        by_day = changed.groupBy("event_date").agg(*map(F.expr, so_far + new))
+        merge_once(live_kpi_table(path), change_id, facts.daily_kpi_from(by_day), add_audience)
 
-    needed = ("event_date", "event_type", "price", "user_id", "user_session")
-    return stream.for_each_batch(stream.read(spark, "silver").select(*needed), update)
+    return stream.for_each_update(entries, update)
 
 
 def stream_trending_products(
@@ -66,38 +82,34 @@ def stream_trending_products(
     too_late_path: str | None = None,
     allowed_lateness: timedelta = ALLOWED_LATENESS,
     count: int = 5,
-) -> StreamingQuery:
+) -> QueryGroup:
     """Keep each hour's ``count`` most viewed products current.
 
+    Views only grow, so an hour's new leaders are among its old ones and the products that the
+    batch has changed. No others are ranked again, so ``count`` must not be raised later.
+
     Views loaded more than ``allowed_lateness`` after they happened go to ``too_late_path``, by
     default a folder beside the table. Each view is judged by its own two times rather than by a
     watermark, so the result does not depend on how the views were batched.
     """
-    trending = trending_table(path)
-    ledger = Table(f"{path}/_state/views", _VIEW_COUNTS, "event_date")
-    set_aside = Table(too_late_path or f"{path.rstrip('/')}_too_late", schemas.SILVER)
+    views = stream.read(spark, "silver").where(is_event(VIEW))
+    views = views.dropna(subset=["product_id", "event_time"])
     too_late = dates.micros_between("event_time", "ingestion_date") > dates.micros(allowed_lateness)
-
-    def update(change_id: str, batch: DataFrame) -> None:
-        append_once(set_aside, change_id, batch.where(too_late))
-        counted = (
-            batch.where(~too_late)
-            .groupBy(dates.hour_start("event_time").alias("hour_start"), "product_id")
-            .agg(F.count("*").alias("views"))
-            .withColumn("event_date", dates.utc_day("hour_start"))
-        )
-        so_far = _accumulate(ledger, change_id, counted)
-        by_hour = so_far.groupBy("event_date", "hour_start", "product_id").agg(*sums("views"))
+    counted = (
+        views.where(~too_late)
+        .groupBy(dates.hour_start("event_time").alias("hour_start"), "product_id")
+        .agg(F.count("*").alias("views"))
+        .withColumn("event_date", dates.utc_day("hour_start"))
+    )
+
+    def rank(leaders: DataFrame, changed: DataFrame) -> DataFrame:
+        contenders = replace_by_key(leaders.drop("place"), changed, ["hour_start", "product_id"])
         order = [F.desc("views"), F.asc("product_id")]
-        trending.overwrite_partitions(top_per_group(by_hour, ["hour_start"], order, count))
-
-    views = stream.read(spark, "silver").where(is_event(VIEW))
-    return stream.for_each_batch(views.dropna(subset=["product_id", "event_time"]), update)
-
+        return top_per_group(contenders, ["hour_start"], order, count)
 
-def _accumulate(ledger: Table, change_id: str, partial_totals: DataFrame) -> DataFrame:
-    """Add a batch's totals to a ledger, and return all totals so far of the days it touches."""
-    with cached(partial_totals):
-        days = partition_values(partial_totals, ledger.partition_by)
-        append_once(ledger, change_id, partial_totals)
-    return ledger.read_partitions(partial_totals.sparkSession, days)
+    set_aside = Table(too_late_path or f"{path.rstrip('/')}_too_late", schemas.SILVER)
+    side_stream = dataclasses.replace(stream, checkpoint=f"{stream.checkpoint}/too_late")
+    return QueryGroup(
+        stream.for_each_update(counted, partial(merge_once, trending_table(path), merge=rank)),
+        side_stream.for_each_batch(views.where(too_late), partial(append_once, set_aside)),
+    )

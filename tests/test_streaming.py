@@ -14,9 +14,9 @@ from shoptrail.gold import facts
 from shoptrail.lake import table_at
 from shoptrail.silver.compaction import compact
 from shoptrail.silver.conversion import to_silver
-from shoptrail.storage.buckets import BUCKET
+from shoptrail.storage.table import Table
 from shoptrail.streaming import layers, shoppers, traffic
-from shoptrail.streaming.run import Stream
+from shoptrail.streaming.run import STATE_ON_DISK, Stream
 from tests import odd_rows
 from tests.support import (
     BRONZE_SCHEMA,
@@ -30,6 +30,7 @@ from tests.support import (
     event,
     rows,
     silver,
+    stopping,
 )
 
 EVENTS = odd_rows.silver_rows(600)
@@ -97,6 +98,25 @@ def test_csv_files_are_appended_once_each(spark, tmp_path):
     ]
 
 
+def test_files_that_spark_skips_are_appended_once_each(spark, tmp_path):
+    feed = Feed(spark, tmp_path, layers.stream_csv_to_bronze)
+    (feed.source / "_a.csv").write_text(f"{HEADER}\nfirst\n")
+    with stopping(layers, "append_once", calls_before=1), pytest.raises(Stopped):
+        feed.run()
+    (feed.source / ".b.csv").write_text(f"{HEADER}\nsecond\n")
+    (feed.source / "c.csv").touch()
+    for _ in range(2):
+        feed.run()
+
+    landed = table_at("bronze", feed.output).read(spark)
+    assert rows(landed, "event_time") == [("first",), ("second",)]
+    assert rows(spark.read.parquet(f"{feed.output}_report"), "file_name", "status") == [
+        (".b.csv", "accepted"),
+        ("_a.csv", "accepted"),
+        ("c.csv", "bad_header"),
+    ]
+
+
 def test_streamed_silver_is_whole_and_can_be_compacted(spark, tmp_path):
     raw = odd_rows.bronze_rows()
     output = Feed(spark, tmp_path, layers.stream_bronze_to_silver).play(raw, BRONZE_SCHEMA)
@@ -138,8 +158,7 @@ def test_a_running_stream_follows_a_partitioned_silver_table_from_its_birth(spar
 
 def test_fact_user(spark, tmp_path):
     output = Feed(spark, tmp_path, shoppers.stream_fact_user).play(EVENTS)
-    stored = shoppers.live_user_table(output).read(spark).drop(BUCKET)
-    assert_same(stored, facts.fact_user(silver(spark, EVENTS)))
+    assert_same(shoppers.read_fact_user(spark, output), facts.fact_user(silver(spark, EVENTS)))
 
 
 def test_user_state_is_kept_on_disk_and_the_session_left_as_it_was(spark, tmp_path):
@@ -147,21 +166,51 @@ def test_user_state_is_kept_on_disk_and_the_session_left_as_it_was(spark, tmp_pa
     feed.deliver([event()])
     feed.run()
     assert list((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
-    assert all(spark.conf.get(key, None) is None for key in shoppers.STATE_ON_DISK)
+    assert all(spark.conf.get(key, None) is None for key in STATE_ON_DISK)
 
 
-def test_only_a_new_latest_day_rewrites_all_users(spark, tmp_path):
-    feed = Feed(spark, tmp_path, shoppers.stream_fact_user)
-    feed.deliver([event("2019-10-02 10:00:00", user_id=n) for n in range(40)])
+def _rows_in(files):
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+@pytest.mark.parametrize(
+    ("job", "kind", "rows_written"),
+    [
+        (shoppers.stream_fact_user, "view", 300),
+        (shoppers.stream_open_carts, "cart", 300),
+        (traffic.stream_daily_kpi, "view", 1),
+        (traffic.stream_trending_products, "view", 5),
+    ],
+)
+def test_a_batch_costs_what_it_holds_however_much_is_stored(
+    spark, tmp_path, monkeypatch, job, kind, rows_written
+):
+    def shoppers_at(time, count):
+        ids = range(count)
+        return [event(time, kind, user_id=n, product_id=n, user_session=str(n)) for n in ids]
+
+    feed, scanned, scan = Feed(spark, tmp_path, job), [], Table._scan
+    feed.deliver([*shoppers_at("2019-10-01 10:00:00", 5000), event("2019-10-09 10:00:00")])
     feed.run()
+
+    def count_and_scan(table, reader, *folders):
+        scanned.extend(_rows_in(data_files(folder)) for folder in folders)
+        return scan(table, reader, *folders)
+
+    monkeypatch.setattr(Table, "_scan", count_and_scan)
     before = data_files(feed.output)
-    feed.deliver([event("2019-10-01 10:00:00", user_id=1)])
+    feed.deliver(shoppers_at("2019-10-01 10:30:00", 300))
     feed.run()
-    assert len(before - data_files(feed.output)) == 1
+    assert _rows_in(data_files(feed.output) - before) == rows_written
+    assert sum(scanned) <= 5
+
 
+def test_recency_grows_for_users_that_a_batch_does_not_hold(spark, tmp_path):
+    feed = Feed(spark, tmp_path, shoppers.stream_fact_user)
+    feed.deliver([event("2019-10-02 10:00:00", user_id=n) for n in range(40)])
     feed.deliver([event("2019-10-05 10:00:00", user_id=1)])
     feed.run()
-    recency = rows(shoppers.live_user_table(feed.output).read(spark), "recency_days")
+    recency = rows(shoppers.read_fact_user(spark, feed.output), "recency_days")
     assert Counter(recency) == {(0,): 1, (3,): 39}
 
 
@@ -180,9 +229,7 @@ def test_open_carts(spark, tmp_path):
             expected.add((*pair, latest, max((p for p in prices if p is not None), default=None)))
 
     output = Feed(spark, tmp_path, shoppers.stream_open_carts).play(EVENTS)
-    assert Counter(rows(shoppers.open_carts_table(output).read(spark).drop(BUCKET))) == Counter(
-        expected
-    )
+    assert Counter(rows(shoppers.read_open_carts(spark, output))) == Counter(expected)
 
 
 def test_a_purchase_of_the_same_time_closes_the_last_open_cart(spark, tmp_path):
@@ -190,7 +237,7 @@ def test_a_purchase_of_the_same_time_closes_the_last_open_cart(spark, tmp_path):
     for kind, still_open in (("cart", 1), ("purchase", 0), ("cart", 0)):
         feed.deliver([event(kind=kind)])
         feed.run()
-        assert shoppers.open_carts_table(feed.output).read(spark).count() == still_open
+        assert shoppers.read_open_carts(spark, feed.output).count() == still_open
 
 
 def test_trending_products_and_the_views_set_aside(spark, tmp_path):
