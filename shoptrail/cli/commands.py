@@ -12,15 +12,14 @@ from shoptrail.analytics import estimates, robots
 from shoptrail.bronze import from_archives, from_csv
 from shoptrail.cli import options as opt
 from shoptrail.cli.analyses import ANALYSES, run_analysis
-from shoptrail.cli.options import lake_of, location, option, required, study_of
+from shoptrail.cli.options import delivery_of, lake_of, location, option, required, study_of
 from shoptrail.features import drift, snapshots, store
 from shoptrail.functions.dates import Period
 from shoptrail.gold import reports, star
-from shoptrail.incremental import daily_facts, surrogate_keys, users
-from shoptrail.incremental.deliveries import Delivery
-from shoptrail.lake import TABLE_NAMES, Lake
+from shoptrail.incremental import daily_facts, keyed_star, surrogate_keys, users
+from shoptrail.lake import TABLE_NAMES
 from shoptrail.models import prediction, recommendations, segments
-from shoptrail.plans import workflow
+from shoptrail.plans import deliveries, erasure, workflow
 from shoptrail.silver import cleaning, compaction, conversion, loads, mapping, quality
 from shoptrail.sources.archives import read_archive_folder
 from shoptrail.sources.events import read_bronze, read_silver
@@ -228,26 +227,50 @@ def reconcile(spark: SparkSession, args: Namespace) -> None:
     overwrite_folder(reports.reconcile(read_silver(spark, args.silver), lake_of(args)), args.output)
 
 
+@command(opt.BRONZE_SOURCE, *opt.LAKE, *opt.DELIVERY, *opt.STUDY)
+def deliver(spark: SparkSession, args: Namespace) -> None:
+    """Carry one delivery of bronze rows into silver, the star schema and both feature tables."""
+    bronze = read_bronze(spark, args.bronze)
+    deliveries.apply_bronze_delivery(bronze, delivery_of(args), lake_of(args), study_of(args))
+
+
+# Each job that keeps one folder of the lake, with the name of that folder.
 _DELIVERY_JOBS = {
-    "daily-kpi": daily_facts.refresh_daily_kpi,
-    "product-daily": daily_facts.merge_product_daily,
-    "users": lambda events, delivery, root: users.upsert_users(events, delivery, Lake(root)),
-    "surrogate-keys": surrogate_keys.assign_keys,
+    "daily-kpi": (daily_facts.refresh_daily_kpi, "daily_kpi"),
+    "product-daily": (daily_facts.merge_product_daily, "fact_product_daily"),
+    "surrogate-keys": (surrogate_keys.assign_keys, "surrogate_keys"),
+    "keyed-star": (keyed_star.update_keyed_star, "keyed_star"),
 }
 
 
 @command(
-    option("table", "what to bring up to date", choices=list(_DELIVERY_JOBS)),
+    option("table", "what to bring up to date", choices=["users", *_DELIVERY_JOBS]),
     opt.SILVER_SOURCE,
-    location("--output", "folder of the table; for users, the folder above the two tables"),
-    required("--number", "the delivery's number; each is applied once", type=int),
-    option("--loaded-from", "the delivery's first load time", type=opt.instant),
-    option("--loaded-before", "the end of its load times, not included", type=opt.instant),
+    *opt.LAKE,
+    *opt.DELIVERY,
 )
 def apply_delivery(spark: SparkSession, args: Namespace) -> None:
-    """Bring a stored table up to date with one delivery of silver rows."""
-    delivery = Delivery(args.number, args.loaded_from, args.loaded_before)
-    _DELIVERY_JOBS[args.table](read_silver(spark, args.silver), delivery, args.output)
+    """Bring one part of the lake up to date with a delivery that silver already holds."""
+    events, delivery, lake = read_silver(spark, args.silver), delivery_of(args), lake_of(args)
+    if args.table == "users":
+        users.upsert_users(events, delivery, lake)
+        lake.publish(spark, ["dim_users", "fact_user"])
+    else:
+        job, name = _DELIVERY_JOBS[args.table]
+        job(events, delivery, lake.path(name))
+        lake.publish(spark, {name} & set(TABLE_NAMES))
+
+
+@command(
+    location("--users", "folder of a Parquet table with the column user_id"),
+    *opt.LAKE,
+    *opt.STUDY,
+    opt.FILE_LIMITS,
+)
+def erase_users(spark: SparkSession, args: Namespace) -> None:
+    """Erase some users from every table of the lake, and correct the totals."""
+    listed = spark.read.parquet(args.users)
+    erasure.erase_users(listed, lake_of(args), study_of(args), dict(args.max_files))
 
 
 @command(opt.SILVER_SOURCE, opt.OUTPUT, *opt.STUDY)
@@ -417,3 +440,16 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     if args.lateness_hours is not None:
         extra["allowed_lateness"] = timedelta(hours=args.lateness_hours)
     _STREAMS[args.name](spark, settings, args.output, **extra).awaitTermination()
+
+
+_LIVE_TABLES = {"fact-user": shoppers.read_fact_user, "open-carts": shoppers.read_open_carts}
+
+
+@command(
+    option("name", "the stream", choices=list(_LIVE_TABLES)),
+    location("--source", "the stream's output folder"),
+    opt.OUTPUT,
+)
+def snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Write the current rows of a stream's log of changes as a plain table."""
+    overwrite_folder(_LIVE_TABLES[args.name](spark, args.source), args.output)

@@ -10,6 +10,7 @@ from typing import Any, NamedTuple
 
 from shoptrail.features.store import Study
 from shoptrail.functions.dates import Period
+from shoptrail.incremental.deliveries import Delivery
 from shoptrail.lake import Lake
 
 
@@ -100,6 +101,12 @@ LAKE = (
     pairs("--table-name", "another published name for one table", "TABLE=NAME"),
 )
 
+DELIVERY = (
+    required("--number", "the delivery's number, one more than the last", type=int),
+    option("--loaded-from", "the delivery's first load time", type=instant),
+    option("--loaded-before", "the end of its load times, not included", type=instant),
+)
+
 STUDY = (
     period("--feature-period", "the days that features describe", Study.features),
     period("--label-period", "the days that decide the label", Study.labels),
@@ -130,6 +137,11 @@ def lake_of(options: Namespace) -> Lake:
     return Lake(options.lake, options.database, dict(options.location), dict(options.table_name))
 
 
+def delivery_of(options: Namespace) -> Delivery:
+    """The delivery that the options in ``DELIVERY`` describe."""
+    return Delivery(options.number, options.loaded_from, options.loaded_before)
+
+
 def study_of(options: Namespace) -> Study:
     """The periods that the options in ``STUDY`` describe."""
     return Study(Period(*options.feature_period), Period(*options.label_period), options.as_of)

@@ -1,19 +1,28 @@
 """Writing the labelled feature tables for training, and the unlabelled one for scoring."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.concurrency import run_together
 from shoptrail.features import labels
 from shoptrail.features.behaviour import latest_user_features, user_features
 from shoptrail.functions.dates import Period
-from shoptrail.lake import table_at
+from shoptrail.lake import Lake, table_at
 from shoptrail.sources.events import read_silver
-from shoptrail.storage.table import Table
+from shoptrail.storage.scratch import materialized
+from shoptrail.storage.table import PartitionValue, Table
 
 SCORING_DAYS = 31
 
+LABELLED_TABLES = {
+    "churn_features": labels.with_churn_label,
+    "propensity_features": labels.with_purchase_label,
+}
+
 
 @dataclass(frozen=True)
 class Study:
@@ -37,6 +46,20 @@ class Study:
         """The features of every user who was active in the feature period."""
         return user_features(events, self.features, self.as_of)
 
+    def depends_on(self, days: Collection[PartitionValue]) -> bool:
+        """Whether events of any of these days can change a feature or a label."""
+        return any(str(day) in days for day in (*self.features.days, *self.labels.days))
+
+
+def build_labelled_features(events: DataFrame, lake: Lake, study: Study = Study()) -> None:
+    """Overwrite the lake's churn and propensity tables, which share one aggregation."""
+    with materialized(study.describe_users(events), "features") as users:
+        writes = [
+            partial(lake.table(name).overwrite, with_label(users, events, study.labels))
+            for name, with_label in LABELLED_TABLES.items()
+        ]
+        run_together(events.sparkSession, writes)
+
 
 def build_churn_features(
     spark: SparkSession, silver: str, path: str, study: Study = Study()

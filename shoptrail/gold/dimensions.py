@@ -8,6 +8,8 @@ from shoptrail.functions.categories import category_levels
 from shoptrail.functions.measures import money, totals
 from shoptrail.operators.calendar import calendar
 
+PRODUCT_ATTRIBUTES = ["category_code", "brand"]
+
 
 def dim_date(events: DataFrame) -> DataFrame:
     """Every day from the first to the last event, with or without events of its own."""
@@ -52,8 +54,8 @@ def dim_users_from(user_totals: DataFrame) -> DataFrame:
 def dim_product_attributes(events: DataFrame) -> DataFrame:
     """Each product's current category path, levels and brand: those of its latest event."""
     products = events.where(F.col("product_id").isNotNull())
-    current = _latest_state(products, ["product_id"], ["category_code", "brand"])
-    return current.select("*", *category_levels())
+    current = latest_state(products, ["product_id"], PRODUCT_ATTRIBUTES)
+    return current.select("product_id", *PRODUCT_ATTRIBUTES, *category_levels())
 
 
 def dim_product_history(events: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def dim_product_history(events: DataFrame) -> DataFrame:
     """
     attributes = ["category_code", "brand", "price"]
     product_day = ["product_id", "event_date"]
-    daily = _latest_state(events.dropna(subset=product_day), product_day, attributes)
+    daily = latest_state(events.dropna(subset=product_day), product_day, attributes)
 
     # At most one row per day is left of a product, however many events it has.
     by_day = Window.partitionBy("product_id").orderBy("event_date")
@@ -79,10 +81,12 @@ def dim_product_history(events: DataFrame) -> DataFrame:
     return versions.withColumn("is_current", F.col("valid_to").isNull())
 
 
-def _latest_state(events: DataFrame, keys: list[str], attributes: list[str]) -> DataFrame:
-    """The attributes of each key's latest event; among equal times, the greatest attributes.
+def latest_state(events: DataFrame, keys: list[str], attributes: list[str]) -> DataFrame:
+    """Time and attributes of each key's latest event; among equal times, the greatest attributes.
 
     Unlike a window, a maximum is taken in each task first, so a hot key shuffles a row per task.
+    That of a struct needs a sort, so a hash aggregate first leaves one row per distinct state.
     """
-    latest = events.groupBy(*keys).agg(F.max(F.struct("event_time", *attributes)).alias("state"))
-    return latest.select(*keys, *[f"state.{name}" for name in attributes])
+    states = events.groupBy(*keys, *attributes).agg(F.max("event_time").alias("event_time"))
+    latest = states.groupBy(*keys).agg(F.max(F.struct("event_time", *attributes)).alias("state"))
+    return latest.select(*keys, "state.*")

@@ -15,7 +15,8 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lake(spark)
     star.build_star(spark, as_named_table(silver_events(spark, data_dir)), lake)
     written = {name: lake.table(name).read(spark) for name in star.STAR_TABLES}
-    return star.control_totals(written).drop("positive_labels")
+    totals = star.control_totals(written)
+    return totals.select("table_name", "row_count", "event_total", "revenue_total")
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,7 +112,7 @@ def _write(lake: Lake, file_limits: FileLimits | None, name: str, rows: DataFram
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table its rows and, where it has them, its events, revenue and positive labels.
+    """Per table its rows and, where it has them, the sums of its main measures.
 
     Tables that are built from the same events must agree in these.
     """
@@ -128,6 +128,8 @@ def _control_row(name: str, rows: DataFrame) -> DataFrame:
         F.lit(name).alias("table_name"),
         F.count("*").alias("row_count"),
         total("total_events").cast("bigint").alias("event_total"),
-        total(*_REVENUE_COLUMNS).cast("decimal(32,2)").alias("revenue_total"),
+        total("unique_users").cast("bigint").alias("user_total"),
+        total("recency_days").cast("bigint").alias("recency_total"),
         total("label").cast("bigint").alias("positive_labels"),
+        total(*_REVENUE_COLUMNS).cast("decimal(32,2)").alias("revenue_total"),
     )

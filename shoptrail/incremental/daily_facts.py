@@ -1,4 +1,10 @@
-"""Bringing the facts that are stored by day up to date, touching only a delivery's days."""
+"""Bringing the facts that are stored by day up to date, touching only a delivery's days.
+
+A fact that the batch job has written is taken over once, and has a partition per day from then on.
+"""
+
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +13,8 @@ from shoptrail import schemas
 from shoptrail.functions.measures import PRICE_TOTALS, sums
 from shoptrail.gold import facts
 from shoptrail.incremental.deliveries import Delivery
-from shoptrail.storage.journal import Journal, merge_once
+from shoptrail.incremental.ledger import Ledger
+from shoptrail.storage.journal import Journal
 from shoptrail.storage.table import Table, is_one_of, partition_values
 
 
@@ -16,10 +23,11 @@ def daily_kpi_table(path: str) -> Table:
     return Table(path, f"{schemas.DAILY_KPI}, last_delivery int", "date_key", tiny_partitions=True)
 
 
-def product_daily_table(path: str) -> Table:
+def product_daily_table(path: str, product: str = "product_id") -> Table:
     """The product-day fact, with the exact totals that its revenue and mean price come from."""
     exact = ", ".join(f"{name} bigint" for name in PRICE_TOTALS)
-    return Table(path, f"{schemas.FACT_PRODUCT_DAILY}, last_delivery int, {exact}", "date_key")
+    published = schemas.FACT_PRODUCT_DAILY.replace("product_id", product)
+    return Table(path, f"{published}, last_delivery int, {exact}", "date_key")
 
 
 def refresh_daily_kpi(events: DataFrame, delivery: Delivery, path: str) -> None:
@@ -27,25 +35,30 @@ def refresh_daily_kpi(events: DataFrame, delivery: Delivery, path: str) -> None:
 
     Distinct users and sessions cannot be added up, so those days are read again from ``events``.
     """
-    journal = Journal.open(events.sparkSession, daily_kpi_table(path))
-    if journal.has_applied(delivery.change_id):
-        return
-    days = partition_values(delivery.rows(events), "event_date")
-    kpi = facts.daily_kpi(delivery.received_so_far(events).where(is_one_of("event_date", days)))
-    journal.replace(delivery.change_id, kpi.withColumn("last_delivery", F.lit(delivery.number)))
+    table = daily_kpi_table(path)
+    ledger = Ledger(table, facts.daily_kpi, ["date_key"], published=table)
+    if ledger.prepare(events, delivery):
+        days = partition_values(delivery.rows(events), "event_date")
+        touched = delivery.received_so_far(events).where(is_one_of("event_date", days))
+        journal = Journal.open(events.sparkSession, table)
+        journal.replace(delivery.change_id, ledger.rows_of(touched, delivery))
 
 
 def merge_product_daily(events: DataFrame, delivery: Delivery, path: str) -> None:
     """Add a delivery's product-day totals to the stored ones. No earlier event is read again."""
+    table = product_daily_table(path)
+    ledger = Ledger(table, product_days, ["product_id", "date_key"], published=table)
+    ledger.add(events, delivery, partial(add_up_product_days, keys=ledger.keys))
+
+
+def product_days(events: DataFrame) -> DataFrame:
+    """The product-day fact of some events, with its exact totals."""
+    return facts.with_revenue_and_price(facts.product_day_totals(events))
+
 
-    def add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return facts.with_revenue_and_price(
-            stored.select(*arrived.columns)
-            .union(arrived)
-            .groupBy("product_id", "date_key")
-            .agg(*sums(*facts.PRODUCT_DAY_TOTALS), F.max("last_delivery").alias("last_delivery"))
-        )
-
-    arrived = facts.product_day_totals(delivery.rows(events))
-    arrived = arrived.withColumn("last_delivery", F.lit(delivery.number))
-    merge_once(product_daily_table(path), delivery.change_id, arrived, add_up)
+def add_up_product_days(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, whose revenue and mean price come from the sums of the exact totals."""
+    latest = F.max("last_delivery").alias("last_delivery")
+    return facts.with_revenue_and_price(
+        rows.groupBy(*keys).agg(*sums(*facts.PRODUCT_DAY_TOTALS), latest)
+    )

@@ -1,6 +1,6 @@
-"""A delivery: the silver rows that were loaded within one span of time, whenever they happened."""
+"""A delivery: the rows that were loaded within one span of time, whenever they happened."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import pairwise
@@ -8,21 +8,32 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.storage.journal import Journal
+from shoptrail.storage.table import PartitionValue, is_one_of
+
+_CHANGE_PREFIX = "delivery-"
+
 
 @dataclass(frozen=True)
 class Delivery:
     """The rows with an ``ingestion_date`` from ``start`` up to, but not including, ``end``.
 
-    Deliveries are numbered and applied in rising order. A bound of None is open.
+    Deliveries have consecutive numbers and are applied in that order. A bound of None is open.
+    If the ``days`` of the delivery's events are known, no other day is searched for them.
     """
 
     number: int
     start: datetime | None = None
     end: datetime | None = None
+    days: Collection[PartitionValue] | None = None
 
     @property
     def change_id(self) -> str:
-        return f"delivery-{self.number}"
+        return f"{_CHANGE_PREFIX}{self.number}"
+
+    def all_earlier(self) -> "Delivery":
+        """Everything before this delivery, as one with the number before its own."""
+        return Delivery(self.number - 1, end=self.start, days=None if self.start else ())
 
     def received_so_far(self, events: DataFrame) -> DataFrame:
         """The rows of this delivery and all earlier ones."""
@@ -30,11 +41,19 @@ class Delivery:
 
     def rows(self, events: DataFrame) -> DataFrame:
         """The rows of this delivery alone."""
-        so_far = self.received_so_far(events)
-        return so_far.where(F.col("ingestion_date") >= self.start) if self.start else so_far
+        rows = self.received_so_far(events)
+        if self.days is not None:
+            rows = rows.where(is_one_of("event_date", self.days))
+        return rows.where(F.col("ingestion_date") >= self.start) if self.start else rows
 
 
 def deliveries_between(boundaries: Iterable[datetime]) -> list[Delivery]:
     """All of time as consecutive deliveries, numbered from 1, that change at ``boundaries``."""
     spans = pairwise([None, *sorted(boundaries), None])
     return [Delivery(number, start, end) for number, (start, end) in enumerate(spans, start=1)]
+
+
+def last_delivery(journal: Journal) -> int | None:
+    """The number of the latest delivery that a table has been given, if any."""
+    changes = [change for change in journal.applied() if change.startswith(_CHANGE_PREFIX)]
+    return max((int(change.removeprefix(_CHANGE_PREFIX)) for change in changes), default=None)

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.measures import PRICE_TOTALS
-from shoptrail.incremental import daily_facts, surrogate_keys, users
+from shoptrail.incremental import daily_facts, keyed_star, surrogate_keys, users
 from shoptrail.incremental.deliveries import deliveries_between
 from shoptrail.sources.dataset import scratch_lake, silver_events
 from shoptrail.storage.scratch import scratch_path
@@ -50,3 +50,11 @@ def dim_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in DELIVERIES:
         surrogate_keys.assign_keys(events, delivery, path)
     return surrogate_keys.key_map_table(path).read(spark)
+
+
+def gold_keyed_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product and user of the keyed star, with the totals that its key finds in the facts."""
+    events, folder = silver_events(spark, data_dir), scratch_path(spark, "keyed_star")
+    for delivery in DELIVERIES:
+        keyed_star.update_keyed_star(events, delivery, folder)
+    return keyed_star.member_totals(spark, folder)

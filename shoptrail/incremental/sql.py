@@ -38,3 +38,16 @@ FIRST_DELIVERY_OF_IDS = " UNION ALL ".join(
     """
     for dimension in ("product", "user")
 )
+
+# The members of the keyed star, likewise without their keys.
+MEMBER_TOTALS = " UNION ALL ".join(
+    f"""
+    SELECT '{dimension}' AS dimension, {dimension}_id AS natural_id,
+           min({_DELIVERY}) AS first_delivery, {fact_rows}::BIGINT AS fact_rows,
+           count(*) AS total_events,
+           coalesce(sum(price) FILTER (event_type = 'purchase'), 0)::DECIMAL(32,2) AS revenue
+    FROM silver_events
+    GROUP BY 2
+    """
+    for dimension, fact_rows in (("product", "count(DISTINCT [event_date])"), ("user", "1"))
+)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.incremental.deliveries import Delivery
+from shoptrail.incremental.deliveries import Delivery, last_delivery
 from shoptrail.storage.journal import Journal
 from shoptrail.storage.table import Table
 
@@ -17,30 +17,38 @@ def key_map_table(path: str) -> Table:
     return Table(path, schema)
 
 
-def assign_keys(events: DataFrame, delivery: Delivery, path: str) -> None:
+def assign_keys(
+    events: DataFrame, delivery: Delivery, path: str, with_null_member: bool = False
+) -> None:
     """Give keys, greater than all earlier ones, to the ids that ``delivery`` is first to hold.
 
     Keys are nearly dense and depend on the ids alone, so a retried task gives the same ones.
+    If wanted, the null id gets the key 0. The ids of deliveries that the map has missed are
+    given their keys with this one's.
     """
     spark, table = events.sparkSession, key_map_table(path)
     journal = Journal.open(spark, table)
-    if journal.has_applied(delivery.change_id):
+    reached = last_delivery(journal)
+    if reached is not None and reached >= delivery.number:
         return
+    follows_on = reached == delivery.number - 1
+    arrived = delivery.rows(events) if follows_on else delivery.received_so_far(events)
 
     known = table.read_or_empty(spark)
     highest = known.groupBy("dimension").agg(F.max("surrogate_key").alias("highest"))
     lane = F.pmod(F.xxhash64("natural_id"), F.lit(LANES))
     turn = F.row_number().over(Window.partitionBy("dimension", lane).orderBy("natural_id"))
+    ids = "stack(2, 'product', product_id, 'user', user_id) AS (dimension, natural_id)"
+    key = F.nvl2("natural_id", F.coalesce("highest", F.lit(0)) + F.col("offset"), F.lit(0))
     new_keys = (
-        delivery.rows(events)
-        .selectExpr("stack(2, 'product', product_id, 'user', user_id) AS (dimension, natural_id)")
-        .dropna()
+        arrived.selectExpr(ids)
+        .where(F.isnotnull("natural_id") | F.lit(with_null_member))
         .distinct()
-        .join(known, ["dimension", "natural_id"], "left_anti")
+        .subtract(known.select("dimension", "natural_id"))
         .withColumn("offset", (turn.cast("bigint") - 1) * LANES + lane + 1)
         # One row per dimension, so two at most.
         .join(F.broadcast(highest), "dimension", "left")
-        .withColumn("surrogate_key", F.coalesce("highest", F.lit(0)) + F.col("offset"))
+        .withColumn("surrogate_key", key)
         .withColumn("first_delivery", F.lit(delivery.number))
     )
     journal.append(delivery.change_id, new_keys)

@@ -10,10 +10,10 @@ from shoptrail.functions.measures import sums, totals
 from shoptrail.gold import dimensions, facts
 from shoptrail.gold.facts import USER_TOTALS
 from shoptrail.incremental.deliveries import Delivery
+from shoptrail.incremental.ledger import Ledger
 from shoptrail.lake import Lake
 from shoptrail.operators.calendar import latest_day
 from shoptrail.storage.buckets import BUCKET, bucket_of
-from shoptrail.storage.journal import merge_once
 from shoptrail.storage.table import Table
 
 _LEDGER = (
@@ -48,26 +48,31 @@ def upsert_users(events: DataFrame, delivery: Delivery, lake: Lake) -> None:
     No earlier event is read again. The two tables are written whole, because a delivery changes
     the order of the one and every recency in the other.
     """
-    spark, ledger = events.sparkSession, user_ledger(lake)
-    arrived = mergeable_user_totals(delivery.rows(events)).withColumns(
-        {"last_delivery": F.lit(delivery.number), BUCKET: bucket_of(spark, ledger, "user_id")}
-    )
-    merge_once(ledger, delivery.change_id, arrived, _add_up)
+    tables = merged_user_tables(events, delivery, user_ledger(lake), lake.table("fact_user"))
+    writes = [partial(lake.table(name).overwrite, rows) for name, rows in tables.items()]
+    run_together(events.sparkSession, writes)
 
+
+def merged_user_tables(
+    events: DataFrame, delivery: Delivery, ledger: Table, published: Table | None = None
+) -> dict[str, DataFrame]:
+    """Merge a delivery into a user ledger, and return the rows of both user tables by name."""
+    spark = events.sparkSession
+
+    def summarize(some_events: DataFrame) -> DataFrame:
+        bucket = bucket_of(spark, ledger, "user_id")
+        return mergeable_user_totals(some_events).withColumn(BUCKET, bucket)
+
+    Ledger(ledger, summarize, ["user_id"], published).add(events, delivery, _add_up)
     users = ledger.read(spark).withColumns(day_figures())
-    published = {
+    return {
         "dim_users": dimensions.dim_users_from(users),
         "fact_user": facts.fact_user_from(users, latest_day(users, "last_event_date")),
     }
-    writes = [partial(lake.table(name).overwrite, rows) for name, rows in published.items()]
-    run_together(spark, writes)
 
 
-def _add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _add_up(rows: DataFrame) -> DataFrame:
     # A user has at most two rows here: the stored one and the arrived one.
     days = F.array_distinct(F.flatten(F.collect_list("days"))).alias("days")
-    return (
-        stored.unionByName(arrived)
-        .groupBy("user_id", BUCKET)
-        .agg(*sums(*USER_TOTALS), days, F.max("last_delivery").alias("last_delivery"))
-    )
+    latest = F.max("last_delivery").alias("last_delivery")
+    return rows.groupBy("user_id", BUCKET).agg(*sums(*USER_TOTALS), days, latest)

@@ -1,13 +1,14 @@
 """The lake's core tables: how each is stored, where it lives and what it is called."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import schemas
 from shoptrail.storage import catalog
+from shoptrail.storage.files import Files
 from shoptrail.storage.table import Table
 
 _LAYOUTS = {
@@ -41,6 +42,9 @@ _LAYOUTS = {
 
 TABLE_NAMES = tuple(_LAYOUTS)
 
+# A batch build writes these as a few files. Once deliveries keep them, they are stored by day.
+_BY_DAY_ONCE_DELIVERED = ("daily_kpi", "fact_product_daily")
+
 
 def table_at(name: str, path: str) -> Table:
     """The core table called ``name``, stored in the folder ``path``."""
@@ -73,6 +77,10 @@ class Lake:
         """A core table, to read or write by its folder."""
         return table_at(name, self.path(name))
 
+    def has(self, spark: SparkSession, name: str) -> bool:
+        """Whether a table has been written."""
+        return Files(spark, self.path(name)).exists(self.path(name))
+
     def published_name(self, name: str) -> str:
         """The name under which SQL finds a table."""
         return f"{self.database}.{self.table_names.get(name, name)}"
@@ -81,7 +89,9 @@ class Lake:
         """Register written tables in the catalog, or bring their partitions up to date."""
         catalog.create_database(spark, self.database, self.path("_database"))
         for name in names:
-            catalog.publish(spark, self.published_name(name), self.table(name))
+            table, by_day = self.table(name), replace(self.table(name), partition_by="date_key")
+            is_by_day = name in _BY_DAY_ONCE_DELIVERED and by_day.stored_partitions(spark)
+            catalog.publish(spark, self.published_name(name), by_day if is_by_day else table)
 
     def read_published(self, spark: SparkSession, name: str) -> DataFrame:
         """A table as those see it who look it up by name."""

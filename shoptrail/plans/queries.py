@@ -1,19 +1,44 @@
 """The runs that span several layers, on a dataset."""
 
+from collections.abc import Iterable
+from datetime import UTC, datetime
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoptrail.concurrency import run_together
+from shoptrail.features.store import build_churn_features, build_propensity_features
 from shoptrail.gold.star import STAR_TABLES, build_star, control_totals
+from shoptrail.incremental.deliveries import deliveries_between
+from shoptrail.lake import Lake
+from shoptrail.plans.deliveries import CURRENT_TABLES, apply_bronze_delivery
+from shoptrail.plans.erasure import erase_users
 from shoptrail.plans.publishing import published_row_counts
 from shoptrail.plans.workflow import WORKFLOW_TABLES, run_workflow
-from shoptrail.sources.dataset import event_archives, scratch_lake, silver_events
+from shoptrail.silver.conversion import build_silver
+from shoptrail.sources.dataset import (
+    as_named_table,
+    bronze_events,
+    event_archives,
+    scratch_lake,
+    silver_events,
+)
+from shoptrail.storage.scratch import materialize
+
+# The loads before 1 December 2019, those of that day, and all later ones.
+BRONZE_DELIVERIES = deliveries_between([datetime(2019, 12, day, tzinfo=UTC) for day in (1, 2)])
+
+# The dataset has no list of users who asked to be erased, so every fiftieth id stands in.
+ASKED_FOR_ERASURE = "user_id % 50 = 0"
 
 
 def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from the archives on, and return each table's rows, events and labels."""
     lake = scratch_lake(spark)
     run_workflow(event_archives(spark, data_dir), lake, run_id="full-run")
-    written = {name: lake.read_published(spark, name) for name in WORKFLOW_TABLES}
-    return control_totals(written).drop("revenue_total")
+    totals = _published_totals(spark, lake, WORKFLOW_TABLES)
+    return totals.select("table_name", "row_count", "event_total", "positive_labels")
 
 
 def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +49,46 @@ def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     build_star(spark, lake.published_name("silver"), lake)
     lake.publish(spark, STAR_TABLES)
     return published_row_counts(spark, lake, ["silver", *STAR_TABLES])
+
+
+def lake_apply_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a lake from the first delivery, apply the others, and give its totals after each."""
+    bronze, lake, measured = bronze_events(spark, data_dir), scratch_lake(spark), []
+    for delivery in BRONZE_DELIVERIES:
+        if measured:
+            apply_bronze_delivery(bronze, delivery, lake)
+        else:
+            build_silver(spark, as_named_table(delivery.rows(bronze)), lake.path("silver"))
+            _build_from_silver(spark, lake, CURRENT_TABLES)
+        totals = materialize(_published_totals(spark, lake, CURRENT_TABLES), "totals")
+        measured.append(totals.select(F.lit(delivery.number).alias("delivery"), "*"))
+    return reduce(DataFrame.union, measured)
+
+
+def lake_erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the dataset as a lake, erase some users, and give each table's rows and totals."""
+    events, lake = silver_events(spark, data_dir), scratch_lake(spark)
+    lake.table("bronze").overwrite(bronze_events(spark, data_dir))
+    lake.table("silver").overwrite(events)
+    _build_from_silver(spark, lake, WORKFLOW_TABLES)
+    totals = partial(_published_totals, spark, lake, WORKFLOW_TABLES)
+    before = materialize(totals().selectExpr("table_name", "row_count AS rows_before"), "totals")
+
+    erase_users(events.where(ASKED_FOR_ERASURE), lake)
+    after = ("row_count AS rows_after", "event_total", "revenue_total")
+    return before.join(totals().selectExpr("table_name", *after), "table_name")
+
+
+def _build_from_silver(spark: SparkSession, lake: Lake, to_publish: Iterable[str]) -> None:
+    silver = lake.path("silver")
+    jobs = [
+        partial(build_star, spark, silver, lake),
+        partial(build_churn_features, spark, silver, lake.path("churn_features")),
+        partial(build_propensity_features, spark, silver, lake.path("propensity_features")),
+    ]
+    run_together(spark, jobs)
+    lake.publish(spark, to_publish)
+
+
+def _published_totals(spark: SparkSession, lake: Lake, names: Iterable[str]) -> DataFrame:
+    return control_totals({name: lake.read_published(spark, name) for name in names})

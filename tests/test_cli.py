@@ -5,6 +5,7 @@ import subprocess
 import sys
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -52,10 +53,13 @@ SCRIPT = [
     ("report daily-revenue --lake ~/lake --database unpublished --output ~/trend", "trend"),
     ("reconcile --silver ~/silver --lake ~/lake --output ~/stale", "stale"),
     (
-        "apply-delivery users --silver ~/silver --output ~/u --number 1 --loaded-from 2020-01-01",
+        "apply-delivery users --silver ~/silver --lake ~/u --number 1 --loaded-from 2020-01-01",
         "u/dim_users",
     ),
-    ("apply-delivery users --silver ~/lake/silver --output ~/lake --number 1", "lake/user_ledger"),
+    ("apply-delivery users --silver ~/lake/silver --lake ~/lake --number 1", "lake/user_ledger"),
+    ("apply-delivery daily-kpi --silver ~/silver --lake ~/u --number 1", "u/daily_kpi"),
+    ("deliver --bronze ~/bronze --lake ~/new --database new --number 1", "new/churn_features"),
+    ("erase-users --users ~/in/leavers --lake ~/new --database new", "new/fact_user"),
     ("churn-features --silver ~/silver --output ~/churn --as-of 2019-11-05", "churn"),
     (
         "propensity-features --silver ~/silver --output ~/buy --label-period 2019-11-02 2019-11-09",
@@ -79,6 +83,8 @@ SCRIPT = [
     ("segment --features ~/churn --output ~/segments --segments 2", "segments/centres"),
     ("recommend --silver ~/silver --output ~/offers --count 2", "offers/recommendations"),
     ("stream daily-kpi --source ~/silver --checkpoint ~/progress --output ~/live", "live"),
+    ("stream open-carts --source ~/silver --checkpoint ~/cart_state --output ~/log", "log"),
+    ("snapshot open-carts --source ~/log --output ~/open", "open"),
 ]
 
 
@@ -87,6 +93,7 @@ def folder(tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "export.csv").write_text(EXPORT)
     (tmp_path / "in" / "export.zip").write_bytes(zipped({"export.csv": EXPORT}))
+    pq.write_table(pa.table({"user_id": [1]}), tmp_path / "in" / "leavers")
     return tmp_path
 
 

@@ -1,12 +1,15 @@
 """Deliveries that are repeated, stopped or late."""
 
+from functools import partial
+
 import pytest
 
-from shoptrail.gold import dimensions, facts
-from shoptrail.incremental import daily_facts, queries, sql, surrogate_keys, users
+from shoptrail.gold import dimensions, facts, star
+from shoptrail.incremental import daily_facts, keyed_star, queries, sql, surrogate_keys, users
 from shoptrail.incremental.deliveries import deliveries_between
 from shoptrail.lake import Lake
 from shoptrail.storage.files import Files
+from shoptrail.storage.journal import Journal
 from shoptrail.storage.table import Table
 from tests.support import (
     Stopped,
@@ -84,6 +87,89 @@ def test_user_tables_follow_deliveries_without_earlier_events(spark, tmp_path, e
     assert_same(lake.table("dim_users").read(spark), dimensions.dim_users(events))
 
 
+KEPT_TABLES = ("daily_kpi", "fact_product_daily", "dim_users", "fact_user")
+
+
+def _jobs(lake):
+    return [
+        partial(daily_facts.refresh_daily_kpi, path=lake.path("daily_kpi")),
+        partial(daily_facts.merge_product_daily, path=lake.path("fact_product_daily")),
+        partial(users.upsert_users, lake=lake),
+    ]
+
+
+def _assert_as_rebuilt(lake, events):
+    lake.publish(events.sparkSession, KEPT_TABLES)
+    for name in KEPT_TABLES:
+        expected = star.BUILDERS[name](events).toArrow()
+        assert_same(lake.table(name).read(events.sparkSession), expected)
+        by_name = lake.read_published(events.sparkSession, name)
+        assert_same(by_name.select(expected.column_names), expected)
+
+
+@pytest.mark.parametrize("stop", [(Journal, "note"), (Files, "move_parquet_files")])
+def test_tables_from_the_batch_job_keep_their_history(spark, tmp_path, events, stop):
+    lake = Lake(str(tmp_path), f"adopted_{stop[1]}")
+    star.build_tables(KEPT_TABLES, FIRST.rows(events), lake)
+    lake.publish(spark, KEPT_TABLES)
+    for job in _jobs(lake):
+        with stopping(*stop), pytest.raises(Stopped):
+            job(events, SECOND)
+        for delivery in (SECOND, FIRST):
+            job(events, delivery)
+    _assert_as_rebuilt(lake, events)
+
+
+def test_a_missed_delivery_is_made_up_for(tmp_path, events):
+    first, _, third = deliveries_between([at("2019-10-03"), at("2019-11-01")])
+    lake = Lake(str(tmp_path), "missed")
+    for job in _jobs(lake):
+        job(events, first)
+        job(events, third)
+    _assert_as_rebuilt(lake, events)
+
+
+def test_nothing_is_written_if_the_events_lack_the_stored_history(tmp_path, events):
+    lake = Lake(str(tmp_path))
+    star.build_tables(KEPT_TABLES, FIRST.rows(events), lake)
+    before = data_files(tmp_path)
+    for job in _jobs(lake):
+        with pytest.raises(ValueError, match="whole silver table"):
+            job(SECOND.rows(events), SECOND)
+    assert data_files(tmp_path) == before
+
+
+def test_the_keyed_star_equals_the_plain_one_and_keeps_its_keys(spark, tmp_path, events):
+    def stored(name):
+        return keyed_star.keyed_table(str(tmp_path), name).read(spark)
+
+    def keys():
+        members = keyed_star.member_totals(spark, str(tmp_path))
+        return set(rows(members, "dimension", "natural_id", "surrogate_key"))
+
+    keyed_star.update_keyed_star(FIRST.rows(events), FIRST, str(tmp_path))
+    first_keys = keys()
+    for _ in range(2):
+        keyed_star.update_keyed_star(SECOND.rows(events), SECOND, str(tmp_path))
+    assert {("product", None, 0), ("user", None, 0)} < first_keys < keys()
+
+    sides = {"fact_user": "dim_users", "fact_product_daily": "dim_product_attributes"}
+    for fact, dimension in sides.items():
+        assert not {"user_id", "product_id"} & set(stored(fact).columns)
+        expected = star.BUILDERS[fact](events)
+        resolved = stored(fact).join(stored(dimension), "surrogate_key")
+        assert_same(resolved.select(*expected.columns), expected)
+    products = dimensions.dim_product_attributes(events)
+    described = rows(stored("dim_product_attributes"), *products.columns)
+    assert described == [(None,) * 7, *rows(products)]
+
+
+@pytest.mark.parametrize("data", ["odd", "empty"])
+def test_every_event_is_found_under_the_key_of_its_member(spark, datasets, data):
+    members = queries.gold_keyed_star(spark, datasets[data]).drop("surrogate_key")
+    assert_same(members, run_sql(sql.MEMBER_TOTALS, datasets[data]))
+
+
 def test_surrogate_keys_never_change(spark, tmp_path, events):
     def keys_after(delivery):
         surrogate_keys.assign_keys(events, delivery, f"{tmp_path}/keys")

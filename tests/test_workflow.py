@@ -3,19 +3,22 @@
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from shoptrail.bronze.queries import archive_inventory
 from shoptrail.gold import sql as gold_sql
-from shoptrail.gold.star import STAR_FACTS
 from shoptrail.lake import Lake
-from shoptrail.plans import queries, workflow
+from shoptrail.plans import queries, sql, workflow
+from shoptrail.schemas import EVENT_COLUMNS
 from shoptrail.storage.table import Table
+from tests.plain_reading import read_by_hand
 from tests.support import (
+    BRONZE_SCHEMA,
     HEADER,
     Stopped,
     data_files,
     physical_plan,
+    raw_event,
     rows,
     run_sql,
     stopping,
@@ -86,15 +89,15 @@ def test_both_feature_tables_share_one_aggregation(spark, tmp_path, archives, mo
     assert from_cache == {lake.path("churn_features"), lake.path("propensity_features")}
 
 
-def test_a_full_run_carries_every_accepted_line_into_every_fact(spark, datasets):
-    lines = sum(n or 0 for (n,) in rows(archive_inventory(spark, datasets["given"]), "data_lines"))
-    tables = {row[0]: row for row in queries.medallion_full_run(spark, datasets["given"]).collect()}
+def test_all_tables_of_a_full_run_match_a_plain_reading_of_the_archives(spark, datasets, tmp_path):
+    uploaded = pq.read_table(f"{datasets['given']}/event_archives.parquet")
+    _, events = read_by_hand(dict(rows(uploaded)))
+    landed = [raw_event(**dict(zip(EVENT_COLUMNS, values))) for values in events.elements()]
+    pq.write_table(pa.Table.from_pylist(landed, BRONZE_SCHEMA), tmp_path / "bronze_events.parquet")
 
-    assert list(tables) == list(workflow.WORKFLOW_TABLES)
-    assert tables["bronze"].row_count == tables["silver"].row_count == lines > 0
-    assert {tables[name].event_total for name in STAR_FACTS} == {lines}
-    assert tables["dim_date"][2:] == (None, None)
-    assert 0 < tables["churn_features"].positive_labels <= tables["churn_features"].row_count
+    totals = queries.medallion_full_run(spark, datasets["given"])
+    expected = rows(run_sql(sql.TOTALS_OF_TYPED_BRONZE, str(tmp_path)), *totals.columns)
+    assert landed and rows(totals) == [("bronze", len(landed), None, None), *expected]
 
 
 @pytest.mark.parametrize("data", ["odd", "empty"])
