@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 _REFERENCE = "&#([0-9]{1,7});"
 # A private-use character, which takes the place of a text to show the markup around it.
-_PROBE = ""
+_PROBE = "\ue000"
 
 
 class Turn(NamedTuple):

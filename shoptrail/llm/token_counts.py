@@ -74,8 +74,8 @@ class MergeTable:
         while len(active):
             ends = lengths.cumsum()
             keys = self._key(symbols[changed], symbols.take(changed + 1, mode="clip"))
-            found = self._keys.searchsorted(keys)
-            outcomes[changed] = np.where(self._keys[found] == keys, self._outcomes[found], self.none)
+            at = self._keys.searchsorted(keys)
+            outcomes[changed] = np.where(self._keys[at] == keys, self._outcomes[at], self.none)
             outcomes[ends - 1] = self.none
 
             # The position in the low bits makes the leftmost of equally ranked pairs win.

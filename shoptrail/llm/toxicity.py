@@ -57,7 +57,7 @@ class ToxicityModel:
     constant: float | None = None
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """Per row: ``doc_id``, a ``score`` from 0 to 1, and 1 as ``predicted`` from the threshold."""
+        """Per row: ``doc_id``, a ``score`` from 0 to 1, and ``predicted``, which is 1 or 0."""
         texts = docs.select(doc_id(), whole_text().alias("text"))
         if self.stages:
             raw = vector_to_array("probability")[1]

@@ -4,7 +4,7 @@ import math
 import re
 import string
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from itertools import filterfalse
 
 import numpy as np
@@ -37,10 +37,10 @@ _EDGES = string.punctuation + "“”„‘’«»¡¿…"
 _CAPITALS = string.ascii_uppercase.encode()
 _PUNCTUATION = string.punctuation.encode()
 
-STEM_LETTERS = 5
+STEM_LETTERS = (3, 4, 5, 6, 7)
 NEARBY_WORDS = 5
 
-_LEXICON_FEATURES = ("hits", "density", "weighted_density", "top_weight", "second_weight")
+_LEXICON_FEATURES = ("total_weight", "top_weight", "second_weight", "density", "weighted_density")
 FEATURES = (
     "log_words",
     "insult_hits",
@@ -72,7 +72,8 @@ def plain_words(text: str) -> tuple[list[str], int]:
 def terms(text: str) -> list[str]:
     """What a lexicon may hold of a text: its distinct words, and their stems, as ``stupi-``."""
     words = set(plain_words(text)[0])
-    return list(words | {f"{word[:STEM_LETTERS]}-" for word in words})
+    stems = {word[:letters] for letters in STEM_LETTERS for word in words if len(word) >= letters}
+    return [*words, *(f"{stem}-" for stem in stems)]
 
 
 class Featurizer:
@@ -81,6 +82,7 @@ class Featurizer:
     def __init__(self, lexicon: Mapping[str, float]) -> None:
         self._words = {term: w for term, w in lexicon.items() if not term.endswith("-")}
         self._stems = {term[:-1]: w for term, w in lexicon.items() if term.endswith("-")}
+        self._beginnings = {stem[: STEM_LETTERS[0]] for stem in self._stems}
 
     def __call__(self, text: bytes) -> list[float]:
         decoded = text.decode(errors="replace")
@@ -89,14 +91,15 @@ class Featurizer:
         counts = Counter(words)
         insults = counts.keys() & INSULTS
         insult_hits = sum(counts[word] for word in insults)
-        offensive = insults | (counts.keys() & self._words.keys())
+        by_stem = self._weights_by_stem(counts)
+        offensive = insults | (counts.keys() & self._words.keys()) | by_stem.keys()
         pronouns = sum(counts[word] for word in counts.keys() & SECOND_PERSON)
         return [
             math.log1p(len(words)),
             insult_hits,
             insult_hits / n_words,
             *_lexicon_features(counts, self._words, n_words),
-            *_lexicon_features(Counter([w[:STEM_LETTERS] for w in words]), self._stems, n_words),
+            *_lexicon_features(counts, by_stem, n_words),
             pronouns / n_words,
             *(_proximity(words, offensive) if pronouns and offensive else (0, 0)),
             _count_of(text, _CAPITALS) / n_bytes,
@@ -106,6 +109,15 @@ class Featurizer:
             disguises / n_words,
         ]
 
+    def _weights_by_stem(self, words: Iterable[str]) -> dict[str, float]:
+        """The words that begin with a stem of the lexicon, each with the heaviest one's weight."""
+        weights = {
+            word: max(self._stems.get(word[:letters], 0) for letters in STEM_LETTERS)
+            for word in words
+            if word[: STEM_LETTERS[0]] in self._beginnings
+        }
+        return {word: weight for word, weight in weights.items() if weight}
+
 
 def _undisguised(word: str) -> str:
     spelled = word.translate(_LOOKALIKES)
@@ -121,8 +133,8 @@ def _lexicon_features(counts: Counter, weights: Mapping[str, float], n_words: in
     found = counts.keys() & weights.keys()
     hits = sum(counts[term] for term in found)
     weighted = math.fsum(counts[term] * weights[term] for term in found)
-    heaviest = sorted([*(weights[term] for term in found), 0, 0], reverse=True)[:2]
-    return [hits, hits / n_words, weighted / n_words, *heaviest]
+    heaviest_first = sorted([*(weights[term] for term in found), 0, 0], reverse=True)
+    return [sum(heaviest_first), *heaviest_first[:2], hits / n_words, weighted / n_words]
 
 
 def _proximity(words: list[str], offensive: set[str]) -> tuple[float, float]:

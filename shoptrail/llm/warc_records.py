@@ -167,8 +167,8 @@ def _read_headers(content: BinaryIO) -> dict[str, str]:
             headers[name] += f" {line.strip()}"
         else:
             name, _, value = line.partition(":")
-            name = name.strip().lower()
-            headers[name] = f"{headers[name]}, {value.strip()}" if name in headers else value.strip()
+            name, value = name.strip().lower(), value.strip()
+            headers[name] = f"{headers[name]}, {value}" if name in headers else value
     return headers
 
 
