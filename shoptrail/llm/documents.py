@@ -61,8 +61,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 
 def words(text: Column) -> Column:
     """The runs of word characters in a text, in their order."""
+    return F.array_remove(split_at_blanks(text), "")
+
+
+def split_at_blanks(text: Column) -> Column:
+    """Like :func:`words`, but with an empty string wherever two blanks meet."""
     # Splitting at one fixed character takes about half the time of matching each word.
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+    return F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " ")
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

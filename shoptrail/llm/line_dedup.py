@@ -1,9 +1,9 @@
 """Removing the lines that repeat an earlier line of the corpus, word for word or nearly.
 
-A line is the set of its words, which compare exactly. It goes if any earlier line, whether that
-stays or not, has a Jaccard similarity of at least the threshold with it. Earlier means in a
-document with a smaller id (null first), or further up in the same one. Lines without a word
-always stay. See :mod:`shoptrail.llm.documents` for other odd input.
+A line is the set of its words, each known by a 64-bit hash of its exact spelling. It goes if any
+earlier line, whether that stays or not, has a Jaccard similarity of at least the threshold with
+it. Earlier means in a document with a smaller id (null first), or further up in the same one.
+Lines without a word always stay. See :mod:`shoptrail.llm.documents` for other odd input.
 
 The join is exact, and uses only built-in Spark functions. It follows Xiao et al., "Efficient
 Similarity Joins for Near Duplicate Detection" (2008), with the bitmap filter of Sandes et al.
@@ -11,16 +11,17 @@ Similarity Joins for Near Duplicate Detection" (2008), with the bitmap filter of
 partner and never produce pairs, however many near copies a line has.
 """
 
+import zlib
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.documents import WORD_CHARACTER, keyed_rows, keyed_texts, let, words
-from shoptrail.operators.skew import lookup_join
+from shoptrail.llm.documents import WORD_CHARACTER, keyed_rows, keyed_texts, let, split_at_blanks
+from shoptrail.operators.bloom import possible_matches
 from shoptrail.session import default_settings
-from shoptrail.storage.scratch import materialize, materialized
+from shoptrail.storage.scratch import cached, materialize, materialized
 
 THRESHOLD = 0.8
 
@@ -28,6 +29,10 @@ THRESHOLD = 0.8
 # share a slot seem commoner than they are. That costs time but no match: any fixed order is exact.
 RARITY_SLOTS = 1 << 20
 
+# A slot is one byte, and Spark's cheapest way to make a number of a byte is its checksum. So the
+# levels of frequency are written as the bytes in the order of their checksums.
+_LEVEL_BYTES = sorted(range(256), key=lambda byte: zlib.crc32(bytes([byte])))
+
 # Each step is stored before the next begins, so its shuffle files are not needed again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -44,20 +49,25 @@ class _Jaccard:
         may_differ = size * (self.denominator - self.numerator) / self.denominator
         return (F.floor(may_differ) + 1).cast("int")
 
+    def reach(self, size: Column, position: Column) -> Column:
+        """The size of the longest line that can match if it lacks all tokens before ``position``.
+
+        At position 0 this is the length filter, and further on the positional filter.
+        """
+        room = (size - position) * (self.denominator + self.numerator) / self.numerator
+        return F.floor(room) - size
+
     def may_match(self) -> Column:
-        """The length, positional and bitmap filters, each an upper bound of the overlap."""
-        by_length = F.least("a.size", "b.size")
-        by_position = F.least("a.remaining", "b.remaining")
-        differing = F.expr("bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)")
-        by_bitmap = F.shiftright(F.col("a.size") + F.col("b.size") - differing, 1)
-        return self._suffices(by_length) & self._suffices(by_position) & self._suffices(by_bitmap)
+        differing = F.expr("bigint(bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high))")
+        return self._allows(differing) & F.expr("b.size <= a.reach AND a.size <= b.reach")
 
     def matches(self) -> Column:
-        return self._suffices(F.size(F.array_intersect("a.words", "b.words")).cast("bigint"))
+        shared = F.size(F.array_intersect("a.tokens", "b.tokens"))
+        return self._allows(F.expr("a.size + b.size") - 2 * shared)
 
-    def _suffices(self, overlap: Column) -> Column:
-        sizes = F.col("a.size") + F.col("b.size")
-        return overlap * (self.denominator + self.numerator) >= sizes * self.numerator
+    def _allows(self, differing: Column) -> Column:
+        allowed = F.expr("a.size + b.size") * (self.denominator - self.numerator)
+        return differing * (self.denominator + self.numerator) <= allowed
 
 
 def report_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -70,7 +80,7 @@ def report_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Data
 def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` with their remaining text. Those that lose all their words go."""
     remaining = _rewritten(docs, threshold).where(
-        F.col("kept_lines").isNotNull() | ~_row_text().rlike(WORD_CHARACTER)
+        (F.size("kept_lines") > 0) | ~_row_text().rlike(WORD_CHARACTER)
     )
     edited = F.col("row").withField("text", F.col("text"))
     return remaining.select(edited.alias("row")).select("row.*")
@@ -104,46 +114,58 @@ def _rewritten(docs: DataFrame, threshold: float) -> DataFrame:
 
 
 def _kept_lines(docs: DataFrame, threshold: float) -> DataFrame:
-    """For each ``doc`` that has any, the numbers of its lines with words and no earlier match."""
+    """For each ``doc`` with words, the numbers of its lines that have some and no earlier match."""
     if not 0.001 <= threshold <= 1:
         raise ValueError("the threshold must be between 0.001 and 1")
     jaccard = _Jaccard(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
-    lines = (
-        keyed_texts(docs)
-        .select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .select(F.struct("doc", "number").alias("place"), "line")
-    )
     with (
         default_settings(docs.sparkSession, _FREE_SHUFFLES),
-        materialized(_token_sets(lines), "token-sets") as sets,
-        materialized(_contested(_prefix_entries(sets, jaccard), jaccard), "entries") as entries,
-        materialized(_candidates(entries, sets, lines), "candidates") as candidates,
+        cached(_token_sets(docs)) as sets,
+        materialized(_prefixes(sets, jaccard), "prefixes") as prefixes,
+        materialized(_contested(prefixes, jaccard), "entries") as entries,
     ):
-        kept = sets.where("size > 0").join(_later_matches(candidates, jaccard), "line_id", "anti")
-        numbers = F.collect_list("place.number").alias("kept_lines")
-        return materialize(kept.groupBy("place.doc").agg(numbers), "kept-lines")
+        candidates = possible_matches(sets, entries, ["line_hash"]).join(entries, "line_hash")
+        is_later_match = F.expr("a.place > b.place") & jaccard.may_match() & jaccard.matches()
+        with materialized(candidates, "candidates") as stored:
+            kept = _except(sets.where("size > 0"), _with_partner(stored, is_later_match))
+            return materialize(kept, "kept-lines")
+
+
+def _except(lines: DataFrame, matched: DataFrame) -> DataFrame:
+    """Per document, the numbers of those ``lines`` that are not ``matched``, in one shuffle."""
+    # A matched line is entered again as the complement of its number, and the two cancel out.
+    entered = lines.select("place.doc.*", "place.number").union(
+        matched.selectExpr("place.doc.*", "~place.number")
+    )
+    numbers = F.collect_list("number")
+    kept = F.array_except(numbers, F.transform(numbers, lambda number: F.bitwise_not(number)))
+    by_document = entered.groupBy("doc_id", "digest").agg(kept.alias("kept_lines"))
+    return by_document.select(F.struct("doc_id", "digest").alias("doc"), "kept_lines")
 
 
-def _token_sets(lines: DataFrame) -> DataFrame:
-    """One row per distinct line, at its first place, with a hash of each of its distinct words."""
-    tokens = F.transform(F.array_distinct(words(F.col("line"))), lambda word: F.hash(word))
+def _token_sets(docs: DataFrame) -> DataFrame:
+    """One row per distinct line, at its first ``place``, with the hashes of its distinct words."""
+    hashes = F.transform(split_at_blanks(F.col("line")), lambda word: F.xxhash64(word))
+    tokens = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
     return (
-        lines.groupBy("line")
-        .agg(F.min("place").alias("place"))
-        .select(F.monotonically_increasing_id().alias("line_id"), "place", tokens.alias("tokens"))
+        keyed_texts(docs)
+        .select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .groupBy(F.xxhash64("line").alias("line_hash"), "line")
+        .agg(F.min(F.struct("doc", "number")).alias("place"))
+        .select("line_hash", "place", tokens.alias("tokens"))
         .withColumn("size", F.size("tokens").cast("bigint"))
     )
 
 
 def _frequency_levels(sets: DataFrame) -> bytes:
-    """For each slot, the logarithm of the number of lines with a token in it, from 0 to 127."""
-    slots = sets.select(F.explode_outer("tokens").alias("token")).select(_slot(F.col("token")))
-    level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
+    """For each slot, the logarithm of the number of lines with a token in it."""
+    slots = sets.select(F.explode("tokens").alias("token")).select(_slot(F.col("token")))
+    level = F.floor(4 * F.log2("count"))
     by_level = slots.groupBy("slot").count().groupBy(level).agg(F.collect_list("slot"))
     levels = bytearray(RARITY_SLOTS)
     for value, its_slots in by_level.collect():
         for slot in its_slots:
-            levels[slot] = value
+            levels[slot] = _LEVEL_BYTES[value]
     return bytes(levels)
 
 
@@ -151,66 +173,49 @@ def _slot(token: Column) -> Column:
     return token.bitwiseAND(RARITY_SLOTS - 1).alias("slot")
 
 
-def _prefix_entries(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """One row per token in a line's prefix, with the number of tokens ``remaining`` from there.
+def _prefixes(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """Each line's ``prefix``: the ranks of its first tokens in the order from rare to common.
 
-    Each token flips one bit of ``low`` or ``high``, so two lines differ in at least as many
+    Each token also flips one bit of ``low`` or ``high``, so two lines differ in at least as many
     tokens as these differ in bits.
     """
     levels = F.lit(_frequency_levels(sets))
 
-    def rarest_first(token: Column) -> Column:
-        level = F.ascii(F.substring(levels, _slot(token) + 1, 1).cast("string")).cast("bigint")
+    def rank(token: Column) -> Column:
+        level = F.shiftleft(F.crc32(F.substring(levels, _slot(token) + 1, 1)), 31)
         # Arrays that cannot hold a null are sorted as primitives.
-        return F.coalesce(F.shiftleft(level, 32) + token, F.lit(0))
+        return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(token, 33)), F.lit(0))
+
+    def bitmap(of_tokens: str) -> Column:
+        flipped = f"if({of_tokens}, bits ^ shiftleft(1L, int(token & 63)), bits)"
+        return F.expr(f"aggregate(tokens, 0L, (bits, token) -> {flipped})")
 
-    bitmap = "aggregate(tokens, 0L, (bits, t) -> if(t {} 0, bits ^ shiftleft(1L, t), bits)) AS {}"
-    ordered = F.sort_array(F.transform("tokens", rarest_first))
-    prefixes = sets.select(
-        "line_id",
+    ranks = F.sort_array(F.transform("tokens", rank))
+    return sets.select(
+        "line_hash",
         "size",
-        F.expr(bitmap.format("<", "low")),
-        F.expr(bitmap.format(">=", "high")),
-        F.slice(ordered, 1, jaccard.prefix_length(F.col("size"))).alias("prefix"),
+        bitmap("token < 0").alias("low"),
+        bitmap("token >= 0").alias("high"),
+        F.slice(ranks, 1, jaccard.prefix_length(F.col("size"))).alias("prefix"),
     )
-    # The plain posexplode would compute each prefix again to see whether it is empty.
-    entries = prefixes.select("*", F.posexplode_outer("prefix").alias("position", "token"))
-    return entries.selectExpr(
-        "token", "line_id", "size", "low", "high", "size - position AS remaining"
-    )
-
 
-def _contested(entries: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """The entries that pass all filters with the same token of some other line."""
-    meet = F.expr("a.token = b.token AND a.line_id != b.line_id")
-    # As one opaque test, the filters add nothing to either side, and both share one shuffle.
-    passes = F.coalesce(jaccard.may_match(), F.lit(False))
-    return entries.alias("a").join(entries.alias("b"), passes & meet, "semi")
 
-
-def _candidates(entries: DataFrame, sets: DataFrame, lines: DataFrame) -> DataFrame:
-    """The contested lines with their text, and the ``groups`` in which they meet their partners.
-
-    A group is named after one line that has the token, not after the token. Near copies share
-    many tokens but few such lines, so their words are then shuffled about once.
-    """
-    leaders = entries.groupBy("token").agg(F.min("line_id").alias("leader"))
-    return (
-        lookup_join(entries, leaders, ["token"])
-        .groupBy("line_id", "low", "high", "leader")
-        .agg(F.max("remaining").alias("remaining"))
-        .groupBy("line_id", "low", "high")
-        .agg(F.collect_list(F.struct("leader", "remaining")).alias("groups"))
-        .join(sets.select("line_id", "place", "size"), "line_id")
-        .join(lines, "place")
-        .dropDuplicates(["place"])
+def _contested(prefixes: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """An entry for each token that may be the first which its line shares with a matching one."""
+    entries = (
+        prefixes.select("*", F.posexplode("prefix").alias("position", "rank"))
+        .withColumn("reach", jaccard.reach(F.col("size"), F.col("position")))
+        .withColumn("rank_before", F.get("prefix", F.col("position") - 1))
+        .drop("prefix", "position")
     )
+    may_be_first = F.expr("(a.rank_before = b.rank_before) IS NOT TRUE")
+    passes = jaccard.may_match() & may_be_first & F.expr("a.line_hash != b.line_hash")
+    return _with_partner(entries, passes).drop("size", "rank_before")
 
 
-def _later_matches(candidates: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """The ``line_id`` of each candidate whose words match those of an earlier one."""
-    with_words = candidates.withColumn("words", F.array_distinct(words(F.col("line"))))
-    members = with_words.select("*", F.inline("groups"))
-    meet = F.expr("a.leader = b.leader AND a.place > b.place")
-    verified = meet & jaccard.may_match() & jaccard.matches()
-    return members.alias("a").join(members.alias("b"), verified, "semi").select("line_id")
+def _with_partner(entries: DataFrame, test: Column) -> DataFrame:
+    """The entries ``a`` for which some entry ``b`` of the same rank passes the test."""
+    # As one opaque condition, the test adds no filter to either side, so both share one shuffle.
+    # Adaptive execution splits the entries of a rank that very many lines have.
+    meet = F.expr("a.rank = b.rank") & F.coalesce(test, F.lit(False))
+    return entries.alias("a").join(entries.alias("b"), meet, "semi")
