@@ -3,21 +3,24 @@
 Ids are passed around as bytes, each a little-endian unsigned 32-bit number.
 """
 
-from itertools import chain, islice
+import os
+from itertools import filterfalse, islice, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 
-# About 60 MB per task.
-REMEMBERED_WORDS = 400_000
+# About 40 MB per task. The words that come first are mostly the common ones.
+REMEMBERED_WORDS = 1_000_000
 
 # A word that is a token of its own and is found in hardly any text.
-_SEPARATOR = b"\x01"
+_SEPARATOR = "\x01"
 _WORDS_PER_CALL = 256
 
-_WHITE_SPACE_PROBE = b" It's 1  2\ta,\nb .\r\n\x0b\x0cend \n"
+_WHITE_SPACE_PROBE = pa.array([b" It's 1  2\ta,\nb .\r\n\x0b\x0cend \n"])
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -28,17 +31,17 @@ class Encoder:
     """Encodes whole texts, without special tokens, truncation or padding."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        return list(map(self._encode_one, texts))
+    def encode(self, texts: pa.BinaryArray) -> list[bytes]:
+        return list(map(self._encode_one, _decoded(texts)))
 
-    def _encode_one(self, text: bytes) -> bytes:
-        # A batch of one skips the offsets, and keeps the task to its one core.
-        batch = [text.decode(errors="replace")]
-        return pack_ids(self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)[0].ids)
+    def _encode_one(self, text: str) -> bytes:
+        return pack_ids(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
 
 class WordEncoder(Encoder):
@@ -50,24 +53,55 @@ class WordEncoder(Encoder):
     def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS) -> None:
         super().__init__(definition)
         self._capacity = remembered_words
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.binary())
         self._separator = self._encode_one(_SEPARATOR)
-        if self.encode([_WHITE_SPACE_PROBE]) != super().encode([_WHITE_SPACE_PROBE]):
+
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if mark := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(mark)]] = True
+
+        if self.encode(_WHITE_SPACE_PROBE) != super().encode(_WHITE_SPACE_PROBE):
             raise ValueError("this tokenizer heeds white space, so it cannot encode word by word")
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if len(self._known) > self._capacity:
-            # The words that came first are mostly the common ones.
-            self._known = dict(islice(self._known.items(), self._capacity * 3 // 4))
-        split = [text.split() for text in texts]
-        unknown = iter(set(chain.from_iterable(split)).difference(self._known))
-        while words := list(islice(unknown, _WORDS_PER_CALL)):
-            self._known.update(zip(words, self._encode_words(words)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Encode all words in one call if the separator then shows only between them."""
-        joined = self._encode_one((b" " + _SEPARATOR + b" ").join(words))
-        parts = joined.split(self._separator) if self._separator else []
-        is_clean = len(parts) == len(words) and not any(len(p) % ID_TYPE.itemsize for p in parts)
-        return parts if is_clean else super().encode(words)
+    def encode(self, texts: pa.BinaryArray) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts.view(pa.string()))
+        words = split.values.view(pa.binary()).dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+    def _ids_of(self, distinct_words: pa.BinaryArray) -> pa.BinaryArray:
+        known = self._ids.take(pc.index_in(distinct_words, self._words))
+        new_words = distinct_words.filter(known.is_null())
+        new_ids = pa.array(self._encode_words(_decoded(new_words)), pa.binary())
+        if room := self._capacity - len(self._words):
+            self._words = pa.concat_arrays([self._words, new_words[:room]])
+            self._ids = pa.concat_arrays([self._ids, new_ids[:room]])
+        return pc.replace_with_mask(known, known.is_null(), new_ids)
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode many words in one call where the ids can be told apart again, or else singly."""
+        encoded = {}
+        for select, cut in ((filter, self._cut_at_marks), (filterfalse, self._cut_at_separator)):
+            selected = select(str.isalpha, words)
+            while some := list(islice(selected, _WORDS_PER_CALL)):
+                if len(ids := cut(some)) != len(some):
+                    ids = map(self._encode_one, some)
+                encoded.update(zip(some, ids))
+        return list(map(encoded.__getitem__, words))
+
+    def _cut_at_marks(self, words: list[str]) -> list[bytes]:
+        """Every word of letters has a last token, and mostly no other, that is marked as an end."""
+        ids = self._encode_one(" ".join(words))
+        ends = (np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1) * ID_TYPE.itemsize
+        return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+    def _cut_at_separator(self, words: list[str]) -> list[bytes]:
+        if not self._separator:
+            return []
+        parts = self._encode_one(f" {_SEPARATOR} ".join(words)).split(self._separator)
+        return [] if any(len(part) % ID_TYPE.itemsize for part in parts) else parts
+
+
+def _decoded(texts: pa.BinaryArray) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]

@@ -46,7 +46,7 @@ SMALLEST_TASK_BYTES = 4 << 20
 
 # What a row costs besides its content, so that very short documents cannot overfill a task or pool.
 _ROW_WEIGHT = 32
-_ENCODED_AT_ONCE = 256 << 10
+_ENCODED_AT_ONCE = 4 << 20
 _SEQUENCES_PER_BATCH = 256
 
 
@@ -121,7 +121,7 @@ class Packer:
     def _cut(self, batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[Piece]:
         end, width = pack_ids([self.end_id]), ID_TYPE.itemsize
         for batch in bounded(batches, _ENCODED_AT_ONCE):
-            encoded = [ids + end for ids in encoder.encode(batch["text"].to_pylist())]
+            encoded = [ids + end for ids in encoder.encode(batch["text"])]
             for identity, ids in zip(batch["doc_id"].to_pylist(), encoded):
                 total = len(ids) // width
                 for start in range(0, total, self.sequence_length):
