@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.storage.scratch import materialize
+
 # Any character but the space and those from tab to carriage return.
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
@@ -42,21 +44,31 @@ def keyed_rows(docs: DataFrame, *also: Column) -> DataFrame:
     return docs.select(document_key(*also), F.struct("*").alias("row"))
 
 
+def join_findings(keyed: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join :func:`keyed_rows` with findings that have one row per ``doc``.
+
+    Those are stored first. Spark then broadcasts them if they are few, and otherwise can split
+    the rows of a document that is repeated very often.
+    """
+    return keyed.join(materialize(findings, "findings"), "doc", how)
+
+
 def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``doc`` in ``chosen``, even if it is repeated."""
-    return keyed_rows(docs).join(chosen, "doc", "semi").dropDuplicates(["doc"]).select("row.*")
+    """One row of ``docs`` for each ``doc`` in ``chosen``. Repeats fold up before the shuffle."""
+    return keyed_rows(docs).dropDuplicates(["doc"]).join(chosen, "doc", "semi").select("row.*")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """The distinct ``text`` and ``label`` of at most ``size`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``label``, and rows in which either is null are no labels. The
-    choice is by a hash of the id, so it is the same in every run.
+    choice is by a hash of the id, so it is the same in every run. Each id gives one text.
     """
     chosen = labels.select(doc_id(), "label").dropna()
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "label").limit(size)
     texts = docs.select(doc_id(), whole_text().alias("text"))
-    return texts.join(F.broadcast(chosen), "doc_id").select("text", "label").distinct()
+    found = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label")
+    return found.agg(F.min("text").alias("text")).select("text", "label").distinct()
 
 
 def words(text: Column) -> Column:

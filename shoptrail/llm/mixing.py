@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import map_texts, to_lists, to_matrix
-from shoptrail.llm.documents import keyed_rows, keyed_texts
+from shoptrail.llm.documents import join_findings, keyed_rows, keyed_texts
 from shoptrail.llm.domains import DomainClassifier
 from shoptrail.storage.scratch import materialize
 
@@ -98,7 +98,7 @@ def mix(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> Data
     """The rows of ``docs``, each as many times as :func:`plan_mixture` says."""
     copies = _planned(docs, classifier, mixture).groupBy("doc").agg(F.max("copies").alias("copies"))
     repeated = F.explode(F.array_repeat("row", F.col("copies"))).alias("row")
-    return keyed_rows(docs).join(copies, "doc").select(repeated).select("row.*")
+    return join_findings(keyed_rows(docs), copies, "inner").select(repeated).select("row.*")
 
 
 def _planned(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:

@@ -13,7 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.documents import WORD_CHARACTER, document_key, keyed_rows, let, whole_text, words
+from shoptrail.llm.documents import (
+    WORD_CHARACTER,
+    document_key,
+    join_findings,
+    keyed_rows,
+    let,
+    whole_text,
+    words,
+)
 from shoptrail.operators.skew import lookup_join
 from shoptrail.storage.scratch import materialize
 
@@ -95,7 +103,7 @@ def judge_documents(docs: DataFrame, host: Column, limits: Limits = Limits()) ->
 def drop_rejected(docs: DataFrame, host: Column, limits: Limits = Limits()) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_documents` keeps."""
     rejected = _judged(docs, host, limits).where("NOT kept").select("doc").distinct()
-    return keyed_rows(docs, host).join(rejected, "doc", "anti").select("row.*")
+    return join_findings(keyed_rows(docs, host), rejected, "anti").select("row.*")
 
 
 def judge_hosts(docs: DataFrame, host: Column, limits: Limits = Limits()) -> DataFrame:
