@@ -19,11 +19,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shoptrail.llm.batches import BATCH_BYTES, chunked
 from shoptrail.llm.warc_records import OK, Record, gzip_member, read_records, serialize, sha1_base32
 from shoptrail.operators.skew import lookup_join
+from shoptrail.sources.listing import skipped_by_spark
 from shoptrail.sources.store import open_in_place
 from shoptrail.storage.files import Files
 from shoptrail.storage.scratch import materialize, materialized
 
 IN_MEMORY_BYTES = 64 << 20
+_SUFFIX = ".warc.gz"
 
 # The header that carries a page's id.
 PAGE_ID = "WARC-Page-ID"
@@ -64,16 +66,20 @@ def read_warc(
     ``status``. ``payload_digest`` is the SHA-1 of the payload as read, in base 32. A revisit has
     no payload of its own.
 
-    Spark fetches archives of up to ``in_memory_bytes``. Larger ones are streamed through
-    ``pyarrow.fs``, which must be able to reach them. Both give the same rows.
+    Spark fetches archives of up to ``in_memory_bytes``. Larger ones, and those whose names it
+    hides, are streamed through ``pyarrow.fs``, which must be able to reach them. Both ways give
+    the same rows.
     """
     files = spark.read.load(
-        folder, format="binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True
+        folder, format="binaryFile", pathGlobFilter=f"*{_SUFFIX}", recursiveFileLookup=True
     )
     fetched = files.where(F.col("length") <= in_memory_bytes).select("path", "content")
-    streamed = files.where(F.col("length") > in_memory_bytes).select("path", F.lit(None))
+    streamed = files.where(F.col("length") > in_memory_bytes).select("path")
+    if skipped := skipped_by_spark(spark, folder, _SUFFIX):
+        streamed = streamed.union(spark.createDataFrame(skipped).where("size > 0").drop("size"))
+    archives = fetched.unionByName(streamed, allowMissingColumns=True)
     read = partial(_read_archives, with_payloads=with_payloads)
-    records = fetched.union(streamed).mapInArrow(read, from_arrow_schema(_RECORDS))
+    records = archives.mapInArrow(read, from_arrow_schema(_RECORDS))
     return records.withColumns({c: F.col("headers")[name] for c, name in _HEADER_COLUMNS.items()})
 
 
@@ -114,7 +120,7 @@ def write_warc(
         writer.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")
     files = Files(pages.sparkSession, folder)
     stems = [f"{folder}/{name.removesuffix('.txt')}" for name, _ in files.walk(folder, ".txt")]
-    files.move_all({f"{stem}.txt": f"{stem}.warc.gz" for stem in stems})
+    files.move_all({f"{stem}.txt": stem + _SUFFIX for stem in stems})
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,6 +67,7 @@ def test_the_given_pages(spark):
 def test_odd_pages(spark, tmp_path, as_if_large, min_revisit_bytes):
     folder = tmp_path / "my archives"
     warc.write_warc(_pages(spark, ODD_PAGES), str(folder), min_revisit_bytes, at("2020-01-02"), 5)
+    next(folder.glob("*.warc.gz")).rename(folder / "_hidden.warc.gz")
     found = warc.archived_pages(spark, str(folder)).where("status = 'ok'")
     assert rows(found, *COLUMNS) == in_order(_by_hand(ODD_PAGES, min_revisit_bytes))
 
