@@ -1,5 +1,9 @@
 """The stages one after another, and every query on a corpus without rows."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -68,3 +72,11 @@ def test_odd_documents_pass_through_all_stages(spark):
 )
 def test_an_empty_corpus_gives_an_empty_result(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
+
+
+def test_a_job_runs_as_a_program(tmp_path):
+    locations = ["--corpus", dataset("sf0.001"), "--output", str(tmp_path / "examples")]
+    program = [sys.executable, "-m", "shoptrail.llm", "chat-examples", *locations]
+    subprocess.run(program, check=True, timeout=300, cwd=Path(corpus_pipeline.__file__).parent)
+    conversations = {row["conv_id"] for row in given("conversations", "sf0.001")}
+    assert pq.read_table(tmp_path / "examples").num_rows == len(conversations)
