@@ -6,10 +6,13 @@ columns that they came with. Null texts count as empty, so the first stage drops
 empty table passes through all stages. Each operator's module tells how it treats other odd rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm import recipe
+from shoptrail.llm.launch import add_locations, launch
 from shoptrail.llm.line_dedup import remove_repeated_lines
 from shoptrail.llm.mixing import mix
 from shoptrail.llm.quality import drop_rejected
@@ -39,8 +42,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents, and give each piece with its ids and its place in a sequence."""
-    return recipe.packer().pieces(docs)
+    """Encode the documents, and give each piece's ids, their checksum and place in a sequence."""
+    return recipe.packer().pieces(docs).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 STAGES = [
@@ -58,3 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    launch(run, **vars(add_locations(ArgumentParser(description=run.__doc__)).parse_args()))
