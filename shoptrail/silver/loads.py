@@ -17,7 +17,7 @@ from shoptrail.schemas import EVENT_COLUMNS
 from shoptrail.silver.conversion import to_silver
 from shoptrail.storage.journal import Journal
 from shoptrail.storage.scratch import materialized
-from shoptrail.storage.table import Table, is_one_of, partition_values
+from shoptrail.storage.table import Table, is_one_of
 
 
 def deduplicate(events: DataFrame) -> DataFrame:
