@@ -33,8 +33,21 @@ RARITY_SLOTS = 1 << 20
 # levels of frequency are written as the bytes in the order of their checksums.
 _LEVEL_BYTES = sorted(range(256), key=lambda byte: zlib.crc32(bytes([byte])))
 
-# Each step is stored before the next begins, so its shuffle files are not needed again.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Lines with more tokens than this get a second bitmap, since one would let too many pairs through.
+SHORT_LINE = 64
+
+# A token in more prefixes than this, as in a huge group of near copies, is shared out in blocks.
+BLOCK_ENTRIES = 50_000
+# Such tokens are estimated from one line in so many. That decides only which task does what.
+_ESTIMATE_FROM = 64
+_MOST_CROWDED = 1000
+
+_SETTINGS = {
+    # Each step is stored before the next begins, so its shuffle files are not needed again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # What is stored is mostly hashes, which no dictionary shortens.
+    "parquet.enable.dictionary": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -58,7 +71,8 @@ class _Jaccard:
         return F.floor(room) - size
 
     def may_match(self) -> Column:
-        differing = F.expr("bigint(bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high))")
+        both, half = "(a.bitmap ^ b.bitmap)", "coalesce(a.half_bitmap ^ b.half_bitmap, 0)"
+        differing = F.expr(f"bigint(bit_count({half}) + bit_count({both} ^ {half}))")
         return self._allows(differing) & F.expr("b.size <= a.reach AND a.size <= b.reach")
 
     def matches(self) -> Column:
@@ -119,15 +133,15 @@ def _kept_lines(docs: DataFrame, threshold: float) -> DataFrame:
         raise ValueError("the threshold must be between 0.001 and 1")
     jaccard = _Jaccard(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
     with (
-        default_settings(docs.sparkSession, _FREE_SHUFFLES),
+        default_settings(docs.sparkSession, _SETTINGS),
         cached(_token_sets(docs)) as sets,
         materialized(_prefixes(sets, jaccard), "prefixes") as prefixes,
         materialized(_contested(prefixes, jaccard), "entries") as entries,
     ):
-        candidates = possible_matches(sets, entries, ["line_hash"]).join(entries, "line_hash")
+        suspects = possible_matches(sets, entries, ["line_hash"])
         is_later_match = F.expr("a.place > b.place") & jaccard.may_match() & jaccard.matches()
-        with materialized(candidates, "candidates") as stored:
-            kept = _except(sets.where("size > 0"), _with_partner(stored, is_later_match))
+        with materialized(_first_copies(suspects).join(entries, "line_hash"), "lines") as contested:
+            kept = _except(prefixes.where("size > 0"), _with_partner(contested, is_later_match))
             return materialize(kept, "kept-lines")
 
 
@@ -144,19 +158,25 @@ def _except(lines: DataFrame, matched: DataFrame) -> DataFrame:
 
 
 def _token_sets(docs: DataFrame) -> DataFrame:
-    """One row per distinct line, at its first ``place``, with the hashes of its distinct words."""
+    """One row per line, with its ``place`` and the hashes of its distinct words."""
     hashes = F.transform(split_at_blanks(F.col("line")), lambda word: F.xxhash64(word))
-    tokens = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
     return (
         keyed_texts(docs)
         .select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .groupBy(F.xxhash64("line").alias("line_hash"), "line")
-        .agg(F.min(F.struct("doc", "number")).alias("place"))
-        .select("line_hash", "place", tokens.alias("tokens"))
+        .select(
+            F.xxhash64("line").alias("line_hash"),
+            F.struct("doc", "number").alias("place"),
+            F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit(""))).alias("tokens"),
+        )
         .withColumn("size", F.size("tokens").cast("bigint"))
     )
 
 
+def _first_copies(lines: DataFrame) -> DataFrame:
+    """Of rows that differ only in ``place``, the earliest. Copies fold up before the shuffle."""
+    return lines.groupBy(*lines.drop("place").columns).agg(F.min("place").alias("place"))
+
+
 def _frequency_levels(sets: DataFrame) -> bytes:
     """For each slot, the logarithm of the number of lines with a token in it."""
     slots = sets.select(F.explode("tokens").alias("token")).select(_slot(F.col("token")))
@@ -174,10 +194,10 @@ def _slot(token: Column) -> Column:
 
 
 def _prefixes(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """Each line's ``prefix``: the ranks of its first tokens in the order from rare to common.
+    """Each distinct line's ``prefix``: the ranks of its first tokens, from rare to common.
 
-    Each token also flips one bit of ``low`` or ``high``, so two lines differ in at least as many
-    tokens as these differ in bits.
+    Each token also flips one bit of ``bitmap``, and half of the tokens one of ``half_bitmap``.
+    Two lines differ in at least as many tokens as their bitmaps of both halves differ in bits.
     """
     levels = F.lit(_frequency_levels(sets))
 
@@ -186,18 +206,18 @@ def _prefixes(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
         # Arrays that cannot hold a null are sorted as primitives.
         return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(token, 33)), F.lit(0))
 
-    def bitmap(of_tokens: str) -> Column:
-        flipped = f"if({of_tokens}, bits ^ shiftleft(1L, int(token & 63)), bits)"
+    def bitmap(flips: str) -> Column:
+        flipped = f"bits ^ shiftleft({flips}, int(token & 63))"
         return F.expr(f"aggregate(tokens, 0L, (bits, token) -> {flipped})")
 
-    ranks = F.sort_array(F.transform("tokens", rank))
-    return sets.select(
-        "line_hash",
-        "size",
-        bitmap("token < 0").alias("low"),
-        bitmap("token >= 0").alias("high"),
-        F.slice(ranks, 1, jaccard.prefix_length(F.col("size"))).alias("prefix"),
+    size, ranks = F.col("size"), F.sort_array(F.transform("tokens", rank))
+    prefixes = sets.select(
+        *("line_hash", "place", "size"),
+        bitmap("1L").alias("bitmap"),
+        F.when(size > SHORT_LINE, bitmap("shiftrightunsigned(token, 63)")).alias("half_bitmap"),
+        F.slice(ranks, 1, jaccard.prefix_length(size)).alias("prefix"),
     )
+    return _first_copies(prefixes)
 
 
 def _contested(prefixes: DataFrame, jaccard: _Jaccard) -> DataFrame:
@@ -206,7 +226,7 @@ def _contested(prefixes: DataFrame, jaccard: _Jaccard) -> DataFrame:
         prefixes.select("*", F.posexplode("prefix").alias("position", "rank"))
         .withColumn("reach", jaccard.reach(F.col("size"), F.col("position")))
         .withColumn("rank_before", F.get("prefix", F.col("position") - 1))
-        .drop("prefix", "position")
+        .drop("place", "prefix", "position")
     )
     may_be_first = F.expr("(a.rank_before = b.rank_before) IS NOT TRUE")
     passes = jaccard.may_match() & may_be_first & F.expr("a.line_hash != b.line_hash")
@@ -214,8 +234,32 @@ def _contested(prefixes: DataFrame, jaccard: _Jaccard) -> DataFrame:
 
 
 def _with_partner(entries: DataFrame, test: Column) -> DataFrame:
-    """The entries ``a`` for which some entry ``b`` of the same rank passes the test."""
-    # As one opaque condition, the test adds no filter to either side, so both share one shuffle.
-    # Adaptive execution splits the entries of a rank that very many lines have.
-    meet = F.expr("a.rank = b.rank") & F.coalesce(test, F.lit(False))
-    return entries.alias("a").join(entries.alias("b"), meet, "semi")
+    """The entries ``a`` for which some entry ``b`` of the same rank passes the test.
+
+    The entries of a crowded rank first search their own block. Among near copies that settles
+    almost all of them, and only the rest are sent to every block.
+    """
+
+    def search(seekers: DataFrame, among: DataFrame, keys: list[str], how: str) -> DataFrame:
+        # As one opaque condition, the test adds no filter to a side, so both share one shuffle.
+        meet = [F.coalesce(test, F.lit(False)), *[F.expr(f"a.{key} = b.{key}") for key in keys]]
+        return seekers.alias("a").join(among.alias("b"), meet, how)
+
+    if not (crowded := _crowded_ranks(entries)):
+        return search(entries, entries, ["rank"], "semi")
+    is_crowded, in_block = F.col("rank").isin(list(crowded)), ["rank", "block"]
+    blocks = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))[F.col("rank")]
+    ordinary = entries.where(~is_crowded)
+    blocked = entries.where(is_crowded).withColumn("block", F.pmod("line_hash", blocks))
+    alone = search(blocked, blocked, in_block, "anti")
+    everywhere = alone.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    found = search(blocked, blocked, in_block, "semi").drop("block")
+    found_elsewhere = search(everywhere, blocked, in_block, "semi").drop("block").distinct()
+    return search(ordinary, ordinary, ["rank"], "semi").union(found).union(found_elsewhere)
+
+
+def _crowded_ranks(entries: DataFrame) -> dict[int, int]:
+    """The ranks with the most entries, if they need several blocks, and how many."""
+    blocks = F.ceil(F.count("*") * _ESTIMATE_FROM / BLOCK_ENTRIES).alias("blocks")
+    sizes = entries.where(F.col("line_hash") % _ESTIMATE_FROM == 0).groupBy("rank").agg(blocks)
+    return dict(sizes.where("blocks > 1").orderBy(F.desc("blocks")).head(_MOST_CROWDED))

@@ -25,7 +25,7 @@ from tests.support import rows
 SCHEMA = pa.schema(
     {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
 )
-HOSTILE = [*CONTROL_STRINGS, "<|im_end|>\n", "<|im_start|>", "&#60;", "&#", "<", "|", "\n", "\ue000"]
+HOSTILE = [*CONTROL_STRINGS, "<|im_end|>\n", "<|im_start|>", "&#60;", "&#", *"<|\n\ue000"]
 TEXTS = strategies.text() | strategies.lists(strategies.sampled_from(HOSTILE)).map("".join)
 
 ODD_TURNS = [

@@ -36,11 +36,19 @@ def test_the_given_documents(spark, built_ins_only):
     assert any(removed for _, _, removed in expected)
 
 
-@pytest.mark.parametrize(("threshold", "slots"), [("0.8", 1 << 12), ("0.5", 4), ("1", 1 << 12)])
-def test_lines_close_to_the_threshold_whatever_the_order_of_tokens(
-    spark, as_if_large, monkeypatch, threshold, slots
-):
-    monkeypatch.setattr(line_dedup, "RARITY_SLOTS", slots)
+@pytest.mark.parametrize(
+    ("threshold", "settings"),
+    [
+        ("0.8", {}),
+        ("0.8", {"BLOCK_ENTRIES": 8, "_ESTIMATE_FROM": 2}),
+        ("0.5", {"RARITY_SLOTS": 4, "SHORT_LINE": 28}),
+        ("1", {}),
+    ],
+    ids=["as in production", "in small blocks", "in a poor order", "equal sets"],
+)
+def test_lines_close_to_the_threshold(spark, as_if_large, monkeypatch, threshold, settings):
+    for name, value in settings.items():
+        monkeypatch.setattr(line_dedup, name, value)
     chance = random.Random(5)
     originals = [prose(n, size, 400).split() for n, size in enumerate([1, 4, 5, 9, 10, 30, 300])]
 
