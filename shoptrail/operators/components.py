@@ -7,7 +7,8 @@ never grows, and a chain of n nodes takes about log n iterations rather than n.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import lookup_join
+from shoptrail.operators.skew import Salting, hot_share
+from shoptrail.session import shuffle_partitions
 from shoptrail.storage.scratch import Iteration
 
 
@@ -20,28 +21,36 @@ def connected_components(links: DataFrame) -> DataFrame:
     downward = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     iteration = Iteration(links.sparkSession, "links")
     current = iteration.advance(downward.where("node != root").distinct())
-    while not _is_stars(current):
-        current = iteration.advance(_large_star(current))
-        current = iteration.advance(_small_star(current))
-    return current
+    fanout = shuffle_partitions(links.sparkSession)
+    while True:
+        is_settled, hubs = _inspect(current, hot_share(fanout))
+        if is_settled:
+            return current
+        # The first step gives no node more downward links, so the hubs hold for the second too.
+        current = iteration.advance(_large_star(current, Salting(["root"], hubs, fanout)))
+        current = iteration.advance(_small_star(current, Salting(["node"], hubs, fanout)))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, by_root: Salting) -> DataFrame:
     """Re-point the links that arrive at a node to that node's least neighbour."""
     least = links.groupBy("node").agg(F.min("root").alias("least")).toDF("root", "least")
-    repointed = lookup_join(links, least, ["root"], "left")
+    repointed = by_root.join(links, least, "left")
     return repointed.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, by_node: Salting) -> DataFrame:
     """Link a node and all its smaller neighbours to the least of them."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
-    neighbours = lookup_join(links, least, ["node"]).where("root != least").select("root", "least")
+    neighbours = by_node.join(links, least).where("root != least").select("root", "least")
     return least.union(neighbours).toDF("node", "root").distinct()
 
 
-def _is_stars(links: DataFrame) -> bool:
-    """Whether every node that links downward has that one link and no other."""
-    ends = links.selectExpr("stack(2, node, true, root, false) AS (id, links_down)")
-    unsettled = ends.groupBy("id").agg((F.bool_or("links_down") & (F.count("*") > 1)).alias("open"))
-    return unsettled.where("open").isEmpty()
+def _inspect(links: DataFrame, hub_share: float) -> tuple[bool, list[int]]:
+    """Whether every node that links downward has no other link, and the hashes of the hubs.
+
+    A hub is an end of that share of the links, so there are at most ``2 / hub_share``.
+    """
+    ends = links.selectExpr("stack(2, node, true, root, false) AS (id, down)")
+    nodes = ends.groupBy("id").agg(F.bool_or("down").alias("down"), F.count("*").alias("links"))
+    hubs = F.collect_list(F.when(F.col("links") >= hub_share * links.count(), F.xxhash64("id")))
+    return tuple(nodes.agg(F.expr("count_if(down AND links > 1) = 0"), hubs).first())

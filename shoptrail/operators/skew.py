@@ -48,6 +48,11 @@ def heavy_hitters(rows: DataFrame, values: dict[str, Column], share: float) -> D
     )
 
 
+def hot_share(partitions: int) -> float:
+    """The share of all rows from which a key is worth spreading."""
+    return max(0.5 / partitions, SMALLEST_SHARE)
+
+
 @dataclass(frozen=True)
 class Salting:
     """A way to spread the rows of a table's hot keys over ``fanout`` partitions of a join.
@@ -64,7 +69,7 @@ class Salting:
     def detect(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
         """Scan ``rows`` for keys that would fill half a shuffle partition: 1,000 at most."""
         fanout = shuffle_partitions(rows.sparkSession)
-        hot = heavy_hitters(rows, {"key": F.xxhash64(*keys)}, max(0.5 / fanout, SMALLEST_SHARE))
+        hot = heavy_hitters(rows, {"key": F.xxhash64(*keys)}, hot_share(fanout))
         return cls(keys, [row.value for row in hot.collect()], fanout)
 
     @property
@@ -85,6 +90,10 @@ class Salting:
         last_salt = F.when(self._is_hot(), self.fanout - 1).otherwise(0)
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join of ``rows`` to a ``lookup`` with one row per key."""
+        return self.scatter(rows).join(self.replicate(lookup), self.join_keys, how).drop(SALT)
+
     def _is_hot(self) -> Column:
         return F.xxhash64(*self.keys).isin(self.hot_hashes)
 
@@ -97,8 +106,7 @@ def lookup_join(
     Adaptive execution does not split a skewed join next to an aggregation on the same keys,
     which is just where lookups come from. ``rows`` is read twice, so it should be a scan.
     """
-    salting = Salting.detect(rows, keys)
-    return salting.scatter(rows).join(salting.replicate(lookup), salting.join_keys, how).drop(SALT)
+    return Salting.detect(rows, keys).join(rows, lookup, how)
 
 
 def separate_groups(rows: DataFrame, column: str, partitions: Mapping[object, int]) -> DataFrame:
