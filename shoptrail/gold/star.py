@@ -13,6 +13,7 @@ from shoptrail.functions.dates import day_of_key
 from shoptrail.gold import dimensions, facts
 from shoptrail.lake import Lake
 from shoptrail.operators.calendar import latest_day
+from shoptrail.session import cluster_cores
 from shoptrail.sources.events import read_silver
 from shoptrail.storage.scratch import materialize
 from shoptrail.storage.table import Table
@@ -106,7 +107,7 @@ def build_star(
 
 
 def _write(lake: Lake, file_limits: FileLimits | None, name: str, rows: DataFrame) -> Table:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = cluster_cores(rows.sparkSession)
     limits = {**default_file_limits(cores), **(file_limits or {})}
     return dataclasses.replace(lake.table(name), max_files=limits.get(name)).overwrite(rows)
 

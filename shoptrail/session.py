@@ -74,3 +74,10 @@ def _set_where_silent(spark: SparkSession, settings: Mapping[str, str]) -> list[
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle has in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def cluster_cores(spark: SparkSession) -> int:
+    """The cores that the session has, or may get if it allocates executors as it needs them."""
+    executors = int(spark.conf.get("spark.dynamicAllocation.maxExecutors", "0"))
+    cores_each = int(spark.conf.get("spark.executor.cores", "1"))
+    return max(spark.sparkContext.defaultParallelism, executors * cores_each)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.concurrency import run_together
+from shoptrail.session import cluster_cores
 from shoptrail.storage.files import Files
 
 # A day or bucket as its folder spells it. Python's dates could not hold all days that Spark's can.
@@ -102,7 +103,7 @@ class Table:
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Share ``rows`` out among the tasks that will write them."""
-        cores = rows.sparkSession.sparkContext.defaultParallelism
+        cores = cluster_cores(rows.sparkSession)
         if self.tiny_partitions:
             # The cost is in opening files, so all cores take part however little data there is.
             return rows.repartition(cores, self.partition_by)
