@@ -46,14 +46,18 @@ def keyed_table(folder: str, name: str) -> Table:
     return Table(f"{folder}/{name}", _SCHEMAS[name])
 
 
+def key_map(folder: str) -> Table:
+    return surrogate_keys.key_map_table(f"{folder}/surrogate_keys")
+
+
 def update_keyed_star(events: DataFrame, delivery: Delivery, folder: str) -> None:
     """Give the delivery's new products and users their keys, and add it to all four tables.
 
     ``folder`` belongs to the keyed star alone. No earlier event is read again.
     """
-    spark, key_map = events.sparkSession, f"{folder}/surrogate_keys"
-    surrogate_keys.assign_keys(events, delivery, key_map, with_null_member=True)
-    keys = surrogate_keys.key_map_table(key_map).read(spark)
+    spark = events.sparkSession
+    surrogate_keys.assign_keys(events, delivery, key_map(folder).path, with_null_member=True)
+    keys = key_map(folder).read(spark)
 
     def keyed(rows: DataFrame, dimension: str) -> DataFrame:
         own = keys.where(F.col("dimension") == dimension).drop("dimension")
@@ -63,13 +67,8 @@ def update_keyed_star(events: DataFrame, delivery: Delivery, folder: str) -> Non
         totals = keyed(daily_facts.product_days(some_events), "product")
         return totals.drop("product_id", "first_delivery")
 
-    def update_product_fact() -> None:
-        fact = keyed_table(folder, "fact_product_daily")
-        ledger = Ledger(fact, product_days, [KEY, "date_key"], published=fact)
-        ledger.add(events, delivery, partial(daily_facts.add_up_product_days, keys=ledger.keys))
-
     def update_product_dimension() -> None:
-        current = _product_states(events, delivery, f"{folder}/product_ledger")
+        current = _product_states(events, delivery, folder)
         described = keyed(current.select("*", *category_levels()), "product")
         keyed_table(folder, "dim_product_attributes").overwrite(described)
 
@@ -78,7 +77,20 @@ def update_keyed_star(events: DataFrame, delivery: Delivery, folder: str) -> Non
         for name, rows in users.merged_user_tables(events, delivery, ledger).items():
             keyed_table(folder, name).overwrite(keyed(rows, "user"))
 
-    run_together(spark, [update_product_fact, update_product_dimension, update_users])
+    # This goes first, since it raises if the events lack what a missed delivery would need.
+    fact = keyed_table(folder, "fact_product_daily")
+    product_ledger = Ledger(fact, product_days, [KEY, "date_key"], published=fact)
+    add_up = partial(daily_facts.add_up_product_days, keys=product_ledger.keys)
+    product_ledger.add(events, delivery, add_up)
+    run_together(spark, [update_product_dimension, update_users])
+
+
+def rebuild_keyed_star(events: DataFrame, folder: str) -> None:
+    """Make all four tables again from all ``events``. Members keep the keys that they have."""
+    ledgers = keyed_table(folder, "fact_product_daily"), users.user_ledger(Lake(folder))
+    for table in (*ledgers, _product_states_table(folder)):
+        table.empty(events.sparkSession)
+    update_keyed_star(events, Delivery(0), folder)
 
 
 def member_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,9 +110,13 @@ def member_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, map(of, _SIDES))
 
 
-def _product_states(events: DataFrame, delivery: Delivery, path: str) -> DataFrame:
+def _product_states_table(folder: str) -> Table:
+    return Table(f"{folder}/product_ledger", _PRODUCT_STATES, BUCKET)
+
+
+def _product_states(events: DataFrame, delivery: Delivery, folder: str) -> DataFrame:
     """Each product's latest attributes so far. The null product has none."""
-    spark, table = events.sparkSession, Table(path, _PRODUCT_STATES, BUCKET)
+    spark, table = events.sparkSession, _product_states_table(folder)
     latest = partial(latest_state, keys=["product_id", BUCKET], attributes=PRODUCT_ATTRIBUTES)
 
     def summarize(some_events: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ checkpoints of streams.
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -16,6 +16,8 @@ from shoptrail.concurrency import run_together
 from shoptrail.features.store import Study, build_labelled_features
 from shoptrail.functions.parsing import parse
 from shoptrail.gold.star import BUILDERS, STAR_TABLES, FileLimits, build_star, build_tables
+from shoptrail.incremental.keyed_star import key_map, rebuild_keyed_star
+from shoptrail.incremental.surrogate_keys import key_map_table
 from shoptrail.incremental.users import user_ledger
 from shoptrail.lake import TABLE_NAMES, Lake
 from shoptrail.storage.files import Files
@@ -42,7 +44,8 @@ def erase_users(
     # Stored, so that Spark broadcasts the list only if it is small, and so that it may come from
     # a table that is about to change.
     with materialized(listed, "erased") as erased:
-        tables = [*map(lake.table, _FILTERED_TABLES), user_ledger(lake)]
+        key_maps = key_map_table(lake.path("surrogate_keys")), key_map(lake.path("keyed_star"))
+        tables = [*map(lake.table, _FILTERED_TABLES), user_ledger(lake), *key_maps]
         run_together(spark, [partial(_remove_rows, table, erased) for table in tables])
 
     events = lake.table("silver").read(spark)
@@ -52,6 +55,8 @@ def erase_users(
         partial(build_labelled_features, events, lake, study),
         partial(build_tables, further, events, lake, file_limits),
     ]
+    if lake.has(spark, "keyed_star"):
+        rebuilds.append(partial(rebuild_keyed_star, events, lake.path("keyed_star")))
     run_together(spark, rebuilds)
     lake.publish(spark, [name for name in TABLE_NAMES if lake.has(spark, name)])
 
@@ -63,9 +68,7 @@ def _remove_rows(table: Table, erased: DataFrame) -> None:
     if not Files(spark, table.path).exists(table.path):
         return
     journal, stored = Journal.open(spark, table), table.read(spark)
-    is_raw = dict(stored.dtypes)["user_id"] == "string"
-    user_id = parse(F.col("user_id"), LongType()) if is_raw else F.col("user_id")
-    is_listed = user_id == F.col("erased_id")
+    is_listed = _user_of(stored) == F.col("erased_id")
     found = stored.join(erased, is_listed, "left_semi")
 
     if has_leftovers(spark, table) or not (table.partition_by or found.isEmpty()):
@@ -73,3 +76,11 @@ def _remove_rows(table: Table, erased: DataFrame) -> None:
     elif table.partition_by and (touched := partition_values(found, table.partition_by)):
         remaining = table.read_partitions(spark, touched).join(erased, is_listed, "left_anti")
         journal.replace(f"erasure-{uuid4().hex}", remaining, also_empty=touched)
+
+
+def _user_of(stored: DataFrame) -> Column:
+    """The user of a row of a key map, of raw events, or of any typed table."""
+    if "natural_id" in stored.columns:
+        return F.when(F.col("dimension") == "user", F.col("natural_id"))
+    is_raw = dict(stored.dtypes)["user_id"] == "string"
+    return parse(F.col("user_id"), LongType()) if is_raw else F.col("user_id")

@@ -8,7 +8,7 @@ import pytest
 
 from shoptrail.features.store import build_scoring_features
 from shoptrail.gold.star import BUILDERS, STAR_TABLES, build_table
-from shoptrail.incremental import users
+from shoptrail.incremental import keyed_star, users
 from shoptrail.incremental.deliveries import deliveries_between
 from shoptrail.lake import Lake
 from shoptrail.plans import erasure, queries, sql
@@ -82,8 +82,12 @@ def test_a_stopped_erasure_is_completed_and_leaves_the_user_in_no_file(spark, tm
     lake, raw = Lake(str(tmp_path), "erased"), bronze(spark, RAW)
     lake.table("bronze").overwrite(raw)
     apply_bronze_delivery(raw, FIRST, lake)
-    build_scoring_features(lake.table("silver").read(spark), lake.path("scoring_features"))
-    build_table("dim_product_attributes", lake.table("silver").read(spark), lake)
+    events, keyed = lake.table("silver").read(spark), lake.path("keyed_star")
+    build_scoring_features(events, lake.path("scoring_features"))
+    build_table("dim_product_attributes", events, lake)
+    keyed_star.update_keyed_star(events, FIRST, keyed)
+    others = "dimension = 'user' AND natural_id IS DISTINCT FROM 7"
+    other_members = rows(keyed_star.member_totals(spark, keyed).where(others))
     silver = Path(lake.path("silver"))
     shutil.copytree(silver / "event_date=2019-10-01", silver / "_journal/staged-by-a-killed-job")
 
@@ -96,7 +100,9 @@ def test_a_stopped_erasure_is_completed_and_leaves_the_user_in_no_file(spark, tm
 
     for file in tmp_path.rglob("*.parquet"):
         for row in pq.ParquetFile(file).read().to_pylist():
-            assert row.get("user_id") not in (7, "7", " 007") and row.get("brand") != "only seven's"
+            assert row.get("user_id", row.get("natural_id")) not in (7, "7", " 007")
+            assert row.get("brand") != "only seven's"
+    assert rows(keyed_star.member_totals(spark, keyed).where("dimension = 'user'")) == other_members
 
     remaining = raw.where("user_id NOT IN ('7', ' 007')")
     assert_same(lake.read_published(spark, "bronze"), remaining)
