@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from os.path import commonprefix
 from typing import NamedTuple
 
-_REFERENCE = "&#([0-9]{1,7});"
+_ENTITY = "&#([0-9]{1,7});"
 # A private-use character, which takes the place of a text to show the markup around it.
 _PROBE = "\ue000"
 
@@ -44,14 +44,14 @@ class ChatTemplate:
 
     def __init__(self, render: Callable[[list[Turn]], str], control_strings: Sequence[str]) -> None:
         self._render = render
-        unsafe = "|".join([*map(re.escape, control_strings), _REFERENCE])
+        unsafe = "|".join([*map(re.escape, control_strings), _ENTITY])
         self._unsafe = re.compile(unsafe)
         self._unsafe_start = re.compile(f"(?={unsafe}).", re.DOTALL)
 
     def escape(self, text: str) -> str:
-        """Write the first character of each control string as a reference such as ``&#60;``.
+        """Write the first character of each control string as an entity such as ``&#60;``.
 
-        References that are there already get the same treatment, so :func:`unescape` restores
+        Entities that are there already get the same treatment, so :func:`unescape` restores
         every text. Ordinary text is not changed.
         """
         if not self._unsafe.search(text):
@@ -75,7 +75,7 @@ class ChatTemplate:
 
 
 def unescape(text: str) -> str:
-    return re.sub(_REFERENCE, lambda match: chr(int(match[1])), text)
+    return re.sub(_ENTITY, lambda match: chr(int(match[1])), text)
 
 
 def _markup_lengths(added: str, probed: str) -> tuple[int, int]:

@@ -1,7 +1,7 @@
 """Counting the tokens that a SentencePiece BPE model makes of each document.
 
 A batch of texts is cut into pre-tokens, across whose borders no piece reaches. The distinct ones
-lie end to end in one array of symbols. In each round, every pre-token merges its best pair at
+lie end to end in one array of symbols. In each pass, every pre-token merges its best pair at
 the same time, and those that have none left drop out. What survives is counted.
 
 Strings such as ``<s>`` are ordinary text, nothing is added at either end, and an empty text has
@@ -24,7 +24,7 @@ from shoptrail.llm.documents import doc_id, whole_text
 # How SentencePiece writes a space.
 SPACE = "▁"
 
-# One merge per round takes quadratic time, so longer pre-tokens make the same merges from a heap.
+# One merge per pass takes quadratic time, so longer pre-tokens make the same merges from a heap.
 LONGEST_IN_ARRAYS = 256
 
 # The first code points that take two, three and four bytes in UTF-8.
