@@ -17,7 +17,7 @@ from shoptrail.llm.line_dedup import remove_repeated_lines
 from shoptrail.llm.mixing import mix
 from shoptrail.llm.quality import drop_rejected
 from shoptrail.llm.simhash import drop_near_duplicates
-from shoptrail.storage.scratch import materialize
+from shoptrail.storage.scratch import Iteration
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +57,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the corpus's documents, storing each result for the next to read."""
-    docs = recipe.table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    docs, results = recipe.table(spark, sf_dir, "documents"), Iteration(spark, "corpus")
+    for _, stage in STAGES:
+        docs = results.advance(stage(spark, docs, sf_dir))
     return docs
 
 
