@@ -15,7 +15,7 @@ from shoptrail.lake import Lake
 from shoptrail.operators.calendar import latest_day
 from shoptrail.session import cluster_cores
 from shoptrail.sources.events import read_silver
-from shoptrail.storage.scratch import materialize
+from shoptrail.storage.scratch import materialized
 from shoptrail.storage.table import Table
 
 FileLimits = Mapping[str, int]
@@ -97,10 +97,13 @@ def build_star(
         build("dim_products", build("fact_product_daily", events).read(spark))
 
     def users() -> None:
-        per_user = materialize(facts.user_totals(events), "users")
-        as_of = latest_day(per_user, "last_event_date")
-        _write(lake, file_limits, "dim_users", dimensions.dim_users_from(per_user))
-        _write(lake, file_limits, "fact_user", facts.fact_user_from(per_user, as_of))
+        with materialized(facts.user_totals(events), "users") as per_user:
+            as_of = latest_day(per_user, "last_event_date")
+            tables = {
+                "dim_users": dimensions.dim_users_from(per_user),
+                "fact_user": facts.fact_user_from(per_user, as_of),
+            }
+            run_together(spark, [partial(_write, lake, file_limits, *t) for t in tables.items()])
 
     on_their_own = ("dim_categories", "dim_brands", "fact_hourly_traffic")
     run_together(spark, [users, days, products, *[partial(build, n, events) for n in on_their_own]])

@@ -35,7 +35,8 @@ def apply_bronze_delivery(
 
     The lake may come from the batch jobs or from earlier deliveries. The first delivery after a
     batch build reads all of silver once, to seed the ledgers. Later ones read only the days that
-    they touch, and the days of the features only if they touch one of those.
+    they touch, and the days of the features only if they touch one of those. Further gold tables,
+    such as the product attributes, are left to the batch job.
     """
     spark, silver = bronze.sparkSession, lake.table("silver")
     with materialized(to_silver(delivery.rows(bronze)), "delivery") as arrivals:

@@ -1,6 +1,7 @@
 """Small control files and renames, on whichever file system Spark itself uses for a path."""
 
-from collections.abc import Iterator, Mapping
+import functools
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
@@ -14,6 +15,7 @@ class Files:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(location).getFileSystem(settings)
@@ -78,13 +80,30 @@ class Files:
 
         Unlike Spark's listing, this includes empty files and names that start with ``_`` or ``.``.
         """
-        for entry in self._system.listStatus(self._path(folder)):
-            name = entry.getPath().getName()
-            if entry.isDirectory():
+        for path, is_folder, size in self._list(folder, "getPath", "isDirectory", "getLen"):
+            name = path.rpartition("/")[2]
+            if is_folder == "true":
                 inside = self.walk(f"{folder}/{name}", suffix)
                 yield from ((f"{name}/{file}", size) for file, size in inside)
             elif name.endswith(suffix):
-                yield name, entry.getLen()
+                yield name, int(size)
+
+    def _list(self, folder: str, *getters: str) -> Iterator[tuple[str, ...]]:
+        """These properties of each entry as text, in a few calls to the JVM for any number."""
+        iterate, getter_of, collect, join = self._bulk_functions
+        entries = self._system.listStatus(self._path(folder))
+        columns = [join(collect(iterate(entries), getter_of(name)), "\0") for name in getters]
+        return zip(*[column.split("\0") for column in columns if column])
+
+    @functools.cached_property
+    def _bulk_functions(self) -> tuple[Callable, ...]:
+        commons = self._jvm.org.apache.commons
+        return (
+            commons.collections4.IteratorUtils.getIterator,
+            commons.collections4.TransformerUtils.invokerTransformer,
+            commons.collections4.CollectionUtils.collect,
+            commons.lang3.StringUtils.join,
+        )
 
     def make_own_folder(self, parent: str, label: str) -> str:
         """Create a folder with a name that nothing else has. Only these can be removed."""
