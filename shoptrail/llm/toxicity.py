@@ -37,6 +37,9 @@ FOLDS = 5
 # Otherwise all texts serve both purposes.
 CALIBRATION_TEXTS = 10
 
+# A leaf of a tree rests on at least this many texts, unless there are very few toxic ones.
+LEAF_TEXTS = 5
+
 # A term enters the lexicon if it is in so many toxic texts, and so much likelier in such a text.
 MIN_TOXIC_TEXTS = 3
 MIN_LIKELIHOOD_RATIO = 20
@@ -104,8 +107,7 @@ def train_toxicity_model(
         # The sample is small, and one partition in a fixed order gives the same trees each time.
         featured = reduce(DataFrame.union, folds).repartition(1).sortWithinPartitions("values")
         with materialized(featured, "features") as training:
-            set_aside = min(sizes[0, 0], sizes[0, 1]) >= CALIBRATION_TEXTS
-            return ToxicityModel(lexicon, _fit(_vectorized(training), set_aside, trees))
+            return ToxicityModel(lexicon, _fit(_vectorized(training), sizes, trees))
 
 
 def _learn_lexicons(examples: DataFrame, sizes: Counter) -> list[Lexicon]:
@@ -153,9 +155,13 @@ def _vectorized(featured: DataFrame) -> DataFrame:
     return featured.withColumn("features", array_to_vector("values"))
 
 
-def _fit(training: DataFrame, set_aside: bool, trees: int) -> PipelineModel:
+def _fit(training: DataFrame, sizes: Counter, trees: int) -> PipelineModel:
+    set_aside = min(sizes[0, 0], sizes[0, 1]) >= CALIBRATION_TEXTS
+    leaf = min(LEAF_TEXTS, 1 + sum(sizes[fold, 1] for fold in range(FOLDS)) // LEAF_TEXTS)
     # Most features are zero in most texts, so it takes many bins to resolve the others.
-    boosting = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, maxBins=256, seed=1)
+    boosting = GBTClassifier(
+        maxIter=trees, maxDepth=3, minInstancesPerNode=leaf, stepSize=0.3, maxBins=256, seed=1
+    )
     boosted = boosting.fit(training.where("fold > 0") if set_aside else training)
     scored = boosted.transform(training.where("fold = 0") if set_aside else training)
     isotonic = IsotonicRegression(
