@@ -57,7 +57,10 @@ def join_findings(keyed: DataFrame, findings: DataFrame, how: str) -> DataFrame:
 
 def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``doc`` in ``chosen``. Repeats fold up before the shuffle."""
-    return keyed_rows(docs).dropDuplicates(["doc"]).join(chosen, "doc", "semi").select("row.*")
+    marks = chosen.select("doc", F.lit(True).alias("is_chosen"))
+    both = keyed_rows(docs).unionByName(marks, allowMissingColumns=True)
+    met = both.groupBy("doc").agg(*[F.first(name, True).alias(name) for name in both.columns[1:]])
+    return met.where("is_chosen").select("row.*")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
