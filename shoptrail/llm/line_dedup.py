@@ -71,6 +71,7 @@ class _Jaccard:
         return F.floor(room) - size
 
     def may_match(self) -> Column:
+        """The bitmap filter, which rules out most pairs, and then the filters of :meth:`reach`."""
         both, half = "(a.bitmap ^ b.bitmap)", "coalesce(a.half_bitmap ^ b.half_bitmap, 0)"
         differing = F.expr(f"bigint(bit_count({half}) + bit_count({both} ^ {half}))")
         return self._allows(differing) & F.expr("b.size <= a.reach AND a.size <= b.reach")
@@ -166,7 +167,7 @@ def _token_sets(docs: DataFrame) -> DataFrame:
         .select(
             F.xxhash64("line").alias("line_hash"),
             F.struct("doc", "number").alias("place"),
-            F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit(""))).alias("tokens"),
+            F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("tokens"),
         )
         .withColumn("size", F.size("tokens").cast("bigint"))
     )
@@ -180,12 +181,12 @@ def _first_copies(lines: DataFrame) -> DataFrame:
 def _frequency_levels(sets: DataFrame) -> bytes:
     """For each slot, the logarithm of the number of lines with a token in it."""
     slots = sets.select(F.explode("tokens").alias("token")).select(_slot(F.col("token")))
-    level = F.floor(4 * F.log2("count"))
-    by_level = slots.groupBy("slot").count().groupBy(level).agg(F.collect_list("slot"))
+    counts = slots.groupBy("slot").count()
+    in_chunks = counts.groupBy(F.floor(4 * F.log2("count")), F.shiftright("slot", 14))
     levels = bytearray(RARITY_SLOTS)
-    for value, its_slots in by_level.collect():
-        for slot in its_slots:
-            levels[slot] = _LEVEL_BYTES[value]
+    for level, _, listed in in_chunks.agg(F.concat_ws(" ", F.collect_list("slot"))).collect():
+        for slot in listed.split():
+            levels[int(slot)] = _LEVEL_BYTES[level]
     return bytes(levels)
 
 
@@ -199,12 +200,12 @@ def _prefixes(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     Each token also flips one bit of ``bitmap``, and half of the tokens one of ``half_bitmap``.
     Two lines differ in at least as many tokens as their bitmaps of both halves differ in bits.
     """
-    levels = F.lit(_frequency_levels(sets))
+    # Substrings count from 1 and take position 0 for 1, so slot 0 borrows its neighbour's level.
+    levels = F.lit(_frequency_levels(sets)[1:])
 
     def rank(token: Column) -> Column:
-        level = F.shiftleft(F.crc32(F.substring(levels, _slot(token) + 1, 1)), 31)
-        # Arrays that cannot hold a null are sorted as primitives.
-        return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(token, 33)), F.lit(0))
+        level = F.shiftleft(F.crc32(F.substring(levels, _slot(token), 1)), 31)
+        return level.bitwiseOR(F.shiftrightunsigned(token, 33))
 
     def bitmap(flips: str) -> Column:
         flipped = f"bits ^ shiftleft({flips}, int(token & 63))"
