@@ -40,7 +40,7 @@ def check_headers(staged: DataFrame, otherwise: str = BAD_HEADER) -> DataFrame:
             F.min_by("line", "position").alias("first_line"),
             F.count_if("is_standard").alias("standard_headers"),
         )
-        .withColumn("header", header_names(F.col("first_line")))
+        .withColumn("header", F.expr(header_names("first_line")))
     )
     return files.select(
         "file_path",

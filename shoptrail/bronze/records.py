@@ -24,13 +24,14 @@ def parse_records(
     none; by default the fields are in the usual order. Empty and missing fields are null, and
     surplus ones are dropped.
     """
-    split = lines.where(F.col("line") != "").withColumn("fields", split_fields(F.col("line")))
-    fields = [
-        F.get("fields", index if positions is None else positions[index]).alias(name)
-        for index, name in enumerate(EVENT_COLUMNS)
-    ]
-    values = [field_value(F.col(name)).alias(name) for name in EVENT_COLUMNS]
-    return split.select(*keep, *fields).select(*keep, *values)
+    split = lines.where("line != ''").withColumn("fields", F.expr(split_fields("line")))
+    indexes = range(len(EVENT_COLUMNS))
+    if positions is not None:
+        split = split.withColumn("positions", positions)
+        indexes = [f"positions[{index}]" for index in indexes]
+    fields = [f"get(fields, {index}) AS {name}" for index, name in zip(indexes, EVENT_COLUMNS)]
+    values = [f"{field_value(name)} AS {name}" for name in EVENT_COLUMNS]
+    return split.selectExpr(*keep, *fields).selectExpr(*keep, *values)
 
 
 def stamp_load_time(records: DataFrame, loaded_at: datetime | None = None) -> DataFrame:

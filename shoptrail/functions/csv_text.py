@@ -2,31 +2,37 @@
 
 ``from_csv`` needs the number of fields in advance, but headers have to be read at whatever
 width they come. Splitting is also much cheaper for the many lines that hold no quote.
-"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+These functions take and give SQL. That reaches the JVM in one call, where a ``Column`` takes
+several for each of its parts: for every field, and anew for every batch of a stream.
+"""
 
 # A quoted or a bare field and the comma after it. Possessive, so that long fields do not recurse.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> str:
     """A line as an array of fields, quotes still in place. Read them with :func:`field_value`."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
+    return f"""
+        CASE
+            WHEN contains({line}, '"') THEN regexp_extract_all({line} || ',', '{_FIELD}', 1)
+            ELSE split({line}, ',')
+        END
+    """
 
 
-def field_value(field: Column) -> Column:
+def field_value(field: str) -> str:
     """A field without its quotes. An empty field is null, even if quoted."""
-    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(field.startswith('"') & field.endswith('"'), unquoted)
-        .otherwise(field)
-    )
+    return f"""
+        CASE
+            WHEN {field} IN ('', '""') THEN NULL
+            WHEN startswith({field}, '"') AND endswith({field}, '"')
+                THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+            ELSE {field}
+        END
+    """
 
 
-def header_names(line: Column) -> Column:
+def header_names(line: str) -> str:
     """The column names in a header line. A column without a name gets the empty string."""
-    return F.transform(split_fields(line), lambda field: F.coalesce(field_value(field), F.lit("")))
+    return f"transform({split_fields(line)}, field -> coalesce({field_value('field')}, ''))"

@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from shoptrail.functions.csv_text import field_value, split_fields
 from shoptrail.silver.mapping import apply_mapping
@@ -126,7 +125,8 @@ def test_a_mapping_that_does_not_fit_is_refused(spark, mapping, complaint):
 
 def _fields(spark, lines):
     table = spark.createDataFrame(pa.table({"n": range(len(lines)), "line": lines}))
-    parsed = table.select("n", F.transform(split_fields(F.col("line")), field_value))
+    values = f"transform({split_fields('line')}, field -> {field_value('field')})"
+    parsed = table.selectExpr("n", values)
     return [fields for _, fields in sorted(parsed.collect(), key=lambda row: row.n)]
 
 
