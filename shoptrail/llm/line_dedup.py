@@ -47,7 +47,11 @@ _SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # What is stored is mostly hashes, which no dictionary shortens.
     "parquet.enable.dictionary": "false",
+    # The lists that are collected hold only numbers, so a task can keep many before it must sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768",
 }
+# Every token of the corpus is counted, and by default few slots would fit into the fast hash map.
+_COUNTING_SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
 
 
 @dataclass(frozen=True)
@@ -183,8 +187,10 @@ def _frequency_levels(sets: DataFrame) -> bytes:
     slots = sets.select(F.explode("tokens").alias("token")).select(_slot(F.col("token")))
     counts = slots.groupBy("slot").count()
     in_chunks = counts.groupBy(F.floor(4 * F.log2("count")), F.shiftright("slot", 14))
+    with default_settings(sets.sparkSession, _COUNTING_SETTINGS):
+        chunks = in_chunks.agg(F.concat_ws(" ", F.collect_list("slot"))).collect()
     levels = bytearray(RARITY_SLOTS)
-    for level, _, listed in in_chunks.agg(F.concat_ws(" ", F.collect_list("slot"))).collect():
+    for level, _, listed in chunks:
         for slot in listed.split():
             levels[int(slot)] = _LEVEL_BYTES[level]
     return bytes(levels)
