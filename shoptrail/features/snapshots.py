@@ -2,7 +2,8 @@
 
 The periods of neighbouring cutoffs overlap. Rather than copy every event into each of them,
 the events are reduced first, to totals per user and day and to each user's distinct values.
-Each reduced row carries a bit mask of the periods that it belongs to.
+Each reduced row carries a bit mask of the periods that it belongs to, and a user's values with
+the same mask become one count. So even the busiest user has few rows when they meet in one task.
 """
 
 from collections.abc import Iterable, Sequence
@@ -93,12 +94,15 @@ def _totals_by_period(events: DataFrame, periods: int) -> DataFrame:
     parts = [days.withColumn("active_days", F.lit(1))] + [
         events.where(F.col(column).isNotNull())
         .groupBy("user_id", column)
-        .agg(mask, F.lit(1).alias(name))
-        .drop(column)
+        .agg(mask)
+        .groupBy("user_id", "mask")
+        .agg(F.count("*").alias(name))
         for name, column in behaviour.DISTINCT_COUNTS.items()
     ]
     return (
         reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        # While a user's rows are scattered, every task would hold totals for nearly every user.
+        .repartition("user_id")
         .fillna(0, list(behaviour.DISTINCT_COUNTS))
         .withColumn("period", F.explode(F.sequence(F.lit(0), F.lit(periods - 1))))
         .where(F.bit_get("mask", "period") == 1)

@@ -12,6 +12,7 @@ from shoptrail.features.store import Study, build_churn_features, build_propensi
 from shoptrail.functions.dates import Period
 from shoptrail.lake import table_at
 from shoptrail.sources.dataset import silver_events
+from shoptrail.storage.table import Table
 from tests.support import assert_same, day, event, physical_plan, rows, silver
 
 
@@ -69,6 +70,18 @@ def test_snapshots_equal_the_features_of_each_period(spark, datasets, tmp_path,
         )
 
 
+def test_a_users_rows_meet_before_they_are_copied_into_periods(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(Table, "overwrite_partitions", lambda _, result: written.append(result))
+    days = ["2019-10-01"] * 30 + ["2019-10-02"] * 20
+    events = [event(f"{on} 10:00:00", user_session=f"s{n % 40}") for n, on in enumerate(days)]
+    cutoffs = [day("2019-10-02"), day("2019-10-03"), day("2019-10-04")]
+    snapshots.backfill_snapshots(silver(spark, events), str(tmp_path), cutoffs, 2)
+    shuffles = [line for line in physical_plan(written[0]).splitlines() if "Exchange" in line]
+    assert shuffles and not [line for line in shuffles if "period" in line]
+    assert rows(written[0], "cutoff_date", "total_sessions") == list(zip(cutoffs, [30, 40, 20]))
+
+
 def test_one_snapshot_can_be_replaced_even_by_nothing(spark, tmp_path):
     first, second, third = (day(f"2019-10-0{n}") for n in (2, 3, 4))
 
