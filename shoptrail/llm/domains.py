@@ -7,6 +7,7 @@ languages, scripts, markup and boilerplate alike.
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,9 +44,16 @@ def train_domain_classifier(
     examples = labelled_sample(docs, labels, max_examples).select(
         "text", F.col("label").cast("string"), F.xxhash64("text", "label").alias("order")
     )
-    sample = map_texts(
+    profiled = map_texts(
         examples, lambda texts: [to_lists(trigram_profiles(texts))], "profile array<float>"
-    ).toArrow()
+    )
+    classifier = _learn(profiled.toArrow())
+    # Arrow would otherwise hold on to the sample's memory while all later jobs run.
+    pa.default_memory_pool().release_unused()
+    return classifier
+
+
+def _learn(sample: pa.Table) -> DomainClassifier:
     if not len(sample):
         return DomainClassifier(("unknown",), np.zeros((1 << FEATURE_BITS, 1)), np.zeros(1))
     sample = sample.sort_by("order")

@@ -11,13 +11,15 @@ Similarity Joins for Near Duplicate Detection" (2008), with the bitmap filter of
 partner and never produce pairs, however many near copies a line has.
 """
 
-import zlib
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.llm.batches import to_lists
 from shoptrail.llm.documents import WORD_CHARACTER, keyed_rows, keyed_texts, let, split_at_blanks
 from shoptrail.operators.bloom import possible_matches
 from shoptrail.session import default_settings
@@ -29,10 +31,6 @@ THRESHOLD = 0.8
 # share a slot seem commoner than they are. That costs time but no match: any fixed order is exact.
 RARITY_SLOTS = 1 << 20
 
-# A slot is one byte, and Spark's cheapest way to make a number of a byte is its checksum. So the
-# levels of frequency are written as the bytes in the order of their checksums.
-_LEVEL_BYTES = sorted(range(256), key=lambda byte: zlib.crc32(bytes([byte])))
-
 # Lines with more tokens than this get a second bitmap, since one would let too many pairs through.
 SHORT_LINE = 64
 
@@ -182,18 +180,26 @@ def _first_copies(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*lines.drop("place").columns).agg(F.min("place").alias("place"))
 
 
-def _frequency_levels(sets: DataFrame) -> bytes:
-    """For each slot, the logarithm of the number of lines with a token in it."""
+def _frequency_levels(sets: DataFrame) -> DataFrame:
+    """One array: for each slot, the logarithm of the number of lines with a token in it."""
     slots = sets.select(F.explode("tokens").alias("token")).select(_slot(F.col("token")))
     counts = slots.groupBy("slot").count()
     in_chunks = counts.groupBy(F.floor(4 * F.log2("count")), F.shiftright("slot", 14))
     with default_settings(sets.sparkSession, _COUNTING_SETTINGS):
         chunks = in_chunks.agg(F.concat_ws(" ", F.collect_list("slot"))).collect()
-    levels = bytearray(RARITY_SLOTS)
+    levels = np.zeros((1, RARITY_SLOTS), np.int8)
     for level, _, listed in chunks:
-        for slot in listed.split():
-            levels[int(slot)] = _LEVEL_BYTES[level]
-    return bytes(levels)
+        levels[0, list(map(int, listed.split()))] = level + np.iinfo(np.int8).min
+    return sets.sparkSession.createDataFrame(pa.table({"by_slot": to_lists(levels)}))
+
+
+def _with_levels(sets: DataFrame) -> DataFrame:
+    """Add the frequency ``levels`` of each line's tokens."""
+    # As a literal, the table would be spelled out in every description of the plan that Spark makes
+    # and keeps. A lambda may not hold a subquery, but a column that is named only once is inlined.
+    levels = F.transform("tokens", lambda token: F.col("by_slot")[_slot(token)])
+    with_table = sets.withColumn("by_slot", _frequency_levels(sets).scalar())
+    return with_table.select(*sets.columns, levels.alias("levels"))
 
 
 def _slot(token: Column) -> Column:
@@ -206,19 +212,16 @@ def _prefixes(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     Each token also flips one bit of ``bitmap``, and half of the tokens one of ``half_bitmap``.
     Two lines differ in at least as many tokens as their bitmaps of both halves differ in bits.
     """
-    # Substrings count from 1 and take position 0 for 1, so slot 0 borrows its neighbour's level.
-    levels = F.lit(_frequency_levels(sets)[1:])
 
-    def rank(token: Column) -> Column:
-        level = F.shiftleft(F.crc32(F.substring(levels, _slot(token), 1)), 31)
-        return level.bitwiseOR(F.shiftrightunsigned(token, 33))
+    def rank(token: Column, level: Column) -> Column:
+        return F.shiftleft(level.cast("bigint"), 31).bitwiseOR(F.shiftrightunsigned(token, 33))
 
     def bitmap(flips: str) -> Column:
         flipped = f"bits ^ shiftleft({flips}, int(token & 63))"
         return F.expr(f"aggregate(tokens, 0L, (bits, token) -> {flipped})")
 
-    size, ranks = F.col("size"), F.sort_array(F.transform("tokens", rank))
-    prefixes = sets.select(
+    size, ranks = F.col("size"), F.sort_array(F.zip_with("tokens", "levels", rank))
+    prefixes = _with_levels(sets).select(
         *("line_hash", "place", "size"),
         bitmap("1L").alias("bitmap"),
         F.when(size > SHORT_LINE, bitmap("shiftrightunsigned(token, 63)")).alias("half_bitmap"),

@@ -7,7 +7,7 @@ import pytest
 
 from shoptrail.llm import line_dedup, queries
 from tests.llm.support import ODD_DOCUMENTS, WORD, document, documents, given, in_order, prose
-from tests.support import dataset, rows
+from tests.support import dataset, physical_plan, rows
 
 COLUMNS = ("doc_id", "text", "removed_lines")
 
@@ -81,6 +81,15 @@ def test_a_removed_line_still_removes_later_ones_and_emptied_documents_go(spark)
     ]
 
 
+def test_the_frequency_table_is_neither_in_the_plan_nor_in_each_row(spark):
+    sets = line_dedup._token_sets(documents(spark, [document(1, "a b c\na b\na")]))
+    plan = physical_plan(line_dedup._prefixes(sets, line_dedup._Jaccard(4, 5)))
+    assert len(plan) < line_dedup.RARITY_SLOTS // 10
+    assert "AS by_slot" not in plan
+    common, middling, rare = line_dedup._with_levels(sets).where("size = 3").first().levels
+    assert common > middling > rare
+
+
 def test_a_threshold_that_everything_meets_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         line_dedup.report_repeated_lines(documents(spark, []), 0)
