@@ -89,6 +89,14 @@ def split_at_blanks(text: Column) -> Column:
     return F.split(spaced, " ")
 
 
+def spaced_lines(text: Column) -> Column:
+    """The lines of a text, with a space for each of their blanks."""
+    # Bytes are searched faster than strings, and in UTF-8 these are part of no other character.
+    found = [F.contains(text.cast("binary"), F.lit(blank.encode())) for blank in "\t\r\x0b\x0c"]
+    spaced = F.when(reduce(or_, found), F.regexp_replace(text, r"[\x09\x0B-\x0D]", " "))
+    return F.split(spaced.otherwise(text), "\n")
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once.
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import to_lists
-from shoptrail.llm.documents import WORD_CHARACTER, keyed_rows, keyed_texts, let, split_at_blanks
+from shoptrail.llm.documents import WORD_CHARACTER, keyed_rows, keyed_texts, let, spaced_lines
 from shoptrail.operators.bloom import possible_matches
 from shoptrail.session import default_settings
 from shoptrail.storage.scratch import cached, materialize, materialized
@@ -34,6 +34,12 @@ RARITY_SLOTS = 1 << 20
 # Lines with more tokens than this get a second bitmap, since one would let too many pairs through.
 SHORT_LINE = 64
 
+# Spark compiles plain expressions but interprets lambdas. So this many tokens of a line each get an
+# expression of their own, and a lambda does the same for the others.
+_SPELLED_OUT = 64
+# Sorts after the rank of any token.
+_NO_RANK = 1 << 62
+
 # A token in more prefixes than this, as in a huge group of near copies, is shared out in blocks.
 BLOCK_ENTRIES = 50_000
 # Such tokens are estimated from one line in so many. That decides only which task does what.
@@ -156,16 +162,18 @@ def _except(lines: DataFrame, matched: DataFrame) -> DataFrame:
     )
     numbers = F.collect_list("number")
     kept = F.array_except(numbers, F.transform(numbers, lambda number: F.bitwise_not(number)))
-    by_document = entered.groupBy("doc_id", "digest").agg(kept.alias("kept_lines"))
+    # A document's lines are scattered, so lists begun before the shuffle would hold one line each.
+    gathered = entered.repartition("doc_id", "digest")
+    by_document = gathered.groupBy("doc_id", "digest").agg(kept.alias("kept_lines"))
     return by_document.select(F.struct("doc_id", "digest").alias("doc"), "kept_lines")
 
 
 def _token_sets(docs: DataFrame) -> DataFrame:
     """One row per line, with its ``place`` and the hashes of its distinct words."""
-    hashes = F.transform(split_at_blanks(F.col("line")), lambda word: F.xxhash64(word))
+    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
     return (
         keyed_texts(docs)
-        .select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .select("doc", F.posexplode(spaced_lines(F.col("text"))).alias("number", "line"))
         .select(
             F.xxhash64("line").alias("line_hash"),
             F.struct("doc", "number").alias("place"),
@@ -212,24 +220,38 @@ def _prefixes(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     Each token also flips one bit of ``bitmap``, and half of the tokens one of ``half_bitmap``.
     Two lines differ in at least as many tokens as their bitmaps of both halves differ in bits.
     """
+    tokens, more_tokens = _spelled_out("tokens")
+    levels, more_levels = _spelled_out("levels")
 
-    def rank(token: Column, level: Column) -> Column:
-        return F.shiftleft(level.cast("bigint"), 31).bitwiseOR(F.shiftrightunsigned(token, 33))
+    def rank(token: str, level: str) -> str:
+        ranked = f"shiftleft(bigint({level}), 31) | shiftrightunsigned({token}, 33)"
+        return f"coalesce({ranked}, {_NO_RANK})"
 
     def bitmap(flips: str) -> Column:
-        flipped = f"bits ^ shiftleft({flips}, int(token & 63))"
-        return F.expr(f"aggregate(tokens, 0L, (bits, token) -> {flipped})")
-
-    size, ranks = F.col("size"), F.sort_array(F.zip_with("tokens", "levels", rank))
+        bit = f"shiftleft({flips}, int({{0}} & 63))".format
+        first = " ^ ".join(f"coalesce({bit(token)}, 0L)" for token in tokens)
+        more = f"aggregate({more_tokens}, 0L, (bits, token) -> bits ^ {bit('token')})"
+        return F.expr(f"{first} ^ {more}")
+
+    first = ", ".join(map(rank, tokens, levels))
+    more = f"zip_with({more_tokens}, {more_levels}, (token, level) -> {rank('token', 'level')})"
+    size, ranks = F.col("size"), F.expr(f"sort_array(concat(array({first}), {more}))")
     prefixes = _with_levels(sets).select(
         *("line_hash", "place", "size"),
         bitmap("1L").alias("bitmap"),
-        F.when(size > SHORT_LINE, bitmap("shiftrightunsigned(token, 63)")).alias("half_bitmap"),
+        F.when(size > SHORT_LINE, bitmap("shiftrightunsigned({0}, 63)")).alias("half_bitmap"),
         F.slice(ranks, 1, jaccard.prefix_length(size)).alias("prefix"),
     )
     return _first_copies(prefixes)
 
 
+def _spelled_out(array: str) -> tuple[list[str], str]:
+    """SQL for each of the first elements of an array, null past its end, and for all the others."""
+    first = [f"get({array}, {index})" for index in range(_SPELLED_OUT)]
+    others = f"slice({array}, {_SPELLED_OUT + 1}, size({array}))"
+    return first, f"if(size({array}) > {_SPELLED_OUT}, {others}, array())"
+
+
 def _contested(prefixes: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """An entry for each token that may be the first which its line shares with a matching one."""
     entries = (
@@ -237,8 +259,10 @@ def _contested(prefixes: DataFrame, jaccard: _Jaccard) -> DataFrame:
         .withColumn("reach", jaccard.reach(F.col("size"), F.col("position")))
         .withColumn("rank_before", F.get("prefix", F.col("position") - 1))
         .drop("place", "prefix", "position")
+        # Columns that cannot be null save the join a test of each for every pair.
+        .fillna({"rank_before": _NO_RANK, "line_hash": 0, "size": 0, "bitmap": 0, "reach": 0})
     )
-    may_be_first = F.expr("(a.rank_before = b.rank_before) IS NOT TRUE")
+    may_be_first = F.expr(f"a.rank_before != b.rank_before OR a.rank_before = {_NO_RANK}")
     passes = jaccard.may_match() & may_be_first & F.expr("a.line_hash != b.line_hash")
     return _with_partner(entries, passes).drop("size", "rank_before")
 

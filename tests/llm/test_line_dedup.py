@@ -90,6 +90,21 @@ def test_the_frequency_table_is_neither_in_the_plan_nor_in_each_row(spark):
     assert common > middling > rare
 
 
+def test_spelled_out_tokens_give_the_same_prefixes_and_bitmaps_as_the_others(spark, monkeypatch):
+    corpus = [document(size, prose(size, size)) for size in (0, 1, 2, 63, 64, 65, 200)]
+    sets, jaccard = line_dedup._token_sets(documents(spark, corpus)), line_dedup._Jaccard(4, 5)
+    columns = ("size", "bitmap", "half_bitmap", "prefix")
+    expected = rows(line_dedup._prefixes(sets, jaccard), *columns)
+    monkeypatch.setattr(line_dedup, "_SPELLED_OUT", 1)
+    assert rows(line_dedup._prefixes(sets, jaccard), *columns) == expected
+
+
+def test_every_blank_parts_words_but_only_a_line_feed_parts_lines(spark):
+    corpus = [document(n, f"é{blank}b") for n, blank in enumerate(" \t\r\x0b\x0c\n\u00a0")]
+    report = line_dedup.report_repeated_lines(documents(spark, corpus))
+    assert rows(report, *COLUMNS) == _by_hand(corpus)
+
+
 def test_a_threshold_that_everything_meets_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         line_dedup.report_repeated_lines(documents(spark, []), 0)
